@@ -7,6 +7,7 @@ new, uniquely named folder; nothing is ever deleted.
 """
 
 import hashlib
+from pathlib import Path
 import re
 import time
 import uuid
@@ -35,11 +36,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def code_fingerprint() -> str:
+    """A digest of this package's source, so output written by one version of
+    the code is never mistaken for output of another."""
+    global _FINGERPRINT
+    if _FINGERPRINT is None:
+        root = Path(__file__).resolve().parent.parent
+        h = hashlib.sha1()
+        for f in sorted(root.rglob("*.py")):
+            h.update(f.relative_to(root).as_posix().encode("utf-8"))
+            h.update(f.read_bytes())
+        _FINGERPRINT = h.hexdigest()[:10]
+    return _FINGERPRINT
+
+
+_FINGERPRINT = None
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input location."""
+    """A stable folder for one job over one input location and code version."""
     tag = re.sub(r"[^A-Za-z0-9]+", "_", source.rstrip("/").split("/")[-1])[:40]
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
-    return f"{shared_root(spark)}/starmart/{job}/{tag}-{digest}"
+    return f"{shared_root(spark)}/starmart/{code_fingerprint()}/{job}/{tag}-{digest}"
 
 
 def new_run_id() -> str:
