@@ -158,3 +158,88 @@ def forecast_review_flags(plan_clean: DataFrame) -> DataFrame:
     """Clean plan rows with an amount at most zero: kept in the plan, listed
     here for review."""
     return plan_clean.filter(F.col("forecast") <= 0).drop("flagged")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same cleaning rules; the tests compare the
+# Spark jobs with it.  Input tables are views named after the input tables.
+
+def sql_whitespace() -> str:
+    """The trimmed character set as a DuckDB string expression."""
+    from starmart.functions.text import WHITESPACE
+    return " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+
+def sales_clean_ctes(source: str = "sales_export") -> str:
+    """CTEs sales_ranked, sales_trimmed, sales_assessed and sales_clean over a
+    relation with the export columns."""
+    ws = sql_whitespace()
+    biz = ", ".join(BUSINESS_COLUMNS)
+    trims = ", ".join(f"trim({c}, {ws}) AS {c}" if c in TEXT_BUSINESS_COLUMNS else c
+                      for c in BUSINESS_COLUMNS)
+    return f"""
+sales_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {biz} ORDER BY line_no) AS dup_rank,
+         min(line_no) OVER (PARTITION BY {biz}) AS first_line
+  FROM {source}),
+sales_trimmed AS (
+  SELECT line_no, {trims} FROM sales_ranked WHERE dup_rank = 1),
+sales_assessed AS (
+  SELECT *, CASE WHEN parsed_date IS NULL THEN 'bad_date'
+                 WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
+                 WHEN net_price IS NULL OR isnan(net_price) OR net_price <= 0 THEN 'bad_price' END AS reason
+  FROM (SELECT *, CASE WHEN regexp_full_match(order_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                       THEN CAST(try_strptime(order_date, '%m/%d/%Y') AS DATE) END AS parsed_date
+        FROM sales_trimmed)),
+sales_clean AS (
+  SELECT line_no, product_key, product_name, brand, subcategory, category, customer_key, customer_code,
+         coalesce(name, 'Unknown') AS name, coalesce(education, 'Unknown') AS education,
+         coalesce(occupation, 'Unknown') AS occupation, continent, city, state, country_region,
+         parsed_date AS order_date, quantity, round_even(net_price * 10000, 0) / 10000 AS net_price
+  FROM sales_assessed WHERE reason IS NULL)"""
+
+
+def plan_clean_ctes() -> str:
+    """CTE plan_clean over the forecast_plan relation."""
+    ws = sql_whitespace()
+    return f"""
+plan_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country_region, brand, forecast, year ORDER BY line_no) AS dup_rank
+  FROM forecast_plan),
+plan_clean AS (
+  SELECT line_no, trim(country_region, {ws}) AS country_region, trim(brand, {ws}) AS brand,
+         CAST(round_even(forecast * 100, 0) / 100 AS DECIMAL(18,2)) AS forecast,
+         CAST(year AS INTEGER) AS year, round_even(forecast * 100, 0) <= 0 AS flagged
+  FROM plan_ranked WHERE dup_rank = 1)"""
+
+
+SALES_CLEAN_SQL = f"WITH {sales_clean_ctes()}\nSELECT * FROM sales_clean"
+
+FORECAST_CLEAN_SQL = f"WITH {plan_clean_ctes()}\nSELECT * FROM plan_clean"
+
+FORECAST_REVIEW_FLAGS_SQL = f"""WITH {plan_clean_ctes()}
+SELECT line_no, country_region, brand, forecast, year FROM plan_clean WHERE forecast <= 0"""
+
+COLOR_MISMATCH_SQL = f"""WITH {sales_clean_ctes()}
+SELECT CAST(count(*) FILTER (WHERE color IS NULL OR subcategory IS NULL OR color <> subcategory) AS BIGINT) AS mismatches,
+       count(*) FILTER (WHERE color IS NULL OR subcategory IS NULL OR color <> subcategory) = 0 AS color_dropped
+FROM sales_trimmed"""
+
+REJECTED_SALES_LINES_SQL = f"""WITH {sales_clean_ctes()}
+SELECT line_no, 'duplicate' AS reason, first_line AS duplicate_of FROM sales_ranked WHERE dup_rank > 1
+UNION ALL
+SELECT line_no, reason, CAST(NULL AS BIGINT) FROM sales_assessed WHERE reason IS NOT NULL"""
+
+STAGE_AUDIT_SQL = f"""WITH {sales_clean_ctes()},
+kept AS (SELECT * FROM sales_assessed WHERE reason IS NULL),
+counts AS (
+  SELECT 1 AS seq, 'rows_read' AS stage, (SELECT count(*) FROM sales_ranked) AS row_count
+  UNION ALL SELECT 2, 'duplicates', (SELECT count(*) FROM sales_ranked WHERE dup_rank > 1)
+  UNION ALL SELECT 3, 'bad_date', (SELECT count(*) FROM sales_assessed WHERE reason = 'bad_date')
+  UNION ALL SELECT 4, 'bad_quantity', (SELECT count(*) FROM sales_assessed WHERE reason = 'bad_quantity')
+  UNION ALL SELECT 5, 'bad_price', (SELECT count(*) FROM sales_assessed WHERE reason = 'bad_price')
+  UNION ALL SELECT 6, 'filled_name', (SELECT count(*) FROM kept WHERE name IS NULL)
+  UNION ALL SELECT 7, 'filled_education', (SELECT count(*) FROM kept WHERE education IS NULL)
+  UNION ALL SELECT 8, 'filled_occupation', (SELECT count(*) FROM kept WHERE occupation IS NULL)
+  UNION ALL SELECT 9, 'rows_kept', (SELECT count(*) FROM kept))
+SELECT CAST(seq AS INTEGER) AS seq, stage, CAST(row_count AS BIGINT) AS row_count FROM counts"""

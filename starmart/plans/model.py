@@ -194,3 +194,81 @@ __all__ = ["Star", "build_star", "build_dim_product", "build_dim_customer",
            "build_dim_geography", "build_dim_brand", "build_dim_date",
            "build_fact_sales", "build_fact_forecast", "calendar_bounds",
            "calendar_from_bounds", "conform"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) building the same seven tables; the tests compare the
+# Spark builders with it.
+
+def star_ctes(source: str = "sales_export") -> str:
+    """CTEs for clean inputs and the seven star tables (named as the tables)."""
+    from starmart.plans.cleaning import plan_clean_ctes, sales_clean_ctes
+    return f"""{sales_clean_ctes(source)},{plan_clean_ctes()},
+dim_product AS (
+  SELECT product_key AS ProductKey, product_name AS ProductName, brand AS Brand,
+         category AS Category, subcategory AS Subcategory
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_key ORDER BY line_no) AS rn FROM sales_clean)
+  WHERE rn = 1),
+dim_customer AS (
+  SELECT customer_key AS CustomerKey, customer_code AS CustomerCode, name AS Name, education AS Education,
+         occupation AS Occupation, continent AS Continent, city AS City, state AS State,
+         country_region AS CountryRegion
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY line_no) AS rn FROM sales_clean)
+  WHERE rn = 1),
+geo_sales AS (
+  SELECT country_region, continent
+  FROM (SELECT country_region, continent, row_number() OVER (PARTITION BY country_region ORDER BY line_no) AS rn
+        FROM sales_clean WHERE country_region IS NOT NULL)
+  WHERE rn = 1),
+geo_all AS (
+  SELECT country_region, continent FROM geo_sales
+  UNION ALL
+  SELECT DISTINCT country_region, 'Unknown' FROM plan_clean
+  WHERE country_region IS NOT NULL AND country_region NOT IN (SELECT country_region FROM geo_sales)),
+dim_geography AS (
+  SELECT CAST(row_number() OVER (ORDER BY country_region) AS BIGINT) AS GeographyKey,
+         continent AS Continent, country_region AS CountryRegion FROM geo_all),
+dim_brand AS (
+  SELECT CAST(row_number() OVER (ORDER BY Brand) AS BIGINT) AS BrandKey, Brand
+  FROM (SELECT brand AS Brand FROM sales_clean WHERE brand IS NOT NULL
+        UNION SELECT brand FROM plan_clean WHERE brand IS NOT NULL)),
+calendar_bounds AS (
+  SELECT least(s0, make_date(y0, 1, 1)) AS d0, greatest(s1, make_date(y1, 12, 31)) AS d1
+  FROM (SELECT min(order_date) AS s0, max(order_date) AS s1 FROM sales_clean),
+       (SELECT min(year) AS y0, max(year) AS y1 FROM plan_clean)),
+dim_date AS (
+  SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS DateKey, d AS Date,
+         CAST(year(d) AS INTEGER) AS Year, CAST(quarter(d) AS INTEGER) AS Quarter,
+         'Q' || quarter(d) || ' ' || year(d) AS QuarterName, CAST(month(d) AS INTEGER) AS Month,
+         strftime(d, '%B') AS MonthName, strftime(d, '%b') AS MonthShort, strftime(d, '%Y-%m') AS YearMonth,
+         CAST(day(d) AS INTEGER) AS Day, strftime(d, '%A') AS DayName,
+         CAST(isodow(d) AS INTEGER) AS WeekdayNum, isodow(d) IN (6, 7) AS IsWeekend
+  FROM (SELECT CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS d
+        FROM calendar_bounds WHERE d0 IS NOT NULL)),
+fact_sales_lines AS (
+  SELECT CAST(row_number() OVER (ORDER BY line_no) AS BIGINT) AS SalesKey,
+         CAST(year(order_date) * 10000 + month(order_date) * 100 + day(order_date) AS INTEGER) AS DateKey,
+         product_key AS ProductKey, customer_key AS CustomerKey, quantity AS Quantity, net_price AS NetPrice,
+         CAST(round_even(quantity * net_price * 100, 0) / 100 AS DECIMAL(18,2)) AS SalesAmount, line_no
+  FROM sales_clean),
+fact_sales AS (SELECT SalesKey, DateKey, ProductKey, CustomerKey, Quantity, NetPrice, SalesAmount
+               FROM fact_sales_lines),
+fact_forecast AS (
+  SELECT CAST(row_number() OVER (ORDER BY p.line_no) AS BIGINT) AS ForecastKey, p.year AS Year,
+         g.GeographyKey, b.BrandKey, p.forecast AS Forecast
+  FROM plan_clean p LEFT JOIN dim_brand b ON p.brand = b.Brand
+  LEFT JOIN dim_geography g ON p.country_region = g.CountryRegion)"""
+
+
+def star_query(select: str, source: str = "sales_export") -> str:
+    """A DuckDB query over the star tables built from the input views."""
+    return f"WITH {star_ctes(source)}\n{select}"
+
+
+DIM_PRODUCT_SQL = star_query("SELECT * FROM dim_product")
+DIM_CUSTOMER_SQL = star_query("SELECT * FROM dim_customer")
+DIM_GEOGRAPHY_SQL = star_query("SELECT * FROM dim_geography")
+DIM_BRAND_SQL = star_query("SELECT * FROM dim_brand")
+DIM_DATE_SQL = star_query("SELECT * FROM dim_date")
+FACT_SALES_SQL = star_query("SELECT * FROM fact_sales")
+FACT_FORECAST_SQL = star_query("SELECT * FROM fact_forecast")
