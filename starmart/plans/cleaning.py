@@ -170,33 +170,33 @@ def sql_whitespace() -> str:
     return " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 
 
-def sales_clean_ctes(source: str = "sales_export") -> str:
-    """CTEs sales_ranked, sales_trimmed, sales_assessed and sales_clean over a
-    relation with the export columns."""
+def sales_clean_ctes(source: str = "sales_export", prefix: str = "sales") -> str:
+    """CTEs {prefix}_ranked, {prefix}_trimmed, {prefix}_assessed and
+    {prefix}_clean over a relation with the export columns."""
     ws = sql_whitespace()
     biz = ", ".join(BUSINESS_COLUMNS)
     trims = ", ".join(f"trim({c}, {ws}) AS {c}" if c in TEXT_BUSINESS_COLUMNS else c
                       for c in BUSINESS_COLUMNS)
     return f"""
-sales_ranked AS (
+{prefix}_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {biz} ORDER BY line_no) AS dup_rank,
          min(line_no) OVER (PARTITION BY {biz}) AS first_line
   FROM {source}),
-sales_trimmed AS (
-  SELECT line_no, {trims} FROM sales_ranked WHERE dup_rank = 1),
-sales_assessed AS (
+{prefix}_trimmed AS (
+  SELECT line_no, {trims} FROM {prefix}_ranked WHERE dup_rank = 1),
+{prefix}_assessed AS (
   SELECT *, CASE WHEN parsed_date IS NULL THEN 'bad_date'
                  WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
                  WHEN net_price IS NULL OR isnan(net_price) OR net_price <= 0 THEN 'bad_price' END AS reason
   FROM (SELECT *, CASE WHEN regexp_full_match(order_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
                        THEN CAST(try_strptime(order_date, '%m/%d/%Y') AS DATE) END AS parsed_date
-        FROM sales_trimmed)),
-sales_clean AS (
+        FROM {prefix}_trimmed)),
+{prefix}_clean AS (
   SELECT line_no, product_key, product_name, brand, subcategory, category, customer_key, customer_code,
          coalesce(name, 'Unknown') AS name, coalesce(education, 'Unknown') AS education,
          coalesce(occupation, 'Unknown') AS occupation, continent, city, state, country_region,
          parsed_date AS order_date, quantity, round_even(net_price * 10000, 0) / 10000 AS net_price
-  FROM sales_assessed WHERE reason IS NULL)"""
+  FROM {prefix}_assessed WHERE reason IS NULL)"""
 
 
 def plan_clean_ctes() -> str:

@@ -29,6 +29,10 @@ DEFAULT_BRANDS = ("Halvorne", "Novirra")
 DEFAULT_SLICERS = dict(countries=("United States", "Canada"), years=(2023,),
                        categories=("Furniture", "Kitchen"))
 
+# The same slicer context stated in DuckDB SQL (see starmart.plans.measures).
+SLICER_CONTEXT_SUMMARY_SQL = measures.slicer_summary_sql(Slicers.of(**DEFAULT_SLICERS))
+PRODUCT_SHARE_BRAND_FILTERED_SQL = reports.product_share_brand_filtered_sql(DEFAULT_BRANDS)
+
 
 def built_star(spark: SparkSession, source_dir: str) -> BuiltStar:
     """The star of ``source_dir`` for this session, built on first use."""

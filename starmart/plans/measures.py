@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_SUM, null_as_zero_diff, safe_ratio
-from starmart.plans.model import Star
+from starmart.plans.model import Star, star_query
 
 CURRENT_YEAR = 2023
 BASE_YEAR = 2022
@@ -337,3 +337,171 @@ def country_comparison(star: Star, current: int = CURRENT_YEAR, base: int = BASE
            .drop(per_country["CountryRegion"])
            .join(_plan_by(star, current, "CountryRegion"), "CountryRegion", "left"))
     return out.select("CountryRegion", "sales_current", "sales_base", "forecast")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the measures; the tests compare the jobs with it.
+
+def sql_money(expr: str) -> str:
+    return f"CAST({expr} AS DECIMAL(28,2))"
+
+
+def sql_diff(a: str, b: str) -> str:
+    """a - b with nulls as 0, null when both are null."""
+    return (f"CASE WHEN {a} IS NULL AND {b} IS NULL THEN NULL "
+            f"ELSE CAST(coalesce({a}, 0) - coalesce({b}, 0) AS DECIMAL(29,2)) END")
+
+
+def sql_ratio(num: str, den: str) -> str:
+    """num / den in doubles; 0 when den is null or zero, null num as 0."""
+    return (f"CASE WHEN {den} IS NULL OR {den} = 0 THEN 0.0 "
+            f"ELSE coalesce(CAST({num} AS DOUBLE), 0.0) / CAST({den} AS DOUBLE) END")
+
+
+def sql_accuracy_columns(actual: str, forecast: str) -> str:
+    diff = sql_diff(actual, forecast)
+    variance = sql_ratio(diff, forecast)
+    return f"{diff} AS difference, {variance} AS variance, 1.0 - abs({variance}) AS accuracy"
+
+
+def sql_growth(cur: str, base: str) -> str:
+    return sql_ratio(sql_diff(cur, base), base)
+
+
+def _sql_in(col: str, values) -> str:
+    if not values:
+        return "FALSE"
+    items = ", ".join(repr(v) if isinstance(v, str) else str(int(v)) for v in sorted(values))
+    return f"{col} IN ({items})"
+
+
+VISIBLE_PLAN_CTE = """visible_plan AS (
+  SELECT f.Year, g.CountryRegion, b.Brand, f.Forecast
+  FROM fact_forecast f JOIN dim_geography g USING (GeographyKey) JOIN dim_brand b USING (BrandKey)
+  WHERE b.Brand IN (SELECT Brand FROM dim_product) AND g.CountryRegion IN (SELECT CountryRegion FROM dim_customer))"""
+
+
+def slicer_summary_sql(slicers: "Slicers", current: int = CURRENT_YEAR, base: int = BASE_YEAR) -> str:
+    """DuckDB statement of ``slicer_context_summary`` for given slicers."""
+    prod, cust, years = ["TRUE"], ["TRUE"], "TRUE"
+    if slicers.brands is not None:
+        prod.append(_sql_in("Brand", slicers.brands))
+    if slicers.categories is not None:
+        prod.append(_sql_in("Category", slicers.categories))
+    if slicers.countries is not None:
+        cust.append(_sql_in("CountryRegion", slicers.countries))
+    if slicers.states is not None:
+        cust.append(_sql_in("State", slicers.states))
+    if slicers.years is not None:
+        years = _sql_in("Year", slicers.years)
+    return star_query(f""",
+prod AS (SELECT * FROM dim_product WHERE {' AND '.join(prod)}),
+cust AS (SELECT * FROM dim_customer WHERE {' AND '.join(cust)}),
+dates AS (SELECT * FROM dim_date WHERE {years}),
+lines AS (SELECT *, DateKey // 10000 AS Year FROM fact_sales
+          WHERE ProductKey IN (SELECT ProductKey FROM prod) AND CustomerKey IN (SELECT CustomerKey FROM cust)),
+s AS (SELECT {sql_money(f"sum(SalesAmount) FILTER (WHERE {years})")} AS total_sales,
+             {sql_money(f"sum(SalesAmount) FILTER (WHERE Year = {current})")} AS sales_current,
+             {sql_money(f"sum(SalesAmount) FILTER (WHERE Year = {base})")} AS sales_base FROM lines),
+p AS (SELECT {sql_money("sum(f.Forecast)")} AS forecast
+      FROM fact_forecast f JOIN dim_geography g USING (GeographyKey) JOIN dim_brand b USING (BrandKey)
+      WHERE b.Brand IN (SELECT Brand FROM prod) AND g.CountryRegion IN (SELECT CountryRegion FROM cust)
+        AND f.Year IN (SELECT Year FROM dates))
+SELECT total_sales, sales_current, sales_base, {sql_growth("sales_current", "sales_base")} AS growth,
+       forecast, {sql_accuracy_columns("total_sales", "forecast")}
+FROM s, p""")
+
+
+def _with(select: str) -> str:
+    return star_query(f",\n{VISIBLE_PLAN_CTE}\n{select}")
+
+
+KPI_SUMMARY_SQL = _with(f""",
+yearly AS (SELECT DateKey // 10000 AS Year, sum(SalesAmount) AS sales FROM fact_sales GROUP BY 1),
+fixed AS (SELECT sum(sales) FILTER (WHERE Year = {CURRENT_YEAR}) AS cur,
+                 sum(sales) FILTER (WHERE Year = {BASE_YEAR}) AS base FROM yearly),
+ctx AS (
+  SELECT 'all' AS context, (SELECT sum(sales) FROM yearly) AS total_sales,
+         (SELECT sum(Forecast) FROM visible_plan) AS forecast
+  UNION ALL
+  SELECT CAST(y.Year AS VARCHAR), (SELECT sum(sales) FROM yearly WHERE yearly.Year = y.Year),
+         (SELECT sum(Forecast) FROM visible_plan v WHERE v.Year = y.Year)
+  FROM (SELECT DISTINCT Year FROM dim_date) y),
+typed AS (SELECT context, {sql_money("total_sales")} AS total_sales, {sql_money("cur")} AS sales_current,
+                 {sql_money("base")} AS sales_base, {sql_money("forecast")} AS forecast FROM ctx, fixed)
+SELECT context, total_sales, sales_current, sales_base, {sql_growth("sales_current", "sales_base")} AS growth,
+       forecast, 1.0 - abs({sql_ratio(sql_diff("total_sales", "forecast"), "forecast")}) AS accuracy,
+       CAST(sign({sql_growth("sales_current", "sales_base")}) AS INTEGER) AS growth_sign,
+       CAST(sign(coalesce({sql_diff("total_sales", "forecast")}, 0)) AS INTEGER) AS variance_sign
+FROM typed""")
+
+FIXED_YEAR_SALES_BY_MONTH_SQL = star_query(f""",
+m AS (SELECT CAST((DateKey // 100) % 100 AS INTEGER) AS Month,
+             {sql_money(f"sum(SalesAmount) FILTER (WHERE DateKey // 10000 = {CURRENT_YEAR})")} AS sales_current,
+             {sql_money(f"sum(SalesAmount) FILTER (WHERE DateKey // 10000 = {BASE_YEAR})")} AS sales_base
+      FROM fact_sales WHERE DateKey // 10000 IN ({CURRENT_YEAR}, {BASE_YEAR}) GROUP BY 1),
+months AS (SELECT CAST(unnest(range(1, 13)) AS INTEGER) AS Month)
+SELECT Month, sales_current, sales_base, {sql_growth("sales_current", "sales_base")} AS growth
+FROM months LEFT JOIN m USING (Month)""")
+
+SALES_GROWTH_BY_CATEGORY_SQL = star_query(f""",
+c AS (SELECT p.Category,
+             {sql_money(f"sum(f.SalesAmount) FILTER (WHERE f.DateKey // 10000 = {CURRENT_YEAR})")} AS sales_current,
+             {sql_money(f"sum(f.SalesAmount) FILTER (WHERE f.DateKey // 10000 = {BASE_YEAR})")} AS sales_base
+      FROM fact_sales f JOIN dim_product p USING (ProductKey) GROUP BY 1)
+SELECT Category, sales_current, sales_base, {sql_growth("sales_current", "sales_base")} AS growth FROM c""")
+
+YOY_DIFFERENCE_BY_MONTH_SQL = star_query(f""",
+m AS (SELECT DateKey // 100 AS ym, {sql_money("sum(SalesAmount)")} AS s FROM fact_sales GROUP BY 1),
+cal AS (SELECT DISTINCT Year * 100 + Month AS ym, YearMonth FROM dim_date),
+j AS (SELECT cal.YearMonth, c.s AS current_sales, p.s AS prior_sales
+      FROM cal LEFT JOIN m c ON c.ym = cal.ym LEFT JOIN m p ON p.ym = cal.ym - 100)
+SELECT YearMonth, current_sales, prior_sales, {sql_diff("current_sales", "prior_sales")} AS yoy_difference
+FROM j WHERE current_sales IS NOT NULL OR prior_sales IS NOT NULL""")
+
+YOY_DIFFERENCE_BY_DAY_SQL = star_query(f""",
+d AS (SELECT DateKey, {sql_money("sum(SalesAmount)")} AS s FROM fact_sales GROUP BY 1),
+cal AS (SELECT DateKey, Date, CAST(Date - INTERVAL 1 YEAR AS DATE) AS prior_date FROM dim_date),
+j AS (SELECT cal.Date, c.s AS current_sales, p.s AS prior_sales
+      FROM cal LEFT JOIN d c ON c.DateKey = cal.DateKey
+      LEFT JOIN d p ON p.DateKey = year(prior_date) * 10000 + month(prior_date) * 100 + day(prior_date))
+SELECT Date, current_sales, prior_sales, {sql_diff("current_sales", "prior_sales")} AS yoy_difference
+FROM j WHERE current_sales IS NOT NULL OR prior_sales IS NOT NULL""")
+
+
+def _by_attr_sql(attr: str, dim: str, key: str, plan_attr: str) -> str:
+    return _with(f""",
+actual AS (SELECT d.{attr}, sum(f.SalesAmount) AS actual FROM fact_sales f JOIN {dim} d USING ({key})
+           WHERE f.DateKey // 10000 = {CURRENT_YEAR} GROUP BY 1),
+plan AS (SELECT {plan_attr}, sum(Forecast) AS forecast FROM visible_plan WHERE Year = {CURRENT_YEAR} GROUP BY 1),
+j AS (SELECT m.{attr}, {sql_money("a.actual")} AS actual, {sql_money("p.forecast")} AS forecast
+      FROM (SELECT DISTINCT {attr} FROM {dim}) m
+      LEFT JOIN actual a ON a.{attr} IS NOT DISTINCT FROM m.{attr}
+      LEFT JOIN plan p ON p.{plan_attr} = m.{attr})
+SELECT {attr}, actual, forecast, {sql_accuracy_columns("actual", "forecast")} FROM j""")
+
+
+FORECAST_VS_ACTUAL_BY_COUNTRY_SQL = _by_attr_sql("CountryRegion", "dim_customer", "CustomerKey", "CountryRegion")
+FORECAST_VS_ACTUAL_BY_BRAND_SQL = _by_attr_sql("Brand", "dim_product", "ProductKey", "Brand")
+
+FORECAST_BY_STATE_SQL = _with(f"""
+, actual AS (SELECT c.CountryRegion, c.State, sum(f.SalesAmount) AS actual
+           FROM fact_sales f JOIN dim_customer c USING (CustomerKey)
+           WHERE f.DateKey // 10000 = {CURRENT_YEAR} GROUP BY 1, 2),
+plan AS (SELECT CountryRegion, sum(Forecast) AS forecast FROM visible_plan WHERE Year = {CURRENT_YEAR} GROUP BY 1)
+SELECT m.CountryRegion, m.State, {sql_money("a.actual")} AS actual, {sql_money("p.forecast")} AS forecast
+FROM (SELECT DISTINCT CountryRegion, State FROM dim_customer) m
+LEFT JOIN actual a ON a.CountryRegion IS NOT DISTINCT FROM m.CountryRegion AND a.State IS NOT DISTINCT FROM m.State
+LEFT JOIN plan p ON p.CountryRegion = m.CountryRegion""")
+
+COUNTRY_COMPARISON_SQL = _with(f""",
+s AS (SELECT c.CountryRegion,
+             sum(f.SalesAmount) FILTER (WHERE f.DateKey // 10000 = {CURRENT_YEAR}) AS cur,
+             sum(f.SalesAmount) FILTER (WHERE f.DateKey // 10000 = {BASE_YEAR}) AS base
+      FROM fact_sales f JOIN dim_customer c USING (CustomerKey) GROUP BY 1),
+plan AS (SELECT CountryRegion, sum(Forecast) AS forecast FROM visible_plan WHERE Year = {CURRENT_YEAR} GROUP BY 1)
+SELECT m.CountryRegion, {sql_money("s.cur")} AS sales_current, {sql_money("s.base")} AS sales_base,
+       {sql_money("p.forecast")} AS forecast
+FROM (SELECT DISTINCT CountryRegion FROM dim_customer) m
+LEFT JOIN s ON s.CountryRegion IS NOT DISTINCT FROM m.CountryRegion
+LEFT JOIN plan p ON p.CountryRegion = m.CountryRegion""")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from starmart.functions.money import MONEY_SUM, safe_ratio
 from starmart.operators.keys import dense_rank_desc, sequential_key
 from starmart.plans.measures import (
-    CURRENT_YEAR, accuracy_columns, fact_rollup, line_month_key, line_year,
-    plan_with_names, resum, sales_sum, year_month_text,
+    CURRENT_YEAR, VISIBLE_PLAN_CTE, accuracy_columns, fact_rollup, line_month_key, line_year,
+    plan_with_names, resum, sales_sum, sql_accuracy_columns, sql_money, sql_ratio, year_month_text,
 )
-from starmart.plans.model import Star
+from starmart.plans.model import Star, star_query
 
 
 def _total(star: Star) -> DataFrame:
@@ -351,3 +351,192 @@ def forecast_coverage(star: Star) -> DataFrame:
                 .when(F.col("_sold"), "sales_only").otherwise("forecast_only"))
     return both.select(F.col("year").cast("int"), "sales", "forecast", coverage.alias("coverage"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports; the tests compare the jobs with it.
+
+def _sql(select: str) -> str:
+    return star_query(",\n" + VISIBLE_PLAN_CTE + ",\n" + select)
+
+
+_TOTAL = "(SELECT sum(SalesAmount) FROM fact_sales)"
+_NAMES = """names AS (SELECT p.ProductName, sum(f.SalesAmount) AS sales
+                  FROM fact_sales f JOIN dim_product p USING (ProductKey) GROUP BY 1)"""
+_PAIRS = """pairs AS (SELECT p.Category, p.ProductName, sum(f.SalesAmount) AS sales
+                  FROM fact_sales f JOIN dim_product p USING (ProductKey) GROUP BY 1, 2)"""
+
+
+def _share(col: str) -> str:
+    return sql_ratio(col, _TOTAL)
+
+
+PRODUCT_RANK_SQL = _sql(f"""{_NAMES}
+SELECT ProductName, {sql_money("sales")} AS sales,
+       CAST(dense_rank() OVER (ORDER BY sales DESC) AS INTEGER) AS rank FROM names""")
+
+PRODUCT_RANK_BY_CATEGORY_SQL = _sql(f"""{_PAIRS}
+SELECT Category, ProductName, {sql_money("sales")} AS sales,
+       CAST(dense_rank() OVER (PARTITION BY Category ORDER BY sales DESC) AS INTEGER) AS rank FROM pairs""")
+
+PRODUCT_SHARE_SQL = _sql(f"""{_NAMES}
+SELECT ProductName, {sql_money("sales")} AS sales, {_share("sales")} AS share FROM names""")
+
+
+def product_share_brand_filtered_sql(brands) -> str:
+    """DuckDB statement of ``product_share_brand_filtered`` for a brand set."""
+    chosen = ", ".join(repr(b) for b in sorted(brands)) or "NULL"
+    return _sql(f"""n AS (SELECT p.ProductName, sum(f.SalesAmount) AS sales
+          FROM fact_sales f JOIN dim_product p USING (ProductKey) WHERE p.Brand IN ({chosen}) GROUP BY 1)
+SELECT ProductName, {sql_money("sales")} AS sales, {_share("sales")} AS share FROM n""")
+
+
+TOP_PRODUCTS_SQL = _sql(f"""{_NAMES},
+r AS (SELECT *, dense_rank() OVER (ORDER BY sales DESC) AS rank FROM names)
+SELECT ProductName, {sql_money("sales")} AS sales, CAST(rank AS INTEGER) AS rank, {_share("sales")} AS share
+FROM r WHERE rank <= 10""")
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = _sql(f"""{_PAIRS},
+r AS (SELECT *, dense_rank() OVER (PARTITION BY Category ORDER BY sales DESC) AS rank FROM pairs)
+SELECT Category, ProductName, {sql_money("sales")} AS sales, CAST(rank AS INTEGER) AS rank,
+       {_share("sales")} AS share FROM r WHERE rank <= 10""")
+
+_TOP10 = """t AS (SELECT CustomerKey, sum(SalesAmount) AS spend, sum(Quantity) AS quantity FROM fact_sales GROUP BY 1),
+top AS (SELECT *, row_number() OVER (ORDER BY spend DESC, CustomerKey) AS position FROM t QUALIFY position <= 10)"""
+
+TOP_CUSTOMERS_SQL = _sql(f"""{_TOP10},
+cat AS (SELECT f.CustomerKey, p.Category, sum(f.SalesAmount) AS s
+        FROM fact_sales f JOIN dim_product p USING (ProductKey)
+        WHERE f.CustomerKey IN (SELECT CustomerKey FROM top) GROUP BY 1, 2),
+best AS (SELECT CustomerKey, Category FROM cat
+         QUALIFY row_number() OVER (PARTITION BY CustomerKey ORDER BY s DESC, Category NULLS LAST) = 1)
+SELECT CAST(top.position AS INTEGER) AS position, top.CustomerKey, c.CustomerCode, c.Name,
+       {sql_money("top.spend")} AS spend, CAST(top.quantity AS BIGINT) AS quantity, best.Category AS top_category
+FROM top LEFT JOIN dim_customer c USING (CustomerKey) LEFT JOIN best USING (CustomerKey)""")
+
+TOP_CUSTOMER_QUARTERLY_QUANTITY_SQL = _sql(f"""{_TOP10}
+SELECT f.CustomerKey, d.QuarterName, CAST(sum(f.Quantity) AS BIGINT) AS quantity,
+       {sql_money("sum(f.SalesAmount)")} AS spend
+FROM fact_sales f JOIN dim_date d USING (DateKey) WHERE f.CustomerKey IN (SELECT CustomerKey FROM top)
+GROUP BY 1, 2""")
+
+TOP_CUSTOMERS_BY_CATEGORY_SQL = _sql(f"""c AS (
+  SELECT p.Category, f.CustomerKey, sum(f.SalesAmount) AS spend, sum(f.Quantity) AS quantity
+  FROM fact_sales f JOIN dim_product p USING (ProductKey) GROUP BY 1, 2)
+SELECT Category, CAST(position AS INTEGER) AS position, CustomerKey, {sql_money("spend")} AS spend,
+       CAST(quantity AS BIGINT) AS quantity
+FROM (SELECT *, row_number() OVER (PARTITION BY Category ORDER BY spend DESC, CustomerKey) AS position FROM c)
+WHERE position <= 10""")
+
+CUSTOMER_SPEND_RANKING_SQL = _sql(f"""c AS (
+  SELECT f.CustomerKey, sum(f.SalesAmount) AS spend, sum(f.Quantity) AS quantity, count(*) AS lines,
+         min(d.Date) AS first_date, max(d.Date) AS last_date
+  FROM fact_sales f JOIN dim_date d USING (DateKey) GROUP BY 1)
+SELECT CustomerKey, {sql_money("spend")} AS spend, CAST(quantity AS BIGINT) AS quantity,
+       CAST(lines AS BIGINT) AS lines, first_date, last_date,
+       CAST(row_number() OVER (ORDER BY spend DESC, CustomerKey) AS BIGINT) AS position FROM c""")
+
+
+def _rollup_sql(cols: list[str], source: str, measures_sql: str) -> str:
+    level = " + ".join(f"grouping({c})" for c in cols)
+    return f"""SELECT CAST({len(cols)} - ({level}) AS INTEGER) AS level, {', '.join(cols)}, {measures_sql}
+FROM {source} GROUP BY ROLLUP ({', '.join(cols)})"""
+
+
+SALES_TREND_SQL = _sql(_rollup_sql(
+    ["Year", "Quarter", "Month", "Day"], "fact_sales JOIN dim_date USING (DateKey)",
+    f"{sql_money('sum(SalesAmount)')} AS sales, CAST(count(*) AS BIGINT) AS lines"))
+
+CATEGORY_BREAKDOWN_SQL = _sql(f"""r AS ({_rollup_sql(
+    ["Category", "Subcategory"], "fact_sales JOIN dim_product USING (ProductKey)",
+    "sum(SalesAmount) AS sales")})
+SELECT level, Category, Subcategory, {sql_money("sales")} AS sales, {_share("sales")} AS share FROM r""")
+
+GEOGRAPHY_ROLLUP_SQL = _sql(_rollup_sql(
+    ["Continent", "CountryRegion", "State", "City"], "fact_sales JOIN dim_customer USING (CustomerKey)",
+    f"{sql_money('sum(SalesAmount)')} AS sales, CAST(count(DISTINCT CustomerKey) AS BIGINT) AS customers, "
+    "CAST(count(*) AS BIGINT) AS lines"))
+
+PRODUCT_HIERARCHY_ROLLUP_SQL = _sql(_rollup_sql(
+    ["Category", "Subcategory", "Brand", "ProductName"], "fact_sales JOIN dim_product USING (ProductKey)",
+    f"{sql_money('sum(SalesAmount)')} AS sales, CAST(sum(Quantity) AS BIGINT) AS quantity, "
+    "CAST(count(DISTINCT ProductKey) AS BIGINT) AS products"))
+
+BRAND_MIX_SQL = _sql(f"""b AS (SELECT p.Brand, sum(f.SalesAmount) AS sales
+      FROM fact_sales f JOIN dim_product p USING (ProductKey) GROUP BY 1)
+SELECT Brand, {sql_money("sales")} AS sales, {_share("sales")} AS share FROM b""")
+
+DEMOGRAPHIC_SEGMENT_SALES_SQL = _sql(f"""s AS (
+  SELECT c.Education, c.Occupation, count(DISTINCT f.CustomerKey) AS customers, sum(f.SalesAmount) AS sales
+  FROM fact_sales f JOIN dim_customer c USING (CustomerKey) GROUP BY 1, 2)
+SELECT Education, Occupation, CAST(customers AS BIGINT) AS customers, {sql_money("sales")} AS sales,
+       {_share("sales")} AS share FROM s""")
+
+SALES_BY_WEEKDAY_SQL = _sql(f"""w AS (
+  SELECT d.WeekdayNum, d.DayName, d.IsWeekend, count(*) AS lines, sum(f.SalesAmount) AS sales
+  FROM fact_sales f JOIN dim_date d USING (DateKey) GROUP BY 1, 2, 3)
+SELECT WeekdayNum, DayName, IsWeekend, CAST(lines AS BIGINT) AS lines, {sql_money("sales")} AS sales,
+       {_share("sales")} AS share FROM w""")
+
+SLICER_VALUES_SQL = _sql("SELECT DISTINCT CountryRegion, State FROM dim_customer")
+
+PRODUCT_MONTHLY_SALES_SQL = _sql(f"""SELECT p.ProductName, d.YearMonth, {sql_money("sum(f.SalesAmount)")} AS sales,
+       CAST(sum(f.Quantity) AS BIGINT) AS quantity, CAST(count(*) AS BIGINT) AS lines
+FROM fact_sales f JOIN dim_product p USING (ProductKey) JOIN dim_date d USING (DateKey) GROUP BY 1, 2""")
+
+COUNTRY_MONTHLY_SALES_SQL = _sql(f"""SELECT c.CountryRegion, d.YearMonth, {sql_money("sum(f.SalesAmount)")} AS sales,
+       CAST(sum(f.Quantity) AS BIGINT) AS quantity, CAST(count(*) AS BIGINT) AS lines
+FROM fact_sales f JOIN dim_customer c USING (CustomerKey) JOIN dim_date d USING (DateKey) GROUP BY 1, 2""")
+
+CUSTOMER_PURCHASE_HISTORY_SQL = _sql("""SELECT f.SalesKey, f.CustomerKey, c.CustomerCode, c.Name, d.Date, f.ProductKey,
+       p.ProductName, p.Category, p.Brand, f.Quantity, f.NetPrice, f.SalesAmount
+FROM fact_sales f JOIN dim_date d USING (DateKey) JOIN dim_product p USING (ProductKey)
+JOIN dim_customer c USING (CustomerKey)""")
+
+MARKET_PRIORITY_SQL = _sql(f"""l AS (SELECT c.CountryRegion, count(*) AS n
+      FROM fact_sales f JOIN dim_customer c USING (CustomerKey) GROUP BY 1),
+p AS (SELECT g.CountryRegion, sum(f.Forecast) AS s FROM fact_forecast f JOIN dim_geography g USING (GeographyKey)
+      GROUP BY 1)
+SELECT g.CountryRegion, CAST(coalesce(l.n, 0) AS BIGINT) AS lines, {sql_money("p.s")} AS forecast,
+       CAST(rank() OVER (ORDER BY coalesce(l.n, 0) DESC) AS INTEGER) AS lines_rank,
+       CAST(rank() OVER (ORDER BY p.s DESC NULLS LAST) AS INTEGER) AS forecast_rank
+FROM dim_geography g LEFT JOIN l USING (CountryRegion) LEFT JOIN p USING (CountryRegion)""")
+
+_PAIR_SIDES = f"""actual AS (
+  SELECT c.CountryRegion, p.Brand, sum(f.SalesAmount) AS actual
+  FROM fact_sales f JOIN dim_customer c USING (CustomerKey) JOIN dim_product p USING (ProductKey)
+  WHERE f.DateKey // 10000 = {CURRENT_YEAR} GROUP BY 1, 2),
+planned AS (
+  SELECT g.CountryRegion, b.Brand, sum(f.Forecast) AS forecast
+  FROM fact_forecast f JOIN dim_geography g USING (GeographyKey) JOIN dim_brand b USING (BrandKey)
+  WHERE f.Year = {CURRENT_YEAR} GROUP BY 1, 2)"""
+
+TOP_FORECAST_BRANDS_SQL = _sql(f"""{_PAIR_SIDES},
+r AS (SELECT *, dense_rank() OVER (PARTITION BY CountryRegion ORDER BY forecast DESC NULLS LAST) AS rank FROM planned)
+SELECT r.CountryRegion, r.Brand, {sql_money("r.forecast")} AS forecast, CAST(r.rank AS INTEGER) AS rank,
+       {sql_money("a.actual")} AS actual
+FROM r LEFT JOIN actual a ON a.CountryRegion = r.CountryRegion AND a.Brand = r.Brand WHERE r.rank <= 3""")
+
+PLAN_VS_ACTUAL_COUNTRY_BRAND_SQL = _sql(f"""{_PAIR_SIDES},
+j AS (SELECT coalesce(a.CountryRegion, p.CountryRegion) AS CountryRegion, coalesce(a.Brand, p.Brand) AS Brand,
+             {sql_money("a.actual")} AS actual, {sql_money("p.forecast")} AS forecast
+      FROM actual a FULL JOIN planned p
+        ON a.CountryRegion IS NOT DISTINCT FROM p.CountryRegion AND a.Brand IS NOT DISTINCT FROM p.Brand)
+SELECT CountryRegion, Brand, actual, forecast, {sql_accuracy_columns("actual", "forecast")} FROM j""")
+
+FORECAST_ORPHANS_SQL = _sql("""f AS (
+  SELECT *, country_region IS NULL OR country_region NOT IN (SELECT CountryRegion FROM dim_customer
+                                                           WHERE CountryRegion IS NOT NULL) AS no_c,
+            brand IS NULL OR brand NOT IN (SELECT Brand FROM dim_product WHERE Brand IS NOT NULL) AS no_b
+  FROM plan_clean)
+SELECT line_no, country_region, brand, year, forecast,
+       CASE WHEN no_c AND no_b THEN 'both' WHEN no_c THEN 'country' ELSE 'brand' END AS reason
+FROM f WHERE no_c OR no_b""")
+
+FORECAST_COVERAGE_SQL = _sql(f"""s AS (SELECT CAST(DateKey // 10000 AS INTEGER) AS year, sum(SalesAmount) AS sales
+      FROM fact_sales GROUP BY 1),
+p AS (SELECT Year AS year, sum(Forecast) AS forecast FROM fact_forecast WHERE Year IS NOT NULL GROUP BY 1)
+SELECT year, {sql_money("s.sales")} AS sales, {sql_money("p.forecast")} AS forecast,
+       CASE WHEN s.year IS NOT NULL AND p.year IS NOT NULL THEN 'both'
+            WHEN s.year IS NOT NULL THEN 'sales_only' ELSE 'forecast_only' END AS coverage
+FROM s FULL JOIN p USING (year)""")
