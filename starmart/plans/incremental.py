@@ -148,3 +148,44 @@ def build_then_merge(spark: SparkSession, base: str, export_path: str, plan_path
         load_star(spark, export_path, plan_path, base)
     merge_delta(spark, base, delta_path)
     return merged_fact_sales(spark, base)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for classifying and merging a delta.
+
+def _loaded_join(alias: str) -> str:
+    return " AND ".join(f"{alias}.{c} IS NOT DISTINCT FROM k.{c}" for c in BUSINESS_COLUMNS)
+
+
+def _delta_sql() -> str:
+    from starmart.plans.cleaning import sales_clean_ctes
+    biz = ", ".join(BUSINESS_COLUMNS)
+    return f"""WITH {sales_clean_ctes("sales_delta", "delta")},
+known AS (SELECT DISTINCT {biz} FROM sales_export)
+SELECT r.line_no,
+       CASE WHEN EXISTS (SELECT 1 FROM known k WHERE {_loaded_join("r")}) THEN 'loaded'
+            WHEN r.dup_rank > 1 THEN 'repeat'
+            WHEN a.reason IS NOT NULL THEN 'rejected' ELSE 'new' END AS status
+FROM delta_ranked r LEFT JOIN delta_assessed a USING (line_no)"""
+
+
+DELTA_CLASSIFICATION_SQL = _delta_sql()
+
+
+def _merged_fact_sql() -> str:
+    from starmart.plans.cleaning import sales_clean_ctes
+    from starmart.plans.model import star_ctes
+    biz = ", ".join(BUSINESS_COLUMNS)
+    unseen = (f"(SELECT * FROM sales_delta d WHERE NOT EXISTS (SELECT 1 FROM "
+              f"(SELECT DISTINCT {biz} FROM sales_export) k WHERE {_loaded_join('d')}))")
+    return f"""WITH {star_ctes()},{sales_clean_ctes(unseen, "delta")}
+SELECT * FROM fact_sales
+UNION ALL
+SELECT CAST((SELECT count(*) FROM fact_sales) + row_number() OVER (ORDER BY line_no) AS BIGINT) AS SalesKey,
+       CAST(year(order_date) * 10000 + month(order_date) * 100 + day(order_date) AS INTEGER) AS DateKey,
+       product_key AS ProductKey, customer_key AS CustomerKey, quantity AS Quantity, net_price AS NetPrice,
+       CAST(round_even(quantity * net_price * 100, 0) / 100 AS DECIMAL(18,2)) AS SalesAmount
+FROM delta_clean"""
+
+
+MERGED_FACT_SALES_SQL = _merged_fact_sql()

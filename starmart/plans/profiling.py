@@ -149,3 +149,88 @@ def dimension_key_conflicts(sales_clean: DataFrame) -> DataFrame:
 
 __all__ = ["column_profile", "approx_distinct_profile", "duplicate_impact", "null_patterns",
            "value_domains", "forecast_grain_check", "dimension_key_conflicts", "BUSINESS_COLUMNS"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the profiles; the tests compare the jobs with it.
+
+def _column_profile_sql() -> str:
+    from starmart.plans.cleaning import sql_whitespace
+    from starmart.sources.schemas import SALES_EXPORT
+    ws = sql_whitespace()
+    parts = []
+    for f in SALES_EXPORT.fields:
+        c = f.name
+        if isinstance(f.dataType, StringType):
+            text = (f"CAST(count(*) FILTER (WHERE trim({c}, {ws}) <> {c}) AS BIGINT), "
+                    f"min({c}), max({c})")
+        else:
+            text = "CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)"
+        parts.append(f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+                     f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, {text} FROM sales_export")
+    body = "\nUNION ALL ".join(parts)
+    return f"""SELECT column_name, null_count, distinct_count, padded_count, min_value, max_value FROM (
+{body}) AS p(column_name, null_count, distinct_count, padded_count, min_value, max_value)"""
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
+
+_BIZ = ", ".join(BUSINESS_COLUMNS)
+
+DUPLICATE_IMPACT_SQL = f"""WITH g AS (
+  SELECT count(*) AS copies,
+         CAST(round_even(quantity * net_price * 100, 0) / 100 AS DECIMAL(18,2)) AS amount
+  FROM sales_export GROUP BY {_BIZ}),
+t AS (SELECT sum(copies) AS raw_rows, count(*) AS distinct_rows, sum(amount * copies) AS raw_amount,
+             sum(amount) AS dedup_amount FROM g)
+SELECT CAST(coalesce(raw_rows, 0) AS BIGINT) AS raw_rows, CAST(distinct_rows AS BIGINT) AS distinct_rows,
+       CAST(coalesce(raw_rows, 0) - distinct_rows AS BIGINT) AS duplicate_rows,
+       CASE WHEN coalesce(raw_rows, 0) = 0 THEN NULL
+            ELSE CAST(raw_rows - distinct_rows AS DOUBLE) / CAST(raw_rows AS DOUBLE) END AS duplicate_rate,
+       CAST(raw_amount AS DECIMAL(28,2)) AS raw_amount, CAST(dedup_amount AS DECIMAL(28,2)) AS dedup_amount,
+       CASE WHEN dedup_amount IS NULL OR dedup_amount = 0 THEN NULL
+            ELSE CAST(CAST(raw_amount AS DECIMAL(28,2)) AS DOUBLE) / CAST(CAST(dedup_amount AS DECIMAL(28,2)) AS DOUBLE)
+       END AS inflation
+FROM t"""
+
+NULL_PATTERNS_SQL = f"""WITH d AS (
+  SELECT customer_key, name IS NULL AS name_null, education IS NULL AS education_null,
+         occupation IS NULL AS occupation_null
+  FROM (SELECT *, row_number() OVER (PARTITION BY {_BIZ} ORDER BY line_no) AS rn FROM sales_export) WHERE rn = 1),
+tot AS (SELECT count(*) AS all_rows, count(DISTINCT customer_key) AS all_customers FROM d)
+SELECT name_null, education_null, occupation_null, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) AS DOUBLE) / CAST(any_value(all_rows) AS DOUBLE) AS row_share,
+       CAST(count(DISTINCT customer_key) AS BIGINT) AS customers,
+       CAST(count(DISTINCT customer_key) AS DOUBLE) / CAST(any_value(all_customers) AS DOUBLE) AS customer_share
+FROM d, tot GROUP BY 1, 2, 3"""
+
+
+def _clean_query(select: str) -> str:
+    from starmart.plans.cleaning import plan_clean_ctes, sales_clean_ctes
+    return f"WITH {sales_clean_ctes()},{plan_clean_ctes()}\n{select}"
+
+
+VALUE_DOMAINS_SQL = _clean_query("""SELECT column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 'country_region' AS column_name, country_region AS value FROM sales_clean
+  UNION ALL SELECT 'continent', continent FROM sales_clean
+  UNION ALL SELECT 'brand', brand FROM sales_clean
+  UNION ALL SELECT 'category', category FROM sales_clean)
+WHERE value IS NOT NULL GROUP BY 1, 2""")
+
+FORECAST_GRAIN_CHECK_SQL = _clean_query("""SELECT country_region, brand, year, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT forecast) AS BIGINT) AS distinct_forecasts,
+       CAST(sum(forecast) AS DECIMAL(28,2)) AS forecast_total
+FROM plan_clean GROUP BY 1, 2, 3 HAVING count(*) > 1""")
+
+
+def _conflicts_sql(dimension: str, key: str, attrs: list[str]) -> str:
+    cols = ", ".join([key, *attrs])
+    return f"""SELECT '{dimension}' AS dimension, {key} AS natural_key, CAST(count(*) AS BIGINT) AS versions,
+       min(first_line) AS kept_line_no
+FROM (SELECT {cols}, min(line_no) AS first_line FROM sales_clean GROUP BY {cols})
+GROUP BY {key} HAVING count(*) > 1"""
+
+
+DIMENSION_KEY_CONFLICTS_SQL = _clean_query(
+    _conflicts_sql("product", "product_key", PRODUCT_ATTRIBUTES) + "\nUNION ALL\n"
+    + _conflicts_sql("customer", "customer_key", CUSTOMER_ATTRIBUTES))

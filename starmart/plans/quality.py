@@ -82,3 +82,50 @@ def control_totals(star: Star) -> DataFrame:
             F.lit(len(df.columns)).cast("int").alias("column_count"),
             "first_date", "last_date", "amount_total"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the checks and totals.
+
+def _star_sql(select: str) -> str:
+    from starmart.plans.model import star_query
+    return star_query(select)
+
+
+STAR_VALIDATION_SQL = _star_sql(""",
+c AS (
+  SELECT 'product_orphans' AS check_name,
+         (SELECT count(*) FROM fact_sales WHERE ProductKey NOT IN (SELECT ProductKey FROM dim_product)) AS v
+  UNION ALL SELECT 'customer_orphans',
+         (SELECT count(*) FROM fact_sales WHERE CustomerKey NOT IN (SELECT CustomerKey FROM dim_customer))
+  UNION ALL SELECT 'date_orphans',
+         (SELECT count(*) FROM fact_sales WHERE DateKey NOT IN (SELECT DateKey FROM dim_date))
+  UNION ALL SELECT 'forecast_brand_unmatched', (SELECT count(*) FROM fact_forecast WHERE BrandKey IS NULL)
+  UNION ALL SELECT 'forecast_geography_unmatched', (SELECT count(*) FROM fact_forecast WHERE GeographyKey IS NULL)
+  UNION ALL SELECT 'nonpositive_amount', (SELECT count(*) FROM fact_sales WHERE SalesAmount <= 0))
+SELECT check_name, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM c""")
+
+CONTROL_TOTALS_SQL = _star_sql(""",
+t AS (
+  SELECT 'dim_date' AS table_name, count(*) AS n, 13 AS cols, min(Date) AS d0, max(Date) AS d1,
+         CAST(NULL AS DECIMAL(28,2)) AS amount FROM dim_date
+  UNION ALL SELECT 'dim_product', count(*), 5, NULL, NULL, NULL FROM dim_product
+  UNION ALL SELECT 'dim_customer', count(*), 9, NULL, NULL, NULL FROM dim_customer
+  UNION ALL SELECT 'dim_geography', count(*), 3, NULL, NULL, NULL FROM dim_geography
+  UNION ALL SELECT 'dim_brand', count(*), 2, NULL, NULL, NULL FROM dim_brand
+  UNION ALL SELECT 'fact_sales', count(*), 7, NULL, NULL, sum(SalesAmount) FROM fact_sales
+  UNION ALL SELECT 'fact_forecast', count(*), 5, NULL, NULL, sum(Forecast) FROM fact_forecast)
+SELECT table_name, CAST(n AS BIGINT) AS row_count, CAST(cols AS INTEGER) AS column_count,
+       CAST(d0 AS DATE) AS first_date, CAST(d1 AS DATE) AS last_date,
+       CAST(amount AS DECIMAL(28,2)) AS amount_total FROM t""")
+
+STAR_TABLE_ROWS_SQL = _star_sql(""",
+t AS (
+  SELECT 'dim_date' AS table_name, count(*) AS n FROM dim_date
+  UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+  UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+  UNION ALL SELECT 'dim_geography', count(*) FROM dim_geography
+  UNION ALL SELECT 'dim_brand', count(*) FROM dim_brand
+  UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
+  UNION ALL SELECT 'fact_forecast', count(*) FROM fact_forecast)
+SELECT table_name, CAST(n AS BIGINT) AS row_count FROM t""")

@@ -149,3 +149,20 @@ def sales_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the export then the delta export; daily totals of clean lines."""
     return daily_sales(spark, _run_for(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the stream's final result equals batch cleaning of
+# the two exports taken together in line order.
+
+def _stream_sql(select: str) -> str:
+    from starmart.plans.cleaning import sales_clean_ctes
+    both = "(SELECT * FROM sales_export UNION ALL SELECT * FROM sales_delta)"
+    return f"WITH {sales_clean_ctes(both)}\n{select}"
+
+
+STREAM_CLEAN_LINES_SQL = _stream_sql("SELECT * FROM sales_clean")
+
+STREAM_DAILY_SALES_SQL = _stream_sql("""SELECT order_date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(CAST(round_even(quantity * net_price * 100, 0) / 100 AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS sales
+FROM sales_clean GROUP BY 1""")
