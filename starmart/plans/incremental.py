@@ -36,8 +36,14 @@ from starmart.sources.star_files import read_csv_table, read_star_tables
 STATUSES = ["loaded", "repeat", "rejected", "new"]
 
 
+def raw_business_columns():
+    """The business columns as received (classification trims a working copy)."""
+    return [F.col(f"_raw_{c}").alias(c) for c in BUSINESS_COLUMNS]
+
+
 def classify_delta(ingested: DataFrame, delta: DataFrame) -> DataFrame:
-    """Every delta row with its ``status`` and cleaning assessment.
+    """Every delta row with its ``status`` and cleaning assessment (trimmed
+    values, plus the untrimmed business columns as ``_raw_<name>``).
 
     ``ingested`` holds the business rows already loaded (one per distinct
     row).  Known rows are found with a null-safe join on the business
@@ -52,7 +58,8 @@ def classify_delta(ingested: DataFrame, delta: DataFrame) -> DataFrame:
     for c in BUSINESS_COLUMNS:
         term = marked[c].eqNullSafe(known[f"_k_{c}"])
         cond = term if cond is None else cond & term
-    flagged = marked.join(known, cond, "left").select(*marked.columns, "_known")
+    flagged = marked.join(known, cond, "left").select(
+        *marked.columns, "_known", *[marked[c].alias(f"_raw_{c}") for c in BUSINESS_COLUMNS])
     assessed = cleaning.assess_lines(flagged)
     status = (F.when(F.col("_known"), "loaded")
               .when(F.col("line_no") != F.col("_first"), "repeat")
@@ -124,7 +131,7 @@ def merge_delta(spark: SparkSession, base: str, delta_path: str) -> bool:
         kept = [s for s in segments
                 if s.table_name == INGESTED or (s.table_name in STAR_TABLES and s.table_name != "dim_date")]
         write_run(spark, base, new_parts,
-                  extra={INGESTED: fresh.select("line_no", *BUSINESS_COLUMNS)},
+                  extra={INGESTED: fresh.select("line_no", *raw_business_columns())},
                   reused=kept, counts=counts)
         for df in new_parts.values():
             df.unpersist()
@@ -144,7 +151,7 @@ def build_then_merge(spark: SparkSession, base: str, export_path: str, plan_path
     into it, and return the merged fact_sales as written."""
     try:
         commits.latest_segments(spark, base)
-    except Exception:
+    except FileNotFoundError:
         load_star(spark, export_path, plan_path, base)
     merge_delta(spark, base, delta_path)
     return merged_fact_sales(spark, base)

@@ -81,7 +81,7 @@ def star_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     base = job_folder(spark, "star", source_dir)
     try:
         commits.latest_segments(spark, base)
-    except Exception:
+    except FileNotFoundError:
         star_build(spark, source_dir)
     return reload_star(spark, base).fact_sales
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -44,9 +45,15 @@ def commit_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_segments(spark: SparkSession, base: str) -> tuple[str, list[Segment]]:
-    """The newest committed run and its segments (a few metadata rows)."""
-    log = commit_log(spark, base)
-    latest = log.agg(F.max("run_id")).first()[0]
+    """The newest committed run and its segments (a few metadata rows).
+
+    Raises ``FileNotFoundError`` when nothing was committed under ``base``.
+    """
+    try:
+        log = commit_log(spark, base)
+        latest = log.agg(F.max("run_id")).first()[0]
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no committed run under {base}") from err
     if latest is None:
         raise FileNotFoundError(f"no committed run under {base}")
     rows = log.filter(F.col("run_id") == latest).collect()
