@@ -41,14 +41,20 @@ DAILY_SCHEMA = "order_date date, lines bigint, sales decimal(28,2)"
 
 
 def _file_pattern(path: str) -> str:
-    """A glob matching exactly one file or folder (file streams need a glob
-    or a folder, not a single file path)."""
+    """A glob for a location: patterns stay as given; a plain path becomes a
+    glob matching exactly it (file streams take a glob or a folder, not a
+    single file path)."""
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
 def line_stream(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One stream of export rows from the given locations (declared schema)."""
+    """One stream of export rows from the given locations (declared schema).
+
+    A location is a Parquet file, a folder of Parquet files, or a glob such
+    as ``landing/*`` for a landing folder that receives new sub-folders."""
     streams = [spark.readStream.schema(SALES_EXPORT).parquet(_file_pattern(p)) for p in paths]
     out = streams[0]
     for s in streams[1:]:

@@ -19,12 +19,12 @@ def test_restart_resumes_without_losing_or_repeating_rows(spark, data_dir, scrat
     landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     cut = export.agg(F.percentile_approx("line_no", 0.5)).first()[0]
     export.filter(F.col("line_no") <= cut).write.parquet(f"{landing}/part1")
-    run_sales_stream(spark, [landing], out)
+    run_sales_stream(spark, [f"{landing}/*"], out)
     first = stream_table(spark, out, "lines").count()
     export.filter(F.col("line_no") > cut).write.parquet(f"{landing}/part2")
     delta.write.parquet(f"{landing}/part3")
-    run_sales_stream(spark, [landing], out)
-    run_sales_stream(spark, [landing], out)  # nothing new: no output may repeat
+    run_sales_stream(spark, [f"{landing}/*"], out)
+    run_sales_stream(spark, [f"{landing}/*"], out)  # nothing new: no output may repeat
     lines = stream_table(spark, out, "lines")
     expected = clean_sales(export.unionByName(delta))
     assert 0 < first < lines.count()
