@@ -32,6 +32,7 @@ from starmart.sources import commits
 from starmart.sources.raw import read_sales_export
 from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
 from starmart.sources.star_files import read_csv_table, read_star_tables
+from starmart.sources.workspace import new_run_id
 
 STATUSES = ["loaded", "repeat", "rejected", "new"]
 
@@ -146,13 +147,26 @@ def merged_fact_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_then_merge(spark: SparkSession, base: str, export_path: str, plan_path: str,
-                     delta_path: str) -> DataFrame:
+                     delta_path: str, start_from: str | None = None) -> DataFrame:
     """Make sure a star from the export exists under ``base``, merge the delta
-    into it, and return the merged fact_sales as written."""
+    into it, and return the merged fact_sales as written.
+
+    When ``base`` holds no star yet and ``start_from`` holds a committed full
+    load of the same export, the first run under ``base`` lists that load's
+    segments (written folders are never changed, so they can be shared)
+    instead of building and writing the star again.
+    """
     try:
         commits.latest_segments(spark, base)
     except FileNotFoundError:
-        load_star(spark, export_path, plan_path, base)
+        try:
+            _, segments = commits.latest_segments(spark, start_from) if start_from else (None, None)
+        except FileNotFoundError:
+            segments = None
+        if segments:
+            commits.commit(spark, base, new_run_id(), segments)
+        else:
+            load_star(spark, export_path, plan_path, base)
     merge_delta(spark, base, delta_path)
     return merged_fact_sales(spark, base)
 

@@ -63,7 +63,7 @@ def _plan(spark, source_dir):
 
 
 def _clean(spark, source_dir):
-    return cleaning.finish_clean(built_star(spark, source_dir).assessed)
+    return built_star(spark, source_dir).sales_clean
 
 
 # -- loads ---------------------------------------------------------------
@@ -72,7 +72,7 @@ def star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean, model, validate and write the star; (table_name, row_count)."""
     base = job_folder(spark, "star", source_dir)
     return load_star(spark, table_path(source_dir, "sales_export"),
-                     table_path(source_dir, "forecast_plan"), base)
+                     table_path(source_dir, "forecast_plan"), base, built=built_star(spark, source_dir))
 
 
 def star_reload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def star_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     base = job_folder(spark, "star_merge", source_dir)
     return incremental.build_then_merge(
         spark, base, table_path(source_dir, "sales_export"), table_path(source_dir, "forecast_plan"),
-        table_path(source_dir, "sales_delta"))
+        table_path(source_dir, "sales_delta"), start_from=job_folder(spark, "star", source_dir))
 
 
 def delta_classification(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,8 +46,11 @@ class Star:
         for name, df in self.tables().items():
             df.createOrReplaceTempView(name)
 
-    def persist(self) -> "Star":
-        return Star(**{n: df.persist() for n, df in self.tables().items()})
+    def persist(self, level=None) -> "Star":
+        """Keep every table (memory, spilling to disk, unless ``level`` says otherwise)."""
+        from pyspark import StorageLevel
+        level = level or StorageLevel.MEMORY_AND_DISK
+        return Star(**{n: df.persist(level) for n, df in self.tables().items()})
 
     def unpersist(self) -> None:
         for df in self.tables().values():
@@ -166,10 +169,16 @@ def build_fact_forecast(plan_clean: DataFrame, dim_brand: DataFrame,
     return keyed.select(*schemas.FACT_FORECAST.fieldNames())
 
 
-def build_star(sales_clean: DataFrame, plan_clean: DataFrame) -> Star:
-    """All seven tables from clean sales lines and clean plan rows."""
+def build_star(sales_clean: DataFrame, plan_clean: DataFrame, keep: bool = False) -> Star:
+    """All seven tables from clean sales lines and clean plan rows.
+
+    With ``keep`` the brand and geography dimensions are persisted before the
+    plan fact looks its keys up in them, so they are computed once.
+    """
     dim_brand = build_dim_brand(sales_clean, plan_clean)
     dim_geography = build_dim_geography(sales_clean, plan_clean)
+    if keep:
+        dim_brand, dim_geography = dim_brand.persist(), dim_geography.persist()
     return Star(
         dim_date=build_dim_date(sales_clean, plan_clean),
         dim_product=build_dim_product(sales_clean),

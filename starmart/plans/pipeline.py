@@ -43,11 +43,12 @@ class BuiltStar:
     deduped: DataFrame
     assessed: DataFrame
     plan_clean: DataFrame
+    sales_clean: DataFrame
 
     def release(self) -> None:
         self.star.unpersist()
-        self.deduped.unpersist()
-        self.plan_clean.unpersist()
+        for df in (self.deduped, self.plan_clean, self.sales_clean):
+            df.unpersist()
 
 
 def build_from_raw(sales_raw: DataFrame, plan_raw: DataFrame) -> BuiltStar:
@@ -59,10 +60,10 @@ def build_from_raw(sales_raw: DataFrame, plan_raw: DataFrame) -> BuiltStar:
     """
     deduped = cleaning.dedup_sales(sales_raw).persist(StorageLevel.MEMORY_AND_DISK)
     assessed = cleaning.assess_lines(deduped)
-    sales_clean = cleaning.finish_clean(assessed)
+    sales_clean = cleaning.finish_clean(assessed).persist(StorageLevel.MEMORY_AND_DISK)
     plan_clean = cleaning.clean_forecast(plan_raw).persist(StorageLevel.MEMORY_AND_DISK)
-    star = conform(build_star(sales_clean, plan_clean)).persist()
-    return BuiltStar(star, deduped, assessed, plan_clean)
+    star = conform(build_star(sales_clean, plan_clean, keep=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    return BuiltStar(star, deduped, assessed, plan_clean, sales_clean)
 
 
 def write_run(spark: SparkSession, base: str, tables: dict[str, DataFrame],
@@ -89,13 +90,17 @@ def write_run(spark: SparkSession, base: str, tables: dict[str, DataFrame],
     return run_id
 
 
-def load_star(spark: SparkSession, sales_path: str, plan_path: str, base: str) -> DataFrame:
+def load_star(spark: SparkSession, sales_path: str, plan_path: str, base: str,
+              built: BuiltStar | None = None) -> DataFrame:
     """Build, validate and write the star; returns (table_name, row_count).
 
     Raises ``StarValidationError`` (listing every failing check) before any
-    write when the star is not sound.
+    write when the star is not sound.  A star already built from the same
+    inputs may be passed in ``built``; it is then left persisted for its owner.
     """
-    built = build_from_raw(read_sales_export(spark, sales_path), read_forecast_plan(spark, plan_path))
+    owned = built is None
+    if owned:
+        built = build_from_raw(read_sales_export(spark, sales_path), read_forecast_plan(spark, plan_path))
     try:
         validate(built.star)
         totals = control_totals(built.star)
@@ -109,7 +114,8 @@ def load_star(spark: SparkSession, sales_path: str, plan_path: str, base: str) -
         }
         write_run(spark, base, built.star.tables(), extra=extra, counts=counts)
     finally:
-        built.release()
+        if owned:
+            built.release()
     return spark.createDataFrame([(n, counts[n]) for n in STAR_TABLES], LOAD_RESULT_SCHEMA)
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import Column
+from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
 
 from starmart.functions.money import MONEY_SUM, to_money
 from starmart.functions.text import has_padding
@@ -21,45 +22,77 @@ from starmart.sources.schemas import BUSINESS_COLUMNS
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 # 1% keeps every estimate well inside a 5% error bound.
 APPROX_DISTINCT_RSD = 0.01
+# Columns with fewer estimated distinct values than this are counted exactly.
+EXACT_BELOW = 10_000
 
 
-def _stack(df: DataFrame, rows: list[tuple[str, dict]], schema: list[tuple[str, str]]) -> DataFrame:
-    """Turn one wide row into one row per entry of ``rows`` (name, values)."""
-    structs = []
-    for name, values in rows:
-        fields = [F.lit(name).alias(schema[0][0])]
-        for col, typ in schema[1:]:
-            fields.append(values.get(col, F.lit(None)).cast(typ).alias(col))
-        structs.append(F.struct(*fields))
-    return df.select(F.inline(F.array(*structs)))
+def stacked_values(raw: DataFrame) -> DataFrame:
+    """One row (column index ``i``, value as text ``v``) per cell of ``raw``.
+
+    The text form is one-to-one with the value: doubles map -0.0 to 0.0 (they
+    are one value), timestamps use their microsecond count, so distinct texts
+    are exactly distinct values.  Profiling over this narrow table groups by
+    (column, value) once instead of running one distinct aggregate per column.
+    """
+    items = []
+    for i, field in enumerate(raw.schema.fields):
+        c = F.col(field.name)
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        elif isinstance(field.dataType, TimestampType):
+            c = F.unix_micros(c)
+        items.append(F.struct(F.lit(i).alias("i"), c.cast("string").alias("v")))
+    return raw.select(F.inline(F.array(*items)))
+
+
+def _column_names(raw: DataFrame) -> Column:
+    return F.element_at(F.array(*[F.lit(f.name) for f in raw.schema.fields]), F.col("i") + 1)
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: nulls, exact distinct values, padded text values, and
-    text minimum and maximum in code-point order.  One pass over the export."""
-    aggs, rows = [], []
-    for i, field in enumerate(raw.schema.fields):
-        c = F.col(field.name)
-        is_text = isinstance(field.dataType, StringType)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-        values = {"null_count": F.col(f"n{i}"), "distinct_count": F.col(f"d{i}")}
-        if is_text:
-            aggs += [F.count_if(has_padding(c)).alias(f"p{i}"), F.min(c).alias(f"lo{i}"),
-                     F.max(c).alias(f"hi{i}")]
-            values.update(padded_count=F.col(f"p{i}"), min_value=F.col(f"lo{i}"), max_value=F.col(f"hi{i}"))
-        rows.append((field.name, values))
-    wide = raw.agg(*aggs)
-    return _stack(wide, rows, [("column_name", "string"), ("null_count", "bigint"),
-                               ("distinct_count", "bigint"), ("padded_count", "bigint"),
-                               ("min_value", "string"), ("max_value", "string")])
-
-
-def approx_distinct_profile(raw: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Per raw column: an estimate of its distinct non-null values from
-    mergeable HyperLogLog++ sketches (one pass, fixed memory per column)."""
-    aggs = [F.approx_count_distinct(F.col(f.name), rsd).alias(f"e{i}") for i, f in enumerate(raw.schema.fields)]
-    rows = [(f.name, {"distinct_estimate": F.col(f"e{i}")}) for i, f in enumerate(raw.schema.fields)]
-    return _stack(raw.agg(*aggs), rows, [("column_name", "string"), ("distinct_estimate", "double")])
+    text minimum and maximum in code-point order.
+
+    One aggregation to (column, value) with its row count - a map-side
+    partial step collapses repeated values - then one small aggregation per
+    column.
+    """
+    text = [i for i, f in enumerate(raw.schema.fields) if isinstance(f.dataType, StringType)]
+    per_value = stacked_values(raw).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    is_text = F.col("i").isin(*text) if text else F.lit(False)
+    v = F.col("v")
+    per_column = per_value.groupBy("i").agg(
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count(v).alias("distinct_count"),
+        F.coalesce(F.sum(F.when(has_padding(v), F.col("n"))), F.lit(0)).cast("long").alias("padded"),
+        F.min(v).alias("lo"), F.max(v).alias("hi"))
+    return per_column.select(
+        _column_names(raw).alias("column_name"), "null_count", "distinct_count",
+        F.when(is_text, F.col("padded")).cast("long").alias("padded_count"),
+        F.when(is_text, F.col("lo")).alias("min_value"), F.when(is_text, F.col("hi")).alias("max_value"))
+
+
+def approx_distinct_profile(raw: DataFrame, rsd: float = APPROX_DISTINCT_RSD,
+                            exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per raw column: an estimate of its distinct non-null values.
+
+    Every column gets a mergeable HyperLogLog++ sketch (one pass, fixed
+    memory).  A sketch can be off by one or two on a handful of values,
+    which is a large relative error, so columns estimated below
+    ``exact_below`` values are then counted exactly; that second pass only
+    groups values of those small columns and so stays small itself.
+    """
+    stacked = stacked_values(raw)
+    sketch = stacked.groupBy("i").agg(
+        F.approx_count_distinct("v", rsd).cast("double").alias("estimate"))
+    # At most one row per input column: a size bound fixed by the schema.
+    small = F.broadcast(sketch.filter(F.col("estimate") < exact_below).select("i"))
+    exact = (stacked.join(small, "i").filter(F.col("v").isNotNull())
+             .select("i", "v").distinct().groupBy("i").agg(F.count(F.lit(1)).cast("double").alias("exact")))
+    return (sketch.join(exact, "i", "left")
+            .select(_column_names(raw).alias("column_name"),
+                    F.coalesce("exact", F.when(F.col("estimate") < exact_below, F.lit(0.0))
+                               .otherwise(F.col("estimate"))).alias("distinct_estimate")))
 
 
 def duplicate_impact(raw: DataFrame) -> DataFrame:
