@@ -33,6 +33,7 @@ from starmart.sources.raw import read_sales_export
 from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
 from starmart.sources.star_files import read_csv_table, read_star_tables
 from starmart.sources.workspace import new_run_id
+from starmart.operators.joins import with_single_row
 
 STATUSES = ["loaded", "repeat", "rejected", "new"]
 
@@ -108,7 +109,7 @@ def merge_delta(spark: SparkSession, base: str, delta_path: str) -> bool:
                                                            "CustomerKey", "left_anti")
         old_bounds = star.dim_date.agg(F.min("Date").alias("d0"), F.max("Date").alias("d1"))
         new_bounds = new_lines.agg(F.min("order_date").alias("n0"), F.max("order_date").alias("n1"))
-        bounds = old_bounds.crossJoin(new_bounds).select(  # one row with one row
+        bounds = with_single_row(old_bounds, new_bounds).select(
             F.least("d0", "n0").alias("start"), F.greatest("d1", "n1").alias("end"))
         additions = conform(Star(
             dim_date=calendar_from_bounds(bounds), dim_product=new_products, dim_customer=new_customers,

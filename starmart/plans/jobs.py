@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import cleaning, incremental, measures, profiling, quality, reports
 from starmart.plans.measures import Slicers
 from starmart.plans.pipeline import BuiltStar, build_from_raw, load_star, reload_star
-from starmart.plans.projection import sales_projection as project_sales
+from starmart.plans import projection
 from starmart.sources import commits
 from starmart.sources.raw import read_forecast_plan, read_sales_export, sales_sources, table_path
 from starmart.sources.workspace import job_folder, new_run_id
@@ -187,6 +187,14 @@ def null_patterns(spark, source_dir):
     return profiling.null_patterns(_export(spark, source_dir))
 
 
+def repeat_extraction_profile(spark, source_dir):
+    return profiling.repeat_extraction_profile(_export(spark, source_dir))
+
+
+def late_line_profile(spark, source_dir):
+    return profiling.late_line_profile(_export(spark, source_dir))
+
+
 def value_domains(spark, source_dir):
     return profiling.value_domains(_clean(spark, source_dir))
 
@@ -350,4 +358,8 @@ def plan_vs_actual_country_brand(spark, source_dir):
 
 
 def sales_projection(spark, source_dir):
-    return project_sales(_star(spark, source_dir))
+    return projection.sales_projection(_star(spark, source_dir))
+
+
+def projection_backtest(spark, source_dir):
+    return projection.projection_backtest(_star(spark, source_dir))

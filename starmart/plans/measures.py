@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_SUM, null_as_zero_diff, safe_ratio
 from starmart.plans.model import Star, star_query
+from starmart.operators.joins import with_single_row
 
 CURRENT_YEAR = 2023
 BASE_YEAR = 2022
@@ -180,7 +181,7 @@ def slicer_context_summary(star: Star, slicers: Slicers = Slicers(),
         years = star.dim_date
     plan = visible_plan(star, slicers.products(star), slicers.customers(star), years)
     forecast = plan.agg(F.sum("Forecast").cast(MONEY_SUM).alias("forecast"))
-    both = sales.crossJoin(forecast)  # one row with one row
+    both = with_single_row(sales, forecast)
     return both.select(
         "total_sales", "sales_current", "sales_base",
         growth_column("sales_current", "sales_base").alias("growth"),
@@ -203,10 +204,11 @@ def kpi_summary(star: Star, current: int = CURRENT_YEAR, base: int = BASE_YEAR)
     per_year = (years.join(by_year, "Year", "left").join(plan_by_year, "Year", "left")
                 .select(F.col("Year").cast("string").alias("context"),
                         F.col("sales").alias("total_sales"), "forecast"))
-    all_years = (by_year.agg(F.sum("sales").cast(MONEY_SUM).alias("total_sales"))
-                 .crossJoin(visible_plan(star).agg(F.sum("Forecast").cast(MONEY_SUM).alias("forecast")))
-                 .select(F.lit("all").alias("context"), "total_sales", "forecast"))
-    contexts = all_years.unionByName(per_year).crossJoin(fixed)  # fixed is one row
+    all_years = with_single_row(
+        by_year.agg(F.sum("sales").cast(MONEY_SUM).alias("total_sales")),
+        visible_plan(star).agg(F.sum("Forecast").cast(MONEY_SUM).alias("forecast"))
+    ).select(F.lit("all").alias("context"), "total_sales", "forecast")
+    contexts = with_single_row(all_years.unionByName(per_year), fixed)
     growth = growth_column("sales_current", "sales_base")
     diff = null_as_zero_diff("total_sales", "forecast")
     return contexts.select(

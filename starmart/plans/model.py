@@ -22,6 +22,7 @@ from starmart.functions.money import to_money
 from starmart.operators.dedup import first_row_per_key
 from starmart.operators.keys import number_in_buckets, sequential_key
 from starmart.sources import schemas
+from starmart.operators.joins import with_single_row
 
 UNKNOWN = "Unknown"
 
@@ -123,8 +124,7 @@ def calendar_bounds(sales_clean: DataFrame, plan_clean: DataFrame) -> DataFrame:
     plan = plan_clean.agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
     p0 = F.make_date(F.col("y0"), F.lit(1), F.lit(1))
     p1 = F.make_date(F.col("y1"), F.lit(12), F.lit(31))
-    # Both sides are single-row aggregates, so this join pairs one row with one.
-    return sales.crossJoin(plan).select(
+    return with_single_row(sales, plan).select(
         F.least(F.col("s0"), p0).alias("start"), F.greatest(F.col("s1"), p1).alias("end"))
 
 

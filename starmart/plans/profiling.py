@@ -18,6 +18,7 @@ from starmart.functions.text import has_padding
 from starmart.operators.dedup import first_of_equal_rows
 from starmart.plans.cleaning import DEMOGRAPHIC_COLUMNS, dedup_sales
 from starmart.sources.schemas import BUSINESS_COLUMNS
+from starmart.operators.joins import with_single_row
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 # 1% keeps every estimate well inside a 5% error bound.
@@ -131,7 +132,7 @@ def null_patterns(raw: DataFrame) -> DataFrame:
         F.count("customer_key").alias("customers"))
     totals = lines.agg(F.count(F.lit(1)).alias("_all_rows"),
                        F.count_distinct("customer_key").alias("_all_customers"))
-    return per_pattern.crossJoin(totals).select(
+    return with_single_row(per_pattern, totals).select(
         *flags, "rows",
         (F.col("rows") / F.col("_all_rows")).alias("row_share"),
         "customers",
@@ -267,3 +268,77 @@ GROUP BY {key} HAVING count(*) > 1"""
 DIMENSION_KEY_CONFLICTS_SQL = _clean_query(
     _conflicts_sql("product", "product_key", PRODUCT_ATTRIBUTES) + "\nUNION ALL\n"
     + _conflicts_sql("customer", "customer_key", CUSTOMER_ATTRIBUTES))
+
+
+# ---------------------------------------------------------------------------
+# Re-extraction and lateness: how the export repeats and delays lines.  These
+# size the memory that repeat detection needs and the look-back window of
+# incremental loads.
+
+MICROS_PER_DAY = 86_400_000_000
+LATE_DAYS = (30, 60, 90)
+
+
+def repeat_extraction_profile(raw: DataFrame) -> DataFrame:
+    """Per number of copies of a business line: how many lines were extracted
+    that often, the raw rows they account for, and the time between a line's
+    first and last extraction (mean and maximum, in days)."""
+    per_line = raw.groupBy(*BUSINESS_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"),
+        (F.max(F.unix_micros("extracted_at")) - F.min(F.unix_micros("extracted_at"))).alias("span"))
+    per_copies = per_line.groupBy("copies").agg(
+        F.count(F.lit(1)).alias("business_lines"),
+        F.sum("span").alias("span_total"), F.max("span").alias("span_max"))
+    return per_copies.select(
+        F.col("copies").cast("long"), "business_lines",
+        (F.col("copies") * F.col("business_lines")).cast("long").alias("raw_rows"),
+        (F.col("span_total").cast("double") / (F.col("business_lines") * MICROS_PER_DAY).cast("double"))
+        .alias("mean_span_days"),
+        (F.col("span_max").cast("double") / F.lit(float(MICROS_PER_DAY))).alias("max_span_days"))
+
+
+def late_line_profile(raw: DataFrame) -> DataFrame:
+    """Per order month of the clean lines: how many lines there are and how
+    many were first extracted more than 30, 60 and 90 days after the order
+    date (days counted in UTC), with the largest delay."""
+    from starmart.plans.cleaning import assess_lines
+    firsts = raw.groupBy(*BUSINESS_COLUMNS).agg(
+        F.min("line_no").alias("line_no"), F.min(F.unix_micros("extracted_at")).alias("_first_us"))
+    kept = assess_lines(firsts).filter(F.col("reason").isNull())
+    lag = (F.floor(F.col("_first_us") / F.lit(MICROS_PER_DAY)) - F.unix_date("_order_date")).cast("int")
+    lines = kept.select(F.date_format("_order_date", "yyyy-MM").alias("YearMonth"), lag.alias("lag"))
+    return lines.groupBy("YearMonth").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("lag") > d).alias(f"late_{d}") for d in LATE_DAYS],
+        F.max("lag").alias("max_lag_days"))
+
+
+REPEAT_EXTRACTION_PROFILE_SQL = f"""WITH per_line AS (
+  SELECT count(*) AS copies, max(epoch_us(extracted_at)) - min(epoch_us(extracted_at)) AS span
+  FROM sales_export GROUP BY {_BIZ}),
+per_copies AS (
+  SELECT copies, count(*) AS business_lines, sum(span) AS span_total, max(span) AS span_max
+  FROM per_line GROUP BY copies)
+SELECT CAST(copies AS BIGINT) AS copies, CAST(business_lines AS BIGINT) AS business_lines,
+       CAST(copies * business_lines AS BIGINT) AS raw_rows,
+       CAST(span_total AS DOUBLE) / CAST(business_lines * {MICROS_PER_DAY} AS DOUBLE) AS mean_span_days,
+       CAST(span_max AS DOUBLE) / {float(MICROS_PER_DAY)} AS max_span_days
+FROM per_copies"""
+
+
+def _late_line_sql() -> str:
+    from starmart.plans.cleaning import sales_clean_ctes
+    firsts = (f"(SELECT min(line_no) AS line_no, {_BIZ}, min(epoch_us(extracted_at)) AS first_us "
+              f"FROM sales_export GROUP BY {_BIZ})")
+    late = ", ".join(f"CAST(count(*) FILTER (WHERE lag > {d}) AS BIGINT) AS late_{d}" for d in LATE_DAYS)
+    return f"""WITH {sales_clean_ctes(firsts)},
+firsts AS {firsts},
+lines AS (
+  SELECT strftime(a.parsed_date, '%Y-%m') AS YearMonth,
+         CAST(f.first_us // {MICROS_PER_DAY} - (a.parsed_date - DATE '1970-01-01') AS INTEGER) AS lag
+  FROM sales_assessed a JOIN firsts f USING (line_no) WHERE a.reason IS NULL)
+SELECT YearMonth, CAST(count(*) AS BIGINT) AS lines, {late}, max(lag) AS max_lag_days
+FROM lines GROUP BY 1"""
+
+
+LATE_LINE_PROFILE_SQL = _late_line_sql()

@@ -20,6 +20,7 @@ from starmart.plans.measures import (
     plan_with_names, resum, sales_sum, sql_accuracy_columns, sql_money, sql_ratio, year_month_text,
 )
 from starmart.plans.model import Star, star_query
+from starmart.operators.joins import with_single_row
 
 
 def _total(star: Star) -> DataFrame:
@@ -29,7 +30,7 @@ def _total(star: Star) -> DataFrame:
 
 def _with_share(df: DataFrame, star: Star, sales: str = "sales") -> DataFrame:
     """Add share = sales / total of all lines (0 when the total is 0)."""
-    return df.crossJoin(_total(star)).withColumn("share", safe_ratio(sales, "_total")).drop("_total")
+    return with_single_row(df, _total(star)).withColumn("share", safe_ratio(sales, "_total")).drop("_total")
 
 
 def _product_sales(star: Star, attrs: list[str], fact: DataFrame | None = None) -> DataFrame:

@@ -67,6 +67,8 @@ CASES = {
     "value_domains": (jobs.value_domains, profiling.VALUE_DOMAINS_SQL),
     "forecast_grain_check": (jobs.forecast_grain_check, profiling.FORECAST_GRAIN_CHECK_SQL),
     "dimension_key_conflicts": (jobs.dimension_key_conflicts, profiling.DIMENSION_KEY_CONFLICTS_SQL),
+    "repeat_extraction_profile": (jobs.repeat_extraction_profile, profiling.REPEAT_EXTRACTION_PROFILE_SQL),
+    "late_line_profile": (jobs.late_line_profile, profiling.LATE_LINE_PROFILE_SQL),
     "delta_classification": (jobs.delta_classification, incremental.DELTA_CLASSIFICATION_SQL),
     "star_build": (jobs.star_build, quality.STAR_TABLE_ROWS_SQL),
     "star_reload": (jobs.star_reload, model.FACT_SALES_SQL),
