@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
+MIN_ROWS_PER_BUCKET = 10_000
 MAX_BUCKETS = 100_000
 
 
@@ -61,7 +62,12 @@ def sequential_key(df: DataFrame, key: str, order: list[Column], bucket_col: str
     """
     stats = df.agg(F.count(F.lit(1)).alias("n")).first()
     n = int(stats["n"])
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    # Enough buckets for the data, and at least one per core once each would
+    # still hold MIN_ROWS_PER_BUCKET rows, so the numbered table stays spread
+    # over the cluster instead of landing in one partition.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(math.ceil(n / rows_per_bucket), min(cores, n // MIN_ROWS_PER_BUCKET))
+    n_buckets = max(1, min(MAX_BUCKETS, wanted))
     value = F.col(bucket_col).cast("double")
     if descending:
         value = -value

@@ -30,7 +30,7 @@ from starmart.sources import commits
 from starmart.sources.raw import read_forecast_plan, read_sales_export
 from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
 from starmart.sources.star_files import read_star_tables, write_csv_table
-from starmart.sources.workspace import new_run_id
+from starmart.sources.workspace import ensure_checkpoint_dir, new_run_id
 
 INGESTED = "_ingested"
 LOAD_RESULT_SCHEMA = "table_name string, row_count bigint"
@@ -54,11 +54,15 @@ class BuiltStar:
 def build_from_raw(sales_raw: DataFrame, plan_raw: DataFrame) -> BuiltStar:
     """Clean both inputs and build the star, keeping the shared intermediates.
 
-    The de-duplicated export feeds six builders and the audit, so it is kept
-    (memory, spilling to disk); so are the built tables, which the checks,
-    the totals and the writes all read.
+    The de-duplicated export feeds six builders and the audit, so it is
+    checkpointed and kept (memory, spilling to disk); so are the clean lines
+    and the built tables, which the checks, the totals and the writes read.
     """
-    deduped = cleaning.dedup_sales(sales_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(sales_raw.sparkSession)
+    # Reliable checkpoint in the shared checkpoint folder: cuts the lineage
+    # after the one big shuffle, so a lost executor re-reads these files
+    # instead of re-scanning and re-shuffling the export.
+    deduped = cleaning.dedup_sales(sales_raw).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     assessed = cleaning.assess_lines(deduped)
     sales_clean = cleaning.finish_clean(assessed).persist(StorageLevel.MEMORY_AND_DISK)
     plan_clean = cleaning.clean_forecast(plan_raw).persist(StorageLevel.MEMORY_AND_DISK)
