@@ -129,10 +129,10 @@ def audit_counts(assessed: DataFrame) -> DataFrame:
         F.col("seq").cast("int"), "stage", "row_count")
 
 
-def color_redundancy_check(raw: DataFrame) -> DataFrame:
+def color_redundancy_check(raw: DataFrame, deduped: DataFrame | None = None) -> DataFrame:
     """Whether ``color`` repeats ``subcategory`` on every de-duplicated,
     trimmed line.  A null on either side counts as a mismatch."""
-    trimmed = trim_text(dedup_sales(raw), ["color", "subcategory"])
+    trimmed = trim_text(dedup_sales(raw) if deduped is None else deduped, ["color", "subcategory"])
     same = F.coalesce(F.col("color") == F.col("subcategory"), F.lit(False))
     return trimmed.agg(F.count_if(~same).alias("mismatches")).select(
         "mismatches", (F.col("mismatches") == 0).alias("color_dropped"))

@@ -4,7 +4,8 @@ folder that holds the input tables (``sales_export``, ``sales_delta``,
 
 Report jobs share one star per session and input folder: it is built once
 from the raw inputs, kept (memory, spilling to disk), and reused by every
-later report, like a materialised model.  ``forget_star`` releases it.
+later report, like a materialised model; profiles of the de-duplicated
+export reuse its de-duplicated lines.  ``forget_star`` releases it.
 
 Jobs that write (the full load, the merge, the quarantine, the stream)
 write below the shared folder named by ``spark.checkpoint.dir``.
@@ -104,7 +105,7 @@ def delta_classification(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- cleaning ------------------------------------------------------------
 
 def sales_clean(spark, source_dir):
-    return cleaning.clean_sales(_export(spark, source_dir))
+    return built_star(spark, source_dir).sales_clean
 
 
 def forecast_clean(spark, source_dir):
@@ -116,7 +117,7 @@ def forecast_review_flags(spark, source_dir):
 
 
 def color_redundancy_check(spark, source_dir):
-    return cleaning.color_redundancy_check(_export(spark, source_dir))
+    return cleaning.color_redundancy_check(None, built_star(spark, source_dir).deduped)
 
 
 def rejected_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,11 +181,11 @@ def approx_distinct_profile(spark, source_dir):
 
 
 def duplicate_impact(spark, source_dir):
-    return profiling.duplicate_impact(_export(spark, source_dir))
+    return profiling.duplicate_impact(None, built_star(spark, source_dir).deduped)
 
 
 def null_patterns(spark, source_dir):
-    return profiling.null_patterns(_export(spark, source_dir))
+    return profiling.null_patterns(None, built_star(spark, source_dir).deduped)
 
 
 def repeat_extraction_profile(spark, source_dir):

@@ -96,11 +96,12 @@ def approx_distinct_profile(raw: DataFrame, rsd: float = APPROX_DISTINCT_RSD,
                                .otherwise(F.col("estimate"))).alias("distinct_estimate")))
 
 
-def duplicate_impact(raw: DataFrame) -> DataFrame:
+def duplicate_impact(raw: DataFrame, deduped: DataFrame | None = None) -> DataFrame:
     """How much exact repeats inflate the export: repeat count and rate, and
     sales with and without repeats.  One aggregation over the 18 business
-    columns, then one small total."""
-    groups = dedup_sales(raw)
+    columns (or the already de-duplicated lines with their ``copies``), then
+    one small total."""
+    groups = dedup_sales(raw) if deduped is None else deduped
     amount = to_money("quantity", "net_price")
     counted = groups.select("copies", amount.alias("amount"))
     totals = counted.agg(
@@ -120,10 +121,10 @@ def duplicate_impact(raw: DataFrame) -> DataFrame:
             F.col("raw_amount").cast("double") / dedup.cast("double")).alias("inflation"))
 
 
-def null_patterns(raw: DataFrame) -> DataFrame:
+def null_patterns(raw: DataFrame, deduped: DataFrame | None = None) -> DataFrame:
     """Which demographic fields are missing together, on de-duplicated lines:
     line and customer counts per pattern and their shares."""
-    lines = dedup_sales(raw).select(
+    lines = (dedup_sales(raw) if deduped is None else deduped).select(
         "customer_key", *[F.col(c).isNull().alias(f"{c}_null") for c in DEMOGRAPHIC_COLUMNS])
     flags = [f"{c}_null" for c in DEMOGRAPHIC_COLUMNS]
     per_customer = lines.groupBy(*flags, "customer_key").agg(F.count(F.lit(1)).alias("_n"))
