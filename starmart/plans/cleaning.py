@@ -161,7 +161,7 @@ def forecast_review_flags(plan_clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same cleaning rules; the tests compare the
+# The cleaning rules stated in SQL (DuckDB dialect); the tests compare the
 # Spark jobs with it.  Input tables are views named after the input tables.
 
 def sql_whitespace() -> str:

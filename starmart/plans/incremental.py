@@ -173,7 +173,7 @@ def build_then_merge(spark: SparkSession, base: str, export_path: str, plan_path
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for classifying and merging a delta.
+# Classifying and merging a delta stated in SQL (DuckDB dialect).
 
 def _loaded_join(alias: str) -> str:
     return " AND ".join(f"{alias}.{c} IS NOT DISTINCT FROM k.{c}" for c in BUSINESS_COLUMNS)

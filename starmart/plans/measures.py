@@ -342,7 +342,7 @@ def country_comparison(star: Star, current: int = CURRENT_YEAR, base: int = BASE
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the measures; the tests compare the jobs with it.
+# The measures stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 def sql_money(expr: str) -> str:
     return f"CAST({expr} AS DECIMAL(28,2))"

@@ -206,7 +206,7 @@ __all__ = ["Star", "build_star", "build_dim_product", "build_dim_customer",
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) building the same seven tables; the tests compare the
+# The seven star tables stated in SQL (DuckDB dialect); the tests compare the
 # Spark builders with it.
 
 def star_ctes(source: str = "sales_export") -> str:

@@ -187,7 +187,7 @@ __all__ = ["column_profile", "approx_distinct_profile", "duplicate_impact", "nul
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the profiles; the tests compare the jobs with it.
+# The profiles stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 def _column_profile_sql() -> str:
     from starmart.plans.cleaning import sql_whitespace

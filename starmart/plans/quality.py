@@ -55,7 +55,7 @@ def validation_checks(star: Star) -> DataFrame:
 
 
 def validate(star: Star) -> dict[str, int]:
-    """Run all six checks (six result rows reach the driver) and raise
+    """Run all six checks (six result rows reach the Spark driver) and raise
     ``StarValidationError`` naming every failure; returns the counts."""
     counts = {r["check_name"]: int(r["violations"]) for r in validation_checks(star).collect()}
     failures = {k: counts[k] for k in CHECKS if counts.get(k, 0) > 0}
@@ -85,7 +85,7 @@ def control_totals(star: Star) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the checks and totals.
+# The checks and totals stated in SQL (DuckDB dialect).
 
 def _star_sql(select: str) -> str:
     from starmart.plans.model import star_query

@@ -355,7 +355,7 @@ def forecast_coverage(star: Star) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports; the tests compare the jobs with it.
+# The reports stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 def _sql(select: str) -> str:
     return star_query(",\n" + VISIBLE_PLAN_CTE + ",\n" + select)

@@ -158,8 +158,8 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the stream's final result equals batch cleaning of
-# the two exports taken together in line order.
+# The stream's final result stated in SQL (DuckDB dialect): it equals batch
+# cleaning of the two exports taken together in line order.
 
 def _stream_sql(select: str) -> str:
     from starmart.plans.cleaning import sales_clean_ctes

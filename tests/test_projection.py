@@ -11,7 +11,7 @@ from starmart.plans.projection import projection_backtest, sales_projection
 
 
 def _series(star):
-    """Monthly sales per (country, brand) computed line by line on the driver
+    """Monthly sales per (country, brand) computed line by line on the Spark driver
     (the test tables are small)."""
     country = {r.CustomerKey: r.CountryRegion for r in star.dim_customer.collect()}
     brand = {r.ProductKey: r.Brand for r in star.dim_product.collect()}

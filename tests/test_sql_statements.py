@@ -82,14 +82,14 @@ LOADS = {"star_build", "star_reload", "star_incremental_merge"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_sql_statement(spark, data_dir, name):
     job, sql = CASES[name]
     source = f"{data_dir}/sf0.001"
     assert compare(job(spark, source), source, sql) == []
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+def test_job_matches_sql_statement_on_odd_rows(spark, data_dir, name):
     job, sql = CASES[name]
     source = f"{data_dir}/../odd" if not _has_odd(data_dir) else f"{data_dir}/odd"
     if name in LOADS:
