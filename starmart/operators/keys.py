@@ -52,13 +52,15 @@ def _with_bucket(df: DataFrame, value: Column, splits: list[float]) -> DataFrame
 
 def sequential_key(df: DataFrame, key: str, order: list[Column], bucket_col: str,
                    descending: bool = False, start: int = 1,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET, groups: tuple = ()) -> DataFrame:
     """Add ``key`` numbering rows ``start, start+1, ...`` without gaps in ``order``.
 
     ``bucket_col`` is a numeric column whose order agrees with the leading
     sort column (ascending, or descending when ``descending``).  ``order`` is
     the full sort order and must be total (end with a unique column) for the
-    numbering to be deterministic.
+    numbering to be deterministic.  With ``groups`` the numbering restarts in
+    each group (nulls form one group); buckets then split each group too, so
+    a group holding a large share of the rows is still numbered by many tasks.
     """
     stats = df.agg(F.count(F.lit(1)).alias("n")).first()
     n = int(stats["n"])
@@ -79,7 +81,8 @@ def sequential_key(df: DataFrame, key: str, order: list[Column], bucket_col: str
         tagged = _with_bucket(df, value, splits)
     else:
         tagged = df.withColumn("_bucket", F.lit(0))
-    return _number_tagged(tagged, key, order, start, broadcast_offsets=True)
+    # Without groups the offsets table has at most MAX_BUCKETS rows.
+    return _number_tagged(tagged, key, order, start, broadcast_offsets=not groups, groups=tuple(groups))
 
 
 def number_in_buckets(df: DataFrame, key: str, order: list[Column], bucket: Column,
@@ -96,25 +99,40 @@ def number_in_buckets(df: DataFrame, key: str, order: list[Column], bucket: Colu
 
 
 def _number_tagged(tagged: DataFrame, key: str, order: list[Column], start: int,
-                   broadcast_offsets: bool) -> DataFrame:
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a single-partition running sum is cheap here.
+                   broadcast_offsets: bool, groups: tuple = ()) -> DataFrame:
+    part = [*groups, "_bucket"]
+    counts = tagged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (group, bucket): the running sum only sorts these counts.
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_bucket",
-        (F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                    F.lit(0)) + F.lit(start - 1)).alias("_offset"))
+        *[F.col(c).alias(f"_o_{c}") for c in part],
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(start - 1)).alias("_offset"))
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
-    numbered = tagged.join(offsets, "_bucket").withColumn(
-        key, (F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))).cast("long"))
+    cond = None
+    for c in part:
+        term = tagged[c].eqNullSafe(offsets[f"_o_{c}"])
+        cond = term if cond is None else cond & term
+    joined = tagged.join(offsets, cond).drop(*[f"_o_{c}" for c in part])
+    numbered = joined.withColumn(
+        key, (F.col("_offset") + F.row_number().over(Window.partitionBy(*part).orderBy(*order))).cast("long"))
     return numbered.drop("_bucket", "_offset")
 
 
-def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
+def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
+                    groups: tuple = ()) -> DataFrame:
     """Dense rank of ``value_col`` descending (1 = highest; equal values share a
-    rank) over the whole DataFrame, computed on its distinct values with
-    ``sequential_key`` and joined back, so no task holds every row."""
-    values = df.select(value_col).filter(F.col(value_col).isNotNull()).distinct()
-    ranked = sequential_key(values, rank_col, [F.col(value_col).desc()], value_col, descending=True)
-    ranked = ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
-    return df.join(ranked, value_col, "left")
+    rank), over the whole DataFrame or within ``groups``.  Computed on the
+    distinct values with ``sequential_key`` and joined back, so no task holds
+    every row of a group."""
+    groups = tuple(groups)
+    values = df.select(*groups, value_col).filter(F.col(value_col).isNotNull()).distinct()
+    ranked = sequential_key(values, rank_col, [F.col(value_col).desc()], value_col, descending=True,
+                            groups=groups)
+    ranked = ranked.select(*[F.col(c).alias(f"_g_{c}") for c in (*groups, value_col)],
+                           F.col(rank_col).cast("int").alias(rank_col))
+    cond = None
+    for c in (*groups, value_col):
+        term = df[c].eqNullSafe(ranked[f"_g_{c}"])
+        cond = term if cond is None else cond & term
+    return df.join(ranked, cond, "left").drop(*[f"_g_{c}" for c in (*groups, value_col)])

@@ -55,10 +55,11 @@ def product_rank(star: Star) -> DataFrame:
 
 
 def product_rank_by_category(star: Star) -> DataFrame:
-    """Dense rank of product names by sales within each category."""
-    pairs = _product_sales(star, ["Category", "ProductName"])
-    w = Window.partitionBy("Category").orderBy(F.col("sales").desc())
-    return pairs.select("Category", "ProductName", "sales", F.dense_rank().over(w).cast("int").alias("rank"))
+    """Dense rank of product names by sales within each category (ranked in
+    buckets, so a category holding most products is not ranked by one task)."""
+    pairs = _product_sales(star, ["Category", "ProductName"]).select("Category", "ProductName", "sales")
+    return dense_rank_desc(pairs, "sales", "rank", groups=("Category",)).select(
+        "Category", "ProductName", "sales", "rank")
 
 
 def product_share(star: Star) -> DataFrame:

@@ -58,3 +58,19 @@ def test_dense_rank_desc_matches_window(spark):
     want = {r.name: r.rank for r in df.select("name", F.dense_rank().over(
         Window.orderBy(F.col("sales").desc())).alias("rank")).collect()}
     assert got == want
+
+
+def test_grouped_numbering_and_dense_rank(spark):
+    rng = random.Random(11)
+    # One group holds most rows, and one group is null.
+    rows = [(("hot" if i % 4 else rng.choice(["a", "b", None])), i, float(rng.randint(0, 60))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, id long, v double").repartition(6)
+    out = sequential_key(df, "k", [F.col("v").desc(), F.col("id")], "v", descending=True,
+                         rows_per_bucket=200, groups=("g",))
+    want = {r.id: r.k for r in df.select("id", F.row_number().over(
+        Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id"))).alias("k")).collect()}
+    assert {r.id: r.k for r in out.collect()} == want
+    ranked = dense_rank_desc(df, "v", "rank", groups=("g",))
+    want = {r.id: r.rank for r in df.select("id", F.dense_rank().over(
+        Window.partitionBy("g").orderBy(F.col("v").desc())).alias("rank")).collect()}
+    assert {r.id: r.rank for r in ranked.collect()} == want
