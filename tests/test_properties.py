@@ -67,3 +67,15 @@ def test_top_k_is_cut_per_partition_before_gathering(spark, data_dir):
     assert "WindowGroupLimit" in text
     text = _plan_text(jobs.top_customers(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in text
+
+
+def test_distinct_estimates_within_five_percent_of_exact(spark, data_dir):
+    from starmart.plans import profiling
+    from starmart.sources.raw import read_sales_export
+    for folder in ("sf0.01", "odd"):
+        raw = read_sales_export(spark, f"{data_dir}/{folder}/sales_export.parquet")
+        exact = {r.column_name: r.distinct_count for r in profiling.column_profile(raw).collect()}
+        approx = {r.column_name: r.distinct_estimate for r in profiling.approx_distinct_profile(raw).collect()}
+        assert set(exact) == set(approx) and len(exact) == 20
+        for col, n in exact.items():
+            assert abs(approx[col] - n) <= 0.05 * n, (folder, col, n, approx[col])
