@@ -18,6 +18,7 @@ later incremental loads need to recognise re-sent lines.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,6 +33,8 @@ from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
 from starmart.sources.star_files import read_star_tables, write_csv_table
 from starmart.sources.workspace import ensure_checkpoint_dir, new_run_id
 
+log = logging.getLogger("starmart")
+
 INGESTED = "_ingested"
 LOAD_RESULT_SCHEMA = "table_name string, row_count bigint"
 
@@ -106,13 +109,20 @@ def load_star(spark: SparkSession, sales_path: str, plan_path: str, base: str,
     if owned:
         built = build_from_raw(read_sales_export(spark, sales_path), read_forecast_plan(spark, plan_path))
     try:
-        validate(built.star)
+        checks = validate(built.star)
         totals = control_totals(built.star)
         audit = cleaning.audit_counts(built.assessed)
-        total_rows = totals.collect()
+        total_rows, audit_rows = totals.collect(), audit.collect()
         counts = {r["table_name"]: int(r["row_count"]) for r in total_rows}
+        for r in audit_rows:
+            log.info("audit %s %s=%d", r["seq"], r["stage"], r["row_count"])
+        for name, violations in checks.items():
+            log.info("check %s violations=%d", name, violations)
+        for r in total_rows:
+            log.info("table %s rows=%d columns=%d amount=%s", r["table_name"], r["row_count"],
+                     r["column_count"], r["amount_total"])
         extra = {
-            "_stage_audit": audit,
+            "_stage_audit": spark.createDataFrame(audit_rows, audit.schema),
             "_control_totals": spark.createDataFrame(total_rows, totals.schema),
             INGESTED: built.deduped.select("line_no", *BUSINESS_COLUMNS),
         }

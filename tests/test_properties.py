@@ -58,8 +58,10 @@ def test_plans_have_no_python_udfs_and_prune_columns(spark, data_dir):
         text = _plan_text(job(spark, src))
         for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
             assert marker not in text, (job.__name__, marker)
-    scan = [line for line in _plan_text(jobs.sales_clean(spark, src)).splitlines() if "ReadSchema" in line]
-    assert scan and all("extracted_at" not in line for line in scan)
+    raw, _ = sales_sources(spark, src)
+    scan = [line for line in _plan_text(cleaning.clean_sales(raw)).splitlines() if "ReadSchema" in line]
+    assert scan
+    assert all("extracted_at" not in line for line in scan)
 
 
 def test_top_k_is_cut_per_partition_before_gathering(spark, data_dir):
