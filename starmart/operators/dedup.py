@@ -7,11 +7,11 @@ column (a line number) and keep its smallest value.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import null_safe_equal
+
 
 def first_of_equal_rows(df: DataFrame, columns: list[str], order_col: str,
                         count_col: str | None = None) -> DataFrame:
@@ -39,15 +39,10 @@ def mark_first_of_equal_rows(df: DataFrame, columns: list[str], order_col: str,
     firsts = first_of_equal_rows(df.select(order_col, *columns), columns, order_col)
     firsts = firsts.select(F.col(order_col).alias(first_col),
                            *[F.col(c).alias(f"_r_{c}") for c in columns])
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(firsts[f"_r_{c}"]) for c in columns])
+    cond = null_safe_equal((df[c], firsts[f"_r_{c}"]) for c in columns)
     return df.join(firsts, cond, "inner").select(*[df[c] for c in df.columns], firsts[first_col])
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Equality on every column with nulls matching nulls."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def first_row_per_key(df: DataFrame, keys: list[str], order_col: str,
                       columns: list[str]) -> DataFrame:
     """For each key, the values of ``columns`` on its row with the smallest
@@ -56,10 +51,3 @@ def first_row_per_key(df: DataFrame, keys: list[str], order_col: str,
     picked = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order_col)).alias("_first")
     return (df.groupBy(*keys).agg(picked, F.min(order_col).alias(order_col))
             .select(*keys, order_col, *[F.col(f"_first.{c}").alias(c) for c in columns]))
-
-
-def window_first_of_equal_rows(df: DataFrame, columns: list[str], order_col: str,
-                               first_col: str) -> DataFrame:
-    """Like ``mark_first_of_equal_rows`` but with a window (one sort-based
-    shuffle instead of an aggregate plus a join)."""
-    return df.withColumn(first_col, F.min(order_col).over(Window.partitionBy(*columns)))

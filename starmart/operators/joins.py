@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,13 @@ def with_single_row(df: DataFrame, single_row: DataFrame) -> DataFrame:
     which has exactly one row; it is broadcast, so ``df`` is not shuffled.
     """
     return df.join(F.broadcast(single_row), how="cross")
+
+
+def null_safe_equal(pairs) -> Column:
+    """AND of ``left <=> right`` over column pairs: equality where two nulls
+    also match, for joins on keys that may be null."""
+    cond = None
+    for left, right in pairs:
+        term = left.eqNullSafe(right)
+        cond = term if cond is None else cond & term
+    return cond

@@ -18,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import null_safe_equal
+
 ROWS_PER_BUCKET = 1_000_000
 MIN_ROWS_PER_BUCKET = 10_000
 MAX_BUCKETS = 100_000
@@ -109,10 +111,7 @@ def _number_tagged(tagged: DataFrame, key: str, order: list[Column], start: int,
         (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(start - 1)).alias("_offset"))
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
-    cond = None
-    for c in part:
-        term = tagged[c].eqNullSafe(offsets[f"_o_{c}"])
-        cond = term if cond is None else cond & term
+    cond = null_safe_equal((tagged[c], offsets[f"_o_{c}"]) for c in part)
     joined = tagged.join(offsets, cond).drop(*[f"_o_{c}" for c in part])
     numbered = joined.withColumn(
         key, (F.col("_offset") + F.row_number().over(Window.partitionBy(*part).orderBy(*order))).cast("long"))
@@ -131,8 +130,5 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank",
                             groups=groups)
     ranked = ranked.select(*[F.col(c).alias(f"_g_{c}") for c in (*groups, value_col)],
                            F.col(rank_col).cast("int").alias(rank_col))
-    cond = None
-    for c in (*groups, value_col):
-        term = df[c].eqNullSafe(ranked[f"_g_{c}"])
-        cond = term if cond is None else cond & term
+    cond = null_safe_equal((df[c], ranked[f"_g_{c}"]) for c in (*groups, value_col))
     return df.join(ranked, cond, "left").drop(*[f"_g_{c}" for c in (*groups, value_col)])

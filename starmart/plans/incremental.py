@@ -33,7 +33,7 @@ from starmart.sources.raw import read_sales_export
 from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
 from starmart.sources.star_files import read_csv_table, read_star_tables
 from starmart.sources.workspace import new_run_id
-from starmart.operators.joins import with_single_row
+from starmart.operators.joins import null_safe_equal, with_single_row
 
 STATUSES = ["loaded", "repeat", "rejected", "new"]
 
@@ -56,10 +56,7 @@ def classify_delta(ingested: DataFrame, delta: DataFrame) -> DataFrame:
              .withColumn("_known", F.lit(True)))
     marked = mark_first_of_equal_rows(delta.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS,
                                       "line_no", "_first")
-    cond = None
-    for c in BUSINESS_COLUMNS:
-        term = marked[c].eqNullSafe(known[f"_k_{c}"])
-        cond = term if cond is None else cond & term
+    cond = null_safe_equal((marked[c], known[f"_k_{c}"]) for c in BUSINESS_COLUMNS)
     flagged = marked.join(known, cond, "left").select(
         *marked.columns, "_known", *[marked[c].alias(f"_raw_{c}") for c in BUSINESS_COLUMNS])
     assessed = cleaning.assess_lines(flagged)

@@ -199,10 +199,6 @@ def conform(star: Star) -> Star:
     return Star(**out)
 
 
-__all__ = ["Star", "build_star", "build_dim_product", "build_dim_customer",
-           "build_dim_geography", "build_dim_brand", "build_dim_date",
-           "build_fact_sales", "build_fact_forecast", "calendar_bounds",
-           "calendar_from_bounds", "conform"]
 
 
 # ---------------------------------------------------------------------------

@@ -182,8 +182,6 @@ def dimension_key_conflicts(sales_clean: DataFrame) -> DataFrame:
             .unionByName(_conflicts(sales_clean, "customer_key", CUSTOMER_ATTRIBUTES, "customer")))
 
 
-__all__ = ["column_profile", "approx_distinct_profile", "duplicate_impact", "null_patterns",
-           "value_domains", "forecast_grain_check", "dimension_key_conflicts", "BUSINESS_COLUMNS"]
 
 
 # ---------------------------------------------------------------------------
