@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.operators.dedup import first_of_equal_rows, mark_first_of_equal_rows
 from starmart.plans import cleaning
@@ -30,12 +31,14 @@ from starmart.plans.pipeline import INGESTED, committed_segments, load_star, wri
 from starmart.plans.quality import validate
 from starmart.sources import commits
 from starmart.sources.raw import read_sales_export
-from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
+from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_EXPORT, STAR_TABLES
 from starmart.sources.star_files import read_csv_table, read_star_tables
 from starmart.sources.workspace import new_run_id
 from starmart.operators.joins import null_safe_equal, with_single_row
 
 STATUSES = ["loaded", "repeat", "rejected", "new"]
+# Columns of the ingested-lines memory kept with each run.
+INGESTED_SCHEMA = StructType([SALES_EXPORT["line_no"], *[SALES_EXPORT[c] for c in BUSINESS_COLUMNS]])
 
 
 def raw_business_columns():
@@ -80,7 +83,7 @@ def _read_previous(spark: SparkSession, base: str):
     for s in segments:
         paths.setdefault(s.table_name, []).append(s.path)
     star = Star(**read_star_tables(spark, paths))
-    ingested = spark.read.parquet(*paths[INGESTED])
+    ingested = spark.read.schema(INGESTED_SCHEMA).parquet(*paths[INGESTED])
     fact_rows = sum(s.row_count or 0 for s in segments if s.table_name == "fact_sales")
     return segments, star, ingested, fact_rows
 
