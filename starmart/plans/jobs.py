@@ -105,18 +105,22 @@ def delta_classification(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- cleaning ------------------------------------------------------------
 
 def sales_clean(spark, source_dir):
+    """Clean sales lines of the export: repeats removed, text trimmed, dates parsed, bad quantities and prices dropped, missing demographics 'Unknown', prices rounded."""
     return built_star(spark, source_dir).sales_clean
 
 
 def forecast_clean(spark, source_dir):
+    """Clean plan rows: repeats removed, names trimmed, amounts in cents, non-positive amounts flagged."""
     return cleaning.clean_forecast(_plan(spark, source_dir))
 
 
 def forecast_review_flags(spark, source_dir):
+    """Clean plan rows with an amount at most zero, kept in the plan and listed for review."""
     return cleaning.forecast_review_flags(cleaning.clean_forecast(_plan(spark, source_dir)))
 
 
 def color_redundancy_check(spark, source_dir):
+    """Whether the mis-mapped color column repeats subcategory everywhere (and may be dropped)."""
     return cleaning.color_redundancy_check(None, built_star(spark, source_dir).deduped)
 
 
@@ -129,90 +133,111 @@ def rejected_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_audit(spark, source_dir):
+    """Every raw line accounted for through cleaning: read, removed per rule, filled, kept."""
     return cleaning.audit_counts(built_star(spark, source_dir).assessed)
 
 
 # -- the star tables and their checks ------------------------------------
 
 def dim_date(spark, source_dir):
+    """Calendar dimension covering all clean sales and every whole plan year."""
     return _star(spark, source_dir).dim_date
 
 
 def dim_product(spark, source_dir):
+    """Product dimension: attributes of each product's first clean line."""
     return _star(spark, source_dir).dim_product
 
 
 def dim_customer(spark, source_dir):
+    """Customer dimension: attributes of each customer's first clean line."""
     return _star(spark, source_dir).dim_customer
 
 
 def dim_geography(spark, source_dir):
+    """Countries of sales and plan with their continent, keyed in name order."""
     return _star(spark, source_dir).dim_geography
 
 
 def dim_brand(spark, source_dir):
+    """Brands of sales and plan, keyed in name order."""
     return _star(spark, source_dir).dim_brand
 
 
 def fact_sales(spark, source_dir):
+    """Sales fact: one row per clean line, keyed in export line order."""
     return _star(spark, source_dir).fact_sales
 
 
 def fact_forecast(spark, source_dir):
+    """Plan fact: one row per clean plan row with brand and geography keys."""
     return _star(spark, source_dir).fact_forecast
 
 
 def star_validation(spark, source_dir):
+    """The six integrity checks that gate loading the star."""
     return quality.validation_checks(_star(spark, source_dir))
 
 
 def control_totals(spark, source_dir):
+    """Rows, columns, calendar bounds and amount totals per star table."""
     return quality.control_totals(_star(spark, source_dir))
 
 
 # -- profiling -------------------------------------------------------------
 
 def column_profile(spark, source_dir):
+    """Nulls, exact distinct values, padded values and text extremes per raw column."""
     return profiling.column_profile(_export(spark, source_dir))
 
 
 def approx_distinct_profile(spark, source_dir):
+    """Distinct values per raw column from sketches (exact for small columns), within 5%."""
     return profiling.approx_distinct_profile(_export(spark, source_dir))
 
 
 def duplicate_impact(spark, source_dir):
+    """How much exact repeats inflate the export's row count and sales."""
     return profiling.duplicate_impact(None, built_star(spark, source_dir).deduped)
 
 
 def null_patterns(spark, source_dir):
+    """Which demographic fields are missing together, by lines and by customers."""
     return profiling.null_patterns(None, built_star(spark, source_dir).deduped)
 
 
 def repeat_extraction_profile(spark, source_dir):
+    """How often business lines are re-extracted and over how many days."""
     return profiling.repeat_extraction_profile(_export(spark, source_dir))
 
 
 def late_line_profile(spark, source_dir):
+    """Per order month, lines first extracted more than 30, 60 and 90 days late."""
     return profiling.late_line_profile(_export(spark, source_dir))
 
 
 def value_domains(spark, source_dir):
+    """Members of country, continent, brand and category in clean lines, with line counts."""
     return profiling.value_domains(_clean(spark, source_dir))
 
 
 def forecast_grain_check(spark, source_dir):
+    """Plan grains (country, brand, year) that hold more than one row."""
     return profiling.forecast_grain_check(built_star(spark, source_dir).plan_clean)
 
 
 def dimension_key_conflicts(spark, source_dir):
+    """Products and customers whose attributes drift across their clean lines."""
     return profiling.dimension_key_conflicts(_clean(spark, source_dir))
 
 
 def forecast_coverage(spark, source_dir):
+    """Years with sales, plan or both, with each side's total."""
     return reports.forecast_coverage(_star(spark, source_dir))
 
 
 def forecast_orphans(spark, source_dir):
+    """Plan rows whose country or brand never occurs in the sales model."""
     built = built_star(spark, source_dir)
     return reports.forecast_orphans(built.star, built.plan_clean)
 
@@ -220,147 +245,184 @@ def forecast_orphans(spark, source_dir):
 # -- measures ----------------------------------------------------------------
 
 def slicer_context_summary(spark, source_dir, **slicers):
+    """Headline measures under slicers given as keyword sets (countries,
+    states, years, brands, categories); without any, a sample selection."""
     chosen = Slicers.of(**(slicers or DEFAULT_SLICERS))
     return measures.slicer_context_summary(_star(spark, source_dir), chosen)
 
 
 def kpi_summary(spark, source_dir):
+    """Headline cards without a year slicer and for each calendar year."""
     return measures.kpi_summary(_star(spark, source_dir))
 
 
 def fixed_year_sales_by_month(spark, source_dir):
+    """Per month: current against base year sales and growth."""
     return measures.fixed_year_sales_by_month(_star(spark, source_dir))
 
 
 def sales_growth_by_category(spark, source_dir):
+    """Current against base year sales and growth per product category."""
     return measures.sales_growth_by_category(_star(spark, source_dir))
 
 
 def yoy_difference_by_month(spark, source_dir):
+    """Per calendar month: sales minus the same month a year earlier."""
     return measures.yoy_difference_by_month(_star(spark, source_dir))
 
 
 def yoy_difference_by_day(spark, source_dir):
+    """Per calendar day: sales minus the same date a year earlier."""
     return measures.yoy_difference_by_day(_star(spark, source_dir))
 
 
 def forecast_vs_actual_by_country(spark, source_dir):
+    """Actual sales against plan per customer country for the current year."""
     return measures.forecast_vs_actual_by_country(_star(spark, source_dir))
 
 
 def forecast_vs_actual_by_brand(spark, source_dir):
+    """Actual sales against plan per product brand for the current year."""
     return measures.forecast_vs_actual_by_brand(_star(spark, source_dir))
 
 
 def forecast_by_state(spark, source_dir):
+    """Actual sales per state beside its whole country's plan."""
     return measures.forecast_by_state(_star(spark, source_dir))
 
 
 def country_comparison(spark, source_dir):
+    """Per customer country: current and base year sales and the current plan."""
     return measures.country_comparison(_star(spark, source_dir))
 
 
 # -- reports -----------------------------------------------------------------
 
 def product_rank(spark, source_dir):
+    """Dense rank of product names by sales."""
     return reports.product_rank(_star(spark, source_dir))
 
 
 def product_rank_by_category(spark, source_dir):
+    """Dense rank of product names by sales within each category."""
     return reports.product_rank_by_category(_star(spark, source_dir))
 
 
 def product_share(spark, source_dir):
+    """Each product name's share of all sales."""
     return reports.product_share(_star(spark, source_dir))
 
 
 def product_share_brand_filtered(spark, source_dir, brands=DEFAULT_BRANDS):
+    """Product shares under a brand slicer; the denominator is all sales."""
     return reports.product_share_brand_filtered(_star(spark, source_dir), brands)
 
 
 def top_products(spark, source_dir):
+    """Top ten product names by sales with rank and share; ties kept."""
     return reports.top_products(_star(spark, source_dir))
 
 
 def top_products_by_category(spark, source_dir):
+    """Top ten product names per category with shares of all sales."""
     return reports.top_products_by_category(_star(spark, source_dir))
 
 
 def top_customers(spark, source_dir):
+    """The ten customers with the highest spend, with quantity and top category."""
     return reports.top_customers(_star(spark, source_dir))
 
 
 def top_customer_quarterly_quantity(spark, source_dir):
+    """Quantity and spend per quarter of the ten top customers."""
     return reports.top_customer_quarterly_quantity(_star(spark, source_dir))
 
 
 def top_customers_by_category(spark, source_dir):
+    """The ten customers with the highest spend within each category."""
     return reports.top_customers_by_category(_star(spark, source_dir))
 
 
 def customer_spend_ranking(spark, source_dir):
+    """Every customer numbered by spend, with quantity, lines and first and last dates."""
     return reports.customer_spend_ranking(_star(spark, source_dir))
 
 
 def sales_trend(spark, source_dir):
+    """Sales and lines down year, quarter, month and day, with subtotals."""
     return reports.sales_trend(_star(spark, source_dir))
 
 
 def category_breakdown(spark, source_dir):
+    """Sales by category and subcategory with subtotals and shares."""
     return reports.category_breakdown(_star(spark, source_dir))
 
 
 def geography_rollup(spark, source_dir):
+    """Sales, customers and lines down continent, country, state and city."""
     return reports.geography_rollup(_star(spark, source_dir))
 
 
 def product_hierarchy_rollup(spark, source_dir):
+    """Sales, quantity and products down category, subcategory, brand and name."""
     return reports.product_hierarchy_rollup(_star(spark, source_dir))
 
 
 def brand_mix(spark, source_dir):
+    """Sales and share per product brand."""
     return reports.brand_mix(_star(spark, source_dir))
 
 
 def demographic_segment_sales(spark, source_dir):
+    """Sales, customers and share per education and occupation."""
     return reports.demographic_segment_sales(_star(spark, source_dir))
 
 
 def sales_by_weekday(spark, source_dir):
+    """Lines, sales and share per day of the week."""
     return reports.sales_by_weekday(_star(spark, source_dir))
 
 
 def slicer_values(spark, source_dir):
+    """Country and state pairs offered by the cascading slicers."""
     return reports.slicer_values(_star(spark, source_dir))
 
 
 def product_monthly_sales(spark, source_dir):
+    """Monthly sales, quantity and lines per product name."""
     return reports.product_monthly_sales(_star(spark, source_dir))
 
 
 def country_monthly_sales(spark, source_dir):
+    """Monthly sales, quantity and lines per customer country."""
     return reports.country_monthly_sales(_star(spark, source_dir))
 
 
 def customer_purchase_history(spark, source_dir):
+    """Every sales line with its date, product and customer attributes."""
     return reports.customer_purchase_history(_star(spark, source_dir))
 
 
 def market_priority(spark, source_dir):
+    """Countries ranked by sales lines and by plan."""
     return reports.market_priority(_star(spark, source_dir))
 
 
 def top_forecast_brands(spark, source_dir):
+    """Top three planned brands per country beside their actual sales."""
     return reports.top_forecast_brands(_star(spark, source_dir))
 
 
 def plan_vs_actual_country_brand(spark, source_dir):
+    """Plan against actual per country and brand, including one-sided pairs."""
     return reports.plan_vs_actual_country_brand(_star(spark, source_dir))
 
 
 def sales_projection(spark, source_dir):
+    """Next-year sales per country and brand from the monthly trend, beside the plan."""
     return projection.sales_projection(_star(spark, source_dir))
 
 
 def projection_backtest(spark, source_dir):
+    """Held-out accuracy of the projection on the last sales year."""
     return projection.projection_backtest(_star(spark, source_dir))
