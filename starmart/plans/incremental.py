@@ -46,16 +46,17 @@ def raw_business_columns():
     return [F.col(f"_raw_{c}").alias(c) for c in BUSINESS_COLUMNS]
 
 
-def classify_delta(ingested: DataFrame, delta: DataFrame) -> DataFrame:
+def classify_delta(ingested: DataFrame, delta: DataFrame, distinct: bool = False) -> DataFrame:
     """Every delta row with its ``status`` and cleaning assessment (trimmed
     values, plus the untrimmed business columns as ``_raw_<name>``).
 
-    ``ingested`` holds the business rows already loaded (one per distinct
-    row).  Known rows are found with a null-safe join on the business
-    columns against the distinct known rows.
+    ``ingested`` holds the business rows already loaded; pass
+    ``distinct=True`` when it holds each business row once already.  Known
+    rows are found with a null-safe join on the business columns.
     """
-    known = (first_of_equal_rows(ingested.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS, "line_no")
-             .select(*[F.col(c).alias(f"_k_{c}") for c in BUSINESS_COLUMNS])
+    if not distinct:
+        ingested = first_of_equal_rows(ingested.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS, "line_no")
+    known = (ingested.select(*[F.col(c).alias(f"_k_{c}") for c in BUSINESS_COLUMNS])
              .withColumn("_known", F.lit(True)))
     marked = mark_first_of_equal_rows(delta.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS,
                                       "line_no", "_first")
@@ -70,11 +71,13 @@ def classify_delta(ingested: DataFrame, delta: DataFrame) -> DataFrame:
     return assessed.withColumn("status", status)
 
 
-def delta_classification(export_raw: DataFrame, delta_raw: DataFrame) -> DataFrame:
+def delta_classification(export_raw: DataFrame | None, delta_raw: DataFrame,
+                         export_deduped: DataFrame | None = None) -> DataFrame:
     """(line_no, status) for every row of the next export, judged against the
-    current export."""
-    ingested = cleaning.dedup_sales(export_raw).select("line_no", *BUSINESS_COLUMNS)
-    return classify_delta(ingested, delta_raw).select("line_no", "status")
+    current export (or its already de-duplicated lines)."""
+    if export_deduped is None:
+        export_deduped = cleaning.dedup_sales(export_raw)
+    return classify_delta(export_deduped, delta_raw, distinct=True).select("line_no", "status")
 
 
 def _read_previous(spark: SparkSession, base: str):

@@ -99,7 +99,7 @@ def star_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def delta_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status of every row of the delta export against the current export."""
     delta = read_sales_export(spark, table_path(source_dir, "sales_delta"))
-    return incremental.delta_classification(_export(spark, source_dir), delta)
+    return incremental.delta_classification(None, delta, built_star(spark, source_dir).deduped)
 
 
 # -- cleaning ------------------------------------------------------------
@@ -128,7 +128,8 @@ def rejected_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every rejected raw row with its reason to a quarantine table (a
     new folder per run) and return the table as written."""
     path = f"{job_folder(spark, 'quarantine', source_dir)}/{new_run_id()}"
-    cleaning.rejected_sales_lines(_export(spark, source_dir)).write.mode("errorifexists").parquet(path)
+    rejected = cleaning.rejected_sales_lines(_export(spark, source_dir), built_star(spark, source_dir).deduped)
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
