@@ -419,6 +419,16 @@ def plan_vs_actual_country_brand(spark, source_dir):
     return reports.plan_vs_actual_country_brand(_star(spark, source_dir))
 
 
+def brand_country_share(spark, source_dir):
+    """Each brand's share of a country's actual sales beside its share of the plan."""
+    return reports.brand_country_share(_star(spark, source_dir))
+
+
+def customer_first_purchase_cohorts(spark, source_dir):
+    """Customers by month of first purchase: later buyers, spend and retention."""
+    return reports.customer_first_purchase_cohorts(_star(spark, source_dir))
+
+
 def sales_projection(spark, source_dir):
     """Next-year sales per country and brand from the monthly trend, beside the plan."""
     return projection.sales_projection(_star(spark, source_dir))

@@ -355,6 +355,51 @@ def forecast_coverage(star: Star) -> DataFrame:
 
 
 
+
+def brand_country_share(star: Star, year: int = CURRENT_YEAR) -> DataFrame:
+    """Per (country, brand): the brand's share of the country's actual sales
+    beside its share of the country's plan, for one year.  Pairs come from
+    either side; a side without the pair has a null amount and a 0 share."""
+    actual = _actual_by_country_brand(star, year)
+    plan = _plan_by_country_brand(star, year)
+    cond = (actual["CountryRegion"].eqNullSafe(plan["CountryRegion"])
+            & actual["Brand"].eqNullSafe(plan["Brand"]))
+    pairs = actual.join(plan, cond, "full").select(
+        F.coalesce(actual["CountryRegion"], plan["CountryRegion"]).alias("CountryRegion"),
+        F.coalesce(actual["Brand"], plan["Brand"]).alias("Brand"), "actual", "forecast")
+    totals = pairs.groupBy("CountryRegion").agg(
+        F.sum("actual").cast(MONEY_SUM).alias("_actual_total"),
+        F.sum("forecast").cast(MONEY_SUM).alias("_plan_total"))
+    joined = pairs.join(totals, pairs["CountryRegion"].eqNullSafe(totals["CountryRegion"])).drop(
+        totals["CountryRegion"])
+    actual_share = safe_ratio("actual", "_actual_total")
+    plan_share = safe_ratio("forecast", "_plan_total")
+    return joined.select("CountryRegion", "Brand", "actual", actual_share.alias("actual_share"),
+                         "forecast", plan_share.alias("forecast_share"),
+                         (actual_share - plan_share).alias("share_gap"))
+
+
+def _month_number(ym: F.Column) -> F.Column:
+    """Months since year 0 of a yyyymm integer."""
+    return (F.floor(ym / 100) * 12 + ym % 100 - 1).cast("int")
+
+
+def customer_first_purchase_cohorts(star: Star) -> DataFrame:
+    """Customers grouped by the month of their first sales line: for each
+    later month, how many of them bought and what they spent, and the share
+    of the cohort still buying."""
+    per_month = fact_rollup(star.fact_sales, ["CustomerKey", line_month_key().alias("ym")], sales=sales_sum())
+    first = per_month.groupBy("CustomerKey").agg(F.min("ym").alias("cohort_ym"))
+    sizes = first.groupBy("cohort_ym").agg(F.count(F.lit(1)).alias("cohort_size"))
+    placed = per_month.join(first, "CustomerKey").withColumn(
+        "months_since", _month_number(F.col("ym")) - _month_number(F.col("cohort_ym")))
+    cells = placed.groupBy("cohort_ym", "months_since").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("sales").cast(MONEY_SUM).alias("sales"))
+    return cells.join(sizes, "cohort_ym").select(
+        year_month_text(F.col("cohort_ym")).alias("cohort_month"), F.col("months_since").cast("int"),
+        "customers", "sales", "cohort_size",
+        (F.col("customers").cast("double") / F.col("cohort_size").cast("double")).alias("retention"))
+
 # ---------------------------------------------------------------------------
 # The reports stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
@@ -542,3 +587,32 @@ SELECT year, {sql_money("s.sales")} AS sales, {sql_money("p.forecast")} AS forec
        CASE WHEN s.year IS NOT NULL AND p.year IS NOT NULL THEN 'both'
             WHEN s.year IS NOT NULL THEN 'sales_only' ELSE 'forecast_only' END AS coverage
 FROM s FULL JOIN p USING (year)""")
+
+
+BRAND_COUNTRY_SHARE_SQL = _sql(f"""{_PAIR_SIDES},
+j AS (SELECT coalesce(a.CountryRegion, p.CountryRegion) AS CountryRegion, coalesce(a.Brand, p.Brand) AS Brand,
+             {sql_money("a.actual")} AS actual, {sql_money("p.forecast")} AS forecast
+      FROM actual a FULL JOIN planned p
+        ON a.CountryRegion IS NOT DISTINCT FROM p.CountryRegion AND a.Brand IS NOT DISTINCT FROM p.Brand),
+t AS (SELECT CountryRegion, {sql_money("sum(actual)")} AS actual_total, {sql_money("sum(forecast)")} AS plan_total
+      FROM j GROUP BY 1),
+s AS (SELECT j.*, {sql_ratio("j.actual", "t.actual_total")} AS actual_share,
+             {sql_ratio("j.forecast", "t.plan_total")} AS forecast_share
+      FROM j JOIN t ON j.CountryRegion IS NOT DISTINCT FROM t.CountryRegion)
+SELECT CountryRegion, Brand, actual, actual_share, forecast, forecast_share,
+       actual_share - forecast_share AS share_gap FROM s""")
+
+CUSTOMER_FIRST_PURCHASE_COHORTS_SQL = _sql(f"""m AS (
+  SELECT CustomerKey, DateKey // 100 AS ym, sum(SalesAmount) AS sales FROM fact_sales GROUP BY 1, 2),
+f AS (SELECT CustomerKey, min(ym) AS cohort_ym FROM m GROUP BY 1),
+z AS (SELECT cohort_ym, count(*) AS cohort_size FROM f GROUP BY 1),
+c AS (SELECT f.cohort_ym, CAST((m.ym // 100) * 12 + m.ym % 100 - ((f.cohort_ym // 100) * 12 + f.cohort_ym % 100)
+                              AS INTEGER) AS months_since,
+             count(*) AS customers, sum(m.sales) AS sales
+      FROM m JOIN f USING (CustomerKey) GROUP BY 1, 2)
+SELECT lpad(CAST(c.cohort_ym // 100 AS VARCHAR), 4, '0') || '-' || lpad(CAST(c.cohort_ym % 100 AS VARCHAR), 2, '0')
+         AS cohort_month,
+       c.months_since, CAST(c.customers AS BIGINT) AS customers, {sql_money("c.sales")} AS sales,
+       CAST(z.cohort_size AS BIGINT) AS cohort_size,
+       CAST(c.customers AS DOUBLE) / CAST(z.cohort_size AS DOUBLE) AS retention
+FROM c JOIN z USING (cohort_ym)""")

@@ -61,6 +61,9 @@ CASES = {
     "plan_vs_actual_country_brand": (jobs.plan_vs_actual_country_brand, reports.PLAN_VS_ACTUAL_COUNTRY_BRAND_SQL),
     "forecast_orphans": (jobs.forecast_orphans, reports.FORECAST_ORPHANS_SQL),
     "forecast_coverage": (jobs.forecast_coverage, reports.FORECAST_COVERAGE_SQL),
+    "brand_country_share": (jobs.brand_country_share, reports.BRAND_COUNTRY_SHARE_SQL),
+    "customer_first_purchase_cohorts": (jobs.customer_first_purchase_cohorts,
+                                        reports.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL),
     "column_profile": (jobs.column_profile, profiling.COLUMN_PROFILE_SQL),
     "duplicate_impact": (jobs.duplicate_impact, profiling.DUPLICATE_IMPACT_SQL),
     "null_patterns": (jobs.null_patterns, profiling.NULL_PATTERNS_SQL),
