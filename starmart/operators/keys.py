@@ -64,6 +64,14 @@ def sequential_key(df: DataFrame, key: str, order: list[Column], bucket_col: str
     each group (nulls form one group); buckets then split each group too, so
     a group holding a large share of the rows is still numbered by many tasks.
     """
+    tagged = _tag_buckets(df, bucket_col, descending, rows_per_bucket)
+    # Without groups the offsets table has at most MAX_BUCKETS rows.
+    return _number_tagged(tagged, key, order, start, broadcast_offsets=not groups, groups=tuple(groups))
+
+
+def _tag_buckets(df: DataFrame, bucket_col: str, descending: bool, rows_per_bucket: int) -> DataFrame:
+    """Add ``_bucket``: quantile intervals of ``bucket_col`` (reversed when
+    ``descending``), one count and at most one sketch pass over ``df``."""
     stats = df.agg(F.count(F.lit(1)).alias("n")).first()
     n = int(stats["n"])
     # Enough buckets for the data, and at least one per core once each would
@@ -80,11 +88,28 @@ def sequential_key(df: DataFrame, key: str, order: list[Column], bucket_col: str
         numeric = df.select(value.alias("_v")).filter(F.col("_v").isNotNull())
         rel_err = max(0.25 / n_buckets, 1e-5)
         splits = sorted(set(numeric.approxQuantile("_v", probs, rel_err)))
-        tagged = _with_bucket(df, value, splits)
-    else:
-        tagged = df.withColumn("_bucket", F.lit(0))
-    # Without groups the offsets table has at most MAX_BUCKETS rows.
-    return _number_tagged(tagged, key, order, start, broadcast_offsets=not groups, groups=tuple(groups))
+        return _with_bucket(df, value, splits)
+    return df.withColumn("_bucket", F.lit(0))
+
+
+def weight_before(df: DataFrame, out: str, order: list[Column], bucket_col: str, weight_col: str,
+                  descending: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``out``: the sum of ``weight_col`` over all rows before this one in
+    ``order`` (a running total, exclusive), computed per quantile bucket and
+    offset by the totals of earlier buckets, so no task holds every row.
+    ``order`` must be total and agree with ``bucket_col`` as in
+    ``sequential_key``."""
+    tagged = _tag_buckets(df, bucket_col, descending, rows_per_bucket)
+    totals = tagged.groupBy("_bucket").agg(F.sum(weight_col).alias("_w"))
+    before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # At most MAX_BUCKETS rows.
+    offsets = F.broadcast(totals.select(
+        F.col("_bucket").alias("_o_bucket"),
+        F.coalesce(F.sum("_w").over(before_bucket), F.lit(0)).alias("_offset")))
+    before_row = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = tagged.join(offsets, tagged["_bucket"] == offsets["_o_bucket"]).drop("_o_bucket")
+    return joined.withColumn(out, (F.col("_offset") + F.coalesce(F.sum(weight_col).over(before_row), F.lit(0)))
+                             .cast("long")).drop("_bucket", "_offset")
 
 
 def number_in_buckets(df: DataFrame, key: str, order: list[Column], bucket: Column,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_SUM, safe_ratio
-from starmart.operators.keys import dense_rank_desc, sequential_key
+from starmart.operators.keys import dense_rank_desc, sequential_key, weight_before
 from starmart.plans.measures import (
     CURRENT_YEAR, VISIBLE_PLAN_CTE, accuracy_columns, fact_rollup, line_month_key, line_year,
     plan_with_names, resum, sales_sum, sql_accuracy_columns, sql_money, sql_ratio, year_month_text,
@@ -162,12 +162,21 @@ def top_customers_by_category(star: Star, n: int = 10) -> DataFrame:
 
 
 def customer_spend_ranking(star: Star) -> DataFrame:
-    """Every customer with lines, numbered 1..N by spend (ties: smaller key)."""
+    """Every customer with lines, numbered 1..N by spend (ties: smaller key).
+
+    position = customers with a higher spend (a running total over the
+    distinct spend values) + the customer's number among equal spends by
+    key.  Both parts are bucketed, the second within each spend value, so
+    even a spend shared by a large share of customers is numbered by many
+    tasks."""
     totals = customer_totals(star)
-    ranked = sequential_key(totals, "position", [F.col("spend").desc(), F.col("CustomerKey").asc()],
-                            "spend", descending=True)
+    per_spend = totals.groupBy("spend").agg(F.count(F.lit(1)).alias("_same"))
+    higher = weight_before(per_spend, "_higher", [F.col("spend").desc()], "spend", "_same", descending=True)
+    within = sequential_key(totals, "_within", [F.col("CustomerKey").asc()], "CustomerKey",
+                            groups=("spend",))
+    ranked = within.join(higher.select("spend", "_higher"), "spend")
     return ranked.select("CustomerKey", "spend", "quantity", "lines", "first_date", "last_date",
-                         F.col("position").cast("long"))
+                         (F.col("_higher") + F.col("_within")).cast("long").alias("position"))
 
 
 def _levels(cols: list[str]) -> F.Column:

@@ -74,3 +74,16 @@ def test_grouped_numbering_and_dense_rank(spark):
     want = {r.id: r.rank for r in df.select("id", F.dense_rank().over(
         Window.partitionBy("g").orderBy(F.col("v").desc())).alias("rank")).collect()}
     assert {r.id: r.rank for r in ranked.collect()} == want
+
+
+def test_weight_before_is_an_exclusive_running_total(spark):
+    from starmart.operators.keys import weight_before
+    rows = [(float(v), w) for v, w in zip(range(500), [1 + (i * 7) % 5 for i in range(500)])]
+    df = spark.createDataFrame(rows, "v double, w long").repartition(4)
+    out = weight_before(df, "before", [F.col("v").desc()], "v", "w", descending=True, rows_per_bucket=40)
+    got = {r.v: r.before for r in out.collect()}
+    running, want = 0, {}
+    for v, w in sorted(rows, key=lambda r: -r[0]):
+        want[v] = running
+        running += w
+    assert got == want

@@ -81,3 +81,25 @@ def test_distinct_estimates_within_five_percent_of_exact(spark, data_dir):
         assert set(exact) == set(approx) and len(exact) == 20
         for col, n in exact.items():
             assert abs(approx[col] - n) <= 0.05 * n, (folder, col, n, approx[col])
+
+
+def test_spend_positions_with_a_huge_tie(spark):
+    import random
+    from decimal import Decimal
+    from starmart.plans.model import Star
+    from starmart.plans.reports import customer_spend_ranking
+    from starmart.sources.schemas import FACT_SALES
+    rng = random.Random(5)
+    # Made-up sales lines: two thirds of the customers spend exactly 10.00.
+    rows = []
+    for key in range(1, 301):
+        amount = Decimal("10.00") if key % 3 else Decimal(rng.randint(100, 5000)) / 100
+        rows.append((key, 20230101 + key % 28, 1, key * 7 % 1000 + 1, 1, float(amount), amount))
+    fact = spark.createDataFrame(rows, FACT_SALES).repartition(5)
+    empty = fact.limit(0)
+    star = Star(dim_date=empty, dim_product=empty, dim_customer=empty, dim_geography=empty,
+                dim_brand=empty, fact_sales=fact, fact_forecast=empty)
+    got = {r.CustomerKey: r.position for r in customer_spend_ranking(star).collect()}
+    spend = {r[3]: r[6] for r in rows}
+    want = {k: i + 1 for i, k in enumerate(sorted(spend, key=lambda k: (-spend[k], k)))}
+    assert got == want
