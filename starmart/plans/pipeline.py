@@ -5,7 +5,8 @@ Order of work:
 1. read both inputs with declared schemas (a missing input fails the job);
 2. de-duplicate the export once and keep that result for all later steps;
 3. clean sales and plan, build the seven tables, and keep them;
-4. run the six integrity checks - on any failure nothing is written;
+4. run the six integrity checks - on any failure no table is written and
+   nothing is committed;
 5. write the seven tables as CSV folders into a new run folder, then commit
    the run (see ``starmart.sources.commits``), so readers switch to the new
    tables only once all seven are complete.  A rerun writes a new run with
@@ -114,7 +115,8 @@ def load_star(spark: SparkSession, sales_path: str, plan_path: str, base: str,
     """Build, validate and write the star; returns (table_name, row_count).
 
     Raises ``StarValidationError`` (listing every failing check) before any
-    write when the star is not sound.  A star already built from the same
+    star table is written when the star is not sound; the run is then never
+    committed, so readers keep seeing the previous star.  A star already built from the same
     inputs may be passed in ``built``; it is then left persisted for its owner.
     """
     owned = built is None
