@@ -101,3 +101,24 @@ def test_merge_appends_new_lines_only_and_rerun_adds_nothing(spark, data_dir, sc
                                                             "left_semi"))
     assert incremental.merge_delta(spark, scratch_dir, delta) is False
     assert reload_star(spark, scratch_dir, register=False).fact_sales.count() == n_before + n_new
+
+
+def test_every_orphan_check_is_reported(spark, data_dir):
+    from starmart.plans import jobs
+    from starmart.plans.model import Star
+    from starmart.plans.quality import validate
+    star = jobs.built_star(spark, f"{data_dir}/sf0.001").star
+    first = star.fact_sales.orderBy("SalesKey").first()
+    damaged = Star(
+        dim_date=star.dim_date.filter(F.col("DateKey") != first.DateKey),
+        dim_product=star.dim_product.filter(F.col("ProductKey") != first.ProductKey),
+        dim_customer=star.dim_customer.filter(F.col("CustomerKey") != first.CustomerKey),
+        dim_geography=star.dim_geography, dim_brand=star.dim_brand,
+        fact_sales=star.fact_sales, fact_forecast=star.fact_forecast)
+    with pytest.raises(StarValidationError) as err:
+        validate(damaged)
+    failures = err.value.failures
+    assert set(failures) == {"product_orphans", "customer_orphans", "date_orphans"}
+    lines = star.fact_sales
+    assert failures["product_orphans"] == lines.filter(F.col("ProductKey") == first.ProductKey).count()
+    assert failures["date_orphans"] == lines.filter(F.col("DateKey") == first.DateKey).count()
