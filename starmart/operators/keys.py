@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import null_safe_equal
+from starmart.sources.workspace import default_parallelism
 
 ROWS_PER_BUCKET = 1_000_000
 MIN_ROWS_PER_BUCKET = 10_000
@@ -77,7 +78,7 @@ def _tag_buckets(df: DataFrame, bucket_col: str, descending: bool, rows_per_buck
     # Enough buckets for the data, and at least one per core once each would
     # still hold MIN_ROWS_PER_BUCKET rows, so the numbered table stays spread
     # over the cluster instead of landing in one partition.
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = default_parallelism(df.sparkSession)
     wanted = max(math.ceil(n / rows_per_bucket), min(cores, n // MIN_ROWS_PER_BUCKET))
     n_buckets = max(1, min(MAX_BUCKETS, wanted))
     value = F.col(bucket_col).cast("double")

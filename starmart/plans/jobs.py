@@ -21,7 +21,7 @@ from starmart.plans.pipeline import BuiltStar, build_from_raw, load_star, reload
 from starmart.plans import projection
 from starmart.sources import commits
 from starmart.sources.raw import read_forecast_plan, read_sales_export, sales_sources, table_path
-from starmart.sources.workspace import job_folder, new_run_id
+from starmart.sources.workspace import job_folder, new_run_id, session_id
 
 _BUILT: dict[tuple[str, str], BuiltStar] = {}
 
@@ -37,7 +37,7 @@ PRODUCT_SHARE_BRAND_FILTERED_SQL = reports.product_share_brand_filtered_sql(DEFA
 
 def built_star(spark: SparkSession, source_dir: str) -> BuiltStar:
     """The star of ``source_dir`` for this session, built on first use."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = (session_id(spark), source_dir.rstrip("/"))
     if key not in _BUILT:
         raw, plan = sales_sources(spark, source_dir)
         _BUILT[key] = build_from_raw(raw, plan)
@@ -46,7 +46,7 @@ def built_star(spark: SparkSession, source_dir: str) -> BuiltStar:
 
 def forget_star(spark: SparkSession, source_dir: str) -> None:
     """Release the kept star of ``source_dir``."""
-    built = _BUILT.pop((spark.sparkContext.applicationId, source_dir.rstrip("/")), None)
+    built = _BUILT.pop((session_id(spark), source_dir.rstrip("/")), None)
     if built is not None:
         built.release()
 

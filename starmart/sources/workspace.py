@@ -15,11 +15,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -28,14 +37,30 @@ def shared_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable: keep the configured folder, or
     use one below the warehouse folder when none is configured."""
-    current = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if sc is None:
+        return shared_root(spark)
+    current = sc.getCheckpointDir()
     if current:
         return current
     folder = f"{shared_root(spark)}/starmart-checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster (the default number of partitions)."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
+def session_id(spark: SparkSession) -> str:
+    """An id of the running application, for caching per session."""
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def code_fingerprint() -> str:
     """A digest of this package's source, so output written by one version of
     the code is never mistaken for output of another."""
