@@ -65,8 +65,10 @@ def test_plans_have_no_python_udfs_and_prune_columns(spark, data_dir):
 
 
 def test_top_k_is_cut_per_partition_before_gathering(spark, data_dir):
-    text = _plan_text(jobs.top_products(spark, f"{data_dir}/sf0.001"))
-    assert "WindowGroupLimit" in text
+    for job in (jobs.top_products, jobs.top_products_by_category, jobs.top_customers_by_category,
+                jobs.top_forecast_brands):
+        tree = _plan_text(job(spark, f"{data_dir}/sf0.001")).split("\n\n")[0]
+        assert tree.count("WindowGroupLimit") == 2, job.__name__
     text = _plan_text(jobs.top_customers(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in text
 
