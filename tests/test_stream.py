@@ -36,3 +36,22 @@ def test_restart_resumes_without_losing_or_repeating_rows(spark, data_dir, scrat
     assert _same(daily_sales(spark, out), want_daily)
     quarantine = stream_table(spark, out, "quarantine")
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_a_replayed_batch_writes_nothing_twice(spark, data_dir, scratch_dir):
+    from starmart.sources import commits
+    from starmart.streaming.sales_stream import _process_batch
+    src = f"{data_dir}/sf0.001"
+    export = spark.read.schema(SALES_EXPORT).parquet(f"{src}/sales_export.parquet")
+    seen = F.current_timestamp()
+    updates = (export.groupBy(*[c for c in export.columns if c not in ("line_no", "extracted_at")])
+               .agg(F.min("line_no").alias("line_no"))
+               .withColumn("_first_seen", seen).withColumn("_last_seen", seen))
+    out = f"{scratch_dir}/out"
+    _process_batch(spark, out, updates, 0)
+    _process_batch(spark, out, updates, 0)  # the same batch again, as after a failure
+    assert commits.commit_log(spark, out).select("run_id").distinct().count() == 1
+    lines = stream_table(spark, out, "lines")
+    assert lines.count() == lines.select("line_no").distinct().count() == clean_sales(export).count()
+    reasons = {r.reason for r in stream_table(spark, out, "quarantine").select("reason").distinct().collect()}
+    assert reasons <= {"bad_date", "bad_quantity", "bad_price"} and reasons
