@@ -50,12 +50,15 @@ def _file_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def line_stream(spark: SparkSession, paths: list[str]) -> DataFrame:
+def line_stream(spark: SparkSession, paths: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
     """One stream of export rows from the given locations (declared schema).
 
     A location is a Parquet file, a folder of Parquet files, or a glob such
     as ``landing/*`` for a landing folder that receives new sub-folders."""
-    streams = [spark.readStream.schema(SALES_EXPORT).parquet(_file_pattern(p)) for p in paths]
+    reader = spark.readStream.schema(SALES_EXPORT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    streams = [reader.parquet(_file_pattern(p)) for p in paths]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -100,13 +103,15 @@ def _process_batch(spark: SparkSession, base: str, updates: DataFrame, batch_id:
 
 
 def run_sales_stream(spark: SparkSession, paths: list[str], base: str,
-                     checkpoint: str | None = None, available_now: bool = True):
+                     checkpoint: str | None = None, available_now: bool = True,
+                     max_files_per_trigger: int | None = None):
     """Start (or resume from its checkpoint) the stream over ``paths``.
 
     With ``available_now`` the query processes everything present and stops;
-    otherwise the running query is returned.
+    otherwise the running query is returned.  ``max_files_per_trigger``
+    bounds each micro-batch when a landing folder holds many files.
     """
-    query = (first_sightings(line_stream(spark, paths)).writeStream
+    query = (first_sightings(line_stream(spark, paths, max_files_per_trigger)).writeStream
              .outputMode("update")
              .foreachBatch(lambda df, batch_id: _process_batch(spark, base, df, batch_id))
              .option("checkpointLocation", checkpoint or f"{base}/_checkpoint"))

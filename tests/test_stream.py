@@ -23,7 +23,7 @@ def test_restart_resumes_without_losing_or_repeating_rows(spark, data_dir, scrat
     first = stream_table(spark, out, "lines").count()
     export.filter(F.col("line_no") > cut).write.parquet(f"{landing}/part2")
     delta.write.parquet(f"{landing}/part3")
-    run_sales_stream(spark, [f"{landing}/*"], out)
+    run_sales_stream(spark, [f"{landing}/*"], out, max_files_per_trigger=1)
     run_sales_stream(spark, [f"{landing}/*"], out)  # nothing new: no output may repeat
     lines = stream_table(spark, out, "lines")
     expected = clean_sales(export.unionByName(delta))
