@@ -32,6 +32,7 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line, run the job, and show or write its result."""
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -33,6 +33,7 @@ def _bucket_expr(col: Column, splits: list[float]) -> Column:
     whole-stage code generation and costs O(log n) comparisons per row.
     """
     def build(lo: int, hi: int) -> Column:
+        """CASE tree choosing among intervals lo..hi."""
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2

@@ -117,9 +117,11 @@ class Slicers:
 
     @staticmethod
     def of(**kw) -> "Slicers":
+        """Slicers from keyword iterables; a missing keyword is no filter."""
         return Slicers(**{k: (None if v is None else frozenset(v)) for k, v in kw.items()})
 
     def products(self, star: Star) -> DataFrame | None:
+        """dim_product rows passing the brand and category slicers (None: no filter)."""
         d = star.dim_product
         if self.brands is None and self.categories is None:
             return None
@@ -130,6 +132,7 @@ class Slicers:
         return d
 
     def customers(self, star: Star) -> DataFrame | None:
+        """dim_customer rows passing the country and state slicers (None: no filter)."""
         d = star.dim_customer
         if self.countries is None and self.states is None:
             return None
@@ -140,11 +143,13 @@ class Slicers:
         return d
 
     def dates(self, star: Star) -> DataFrame | None:
+        """dim_date rows of the selected years (None: no filter)."""
         if self.years is None:
             return None
         return star.dim_date.filter(F.col("Year").isin(*sorted(self.years)) if self.years else F.lit(False))
 
     def year_condition(self) -> Column:
+        """Whether a sales line falls in a selected year (true without a year slicer)."""
         if self.years is None:
             return F.lit(True)
         return line_year().isin(*sorted(self.years)) if self.years else F.lit(False)
@@ -345,6 +350,7 @@ def country_comparison(star: Star, current: int = CURRENT_YEAR, base: int = BASE
 # The measures stated in SQL (DuckDB dialect); the tests compare the jobs with it.
 
 def sql_money(expr: str) -> str:
+    """Cast a SQL expression to decimal(28,2)."""
     return f"CAST({expr} AS DECIMAL(28,2))"
 
 
@@ -361,12 +367,14 @@ def sql_ratio(num: str, den: str) -> str:
 
 
 def sql_accuracy_columns(actual: str, forecast: str) -> str:
+    """SQL for difference, variance and accuracy of actual against plan."""
     diff = sql_diff(actual, forecast)
     variance = sql_ratio(diff, forecast)
     return f"{diff} AS difference, {variance} AS variance, 1.0 - abs({variance}) AS accuracy"
 
 
 def sql_growth(cur: str, base: str) -> str:
+    """SQL for (cur - base) / base with nulls as 0, 0 when base is null or zero."""
     return sql_ratio(sql_diff(cur, base), base)
 
 

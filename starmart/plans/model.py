@@ -54,6 +54,7 @@ class Star:
         return Star(**{n: df.persist(level) for n, df in self.tables().items()})
 
     def unpersist(self) -> None:
+        """Release every kept table."""
         for df in self.tables().values():
             df.unpersist()
 

@@ -53,6 +53,7 @@ class BuiltStar:
     sales_clean: DataFrame
 
     def release(self) -> None:
+        """Release every kept table and intermediate."""
         self.star.unpersist()
         for df in (self.deduped, self.plan_clean, self.sales_clean):
             df.unpersist()
