@@ -23,6 +23,7 @@ never read.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -40,6 +41,8 @@ from starmart.sources.workspace import ensure_checkpoint_dir, new_run_id
 log = logging.getLogger("starmart")
 
 INGESTED = "_ingested"
+# Table writes submitted at the same time (each is its own Spark job).
+PARALLEL_WRITES = 4
 LOAD_RESULT_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -99,14 +102,18 @@ def write_run(spark: SparkSession, base: str, tables: dict[str, DataFrame],
     run_id = run_id or new_run_id()
     folder = f"{base}/runs/{run_id}"
     segments = list(reused or [])
+    writes = []
     for name, df in tables.items():
-        path = f"{folder}/{name}"
-        write_csv_table(df, path)
-        segments.append(commits.Segment(name, path, (counts or {}).get(name)))
+        writes.append((lambda d=df, p=f"{folder}/{name}": write_csv_table(d, p)))
+        segments.append(commits.Segment(name, f"{folder}/{name}", (counts or {}).get(name)))
     for name, df in (extra or {}).items():
-        path = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        segments.append(commits.Segment(name, path, None))
+        writes.append((lambda d=df, p=f"{folder}/{name}": d.write.mode("errorifexists").parquet(p)))
+        segments.append(commits.Segment(name, f"{folder}/{name}", None))
+    # The writes are independent Spark jobs: submitted together, small tables
+    # are written while the fact is.  Any failure propagates before the commit.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     commits.commit(spark, base, run_id, segments)
     return run_id
 
