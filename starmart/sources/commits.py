@@ -39,6 +39,14 @@ def commit(spark: SparkSession, base: str, run_id: str, segments: list[Segment])
      .write.mode("errorifexists").parquet(f"{base}/_commits/{run_id}"))
 
 
+def is_committed(spark: SparkSession, base: str, run_id: str) -> bool:
+    """Whether ``run_id`` was committed under ``base`` (reads only its entry)."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/_commits/{run_id}").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def commit_log(spark: SparkSession, base: str) -> DataFrame:
     """Every commit entry under ``base`` (fails when nothing was committed)."""
     return spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/_commits/*")

@@ -74,16 +74,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         F.max("_seen").alias("_last_seen"))
 
 
-def _committed_batches(spark: SparkSession, base: str) -> set[str]:
-    try:
-        return {r.run_id for r in commits.commit_log(spark, base).select("run_id").distinct().collect()}
-    except Exception:
-        return set()
-
-
 def _process_batch(spark: SparkSession, base: str, updates: DataFrame, batch_id: int) -> None:
     run_id = f"batch-{batch_id:012d}"
-    if run_id in _committed_batches(spark, base):
+    if commits.is_committed(spark, base, run_id):
         return
     new = updates.filter(F.col("_first_seen") == F.col("_last_seen")).select("line_no", *BUSINESS_COLUMNS)
     assessed = cleaning.assess_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
