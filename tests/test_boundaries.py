@@ -33,3 +33,25 @@ def test_ties_at_the_cut_are_all_kept(spark):
     got = {r.ProductName: r.rank for r in top_products(star, 10).collect()}
     assert len(got) == 11 and got["P10"] == got["P11"] == 10
     assert top_products(star, 9).agg(F.max("rank")).first()[0] == 9
+
+
+def test_calendar_starts_at_first_sale_and_ends_with_plan_year(spark):
+    import datetime as dt
+    from starmart.plans.model import build_dim_date
+    # Made-up clean lines and plan rows: sales begin 2008-03-05, the plan is for 2009.
+    sales = spark.createDataFrame([(1, dt.date(2008, 3, 5)), (2, dt.date(2008, 7, 1))],
+                                  "line_no long, order_date date")
+    plan = spark.createDataFrame([(1, 2009)], "line_no long, year int")
+    d = build_dim_date(sales, plan).agg(F.min("Date"), F.max("Date"), F.count(F.lit(1))).first()
+    assert (d[0], d[1]) == (dt.date(2008, 3, 5), dt.date(2009, 12, 31))
+    assert d[2] == (d[1] - d[0]).days + 1
+
+
+def test_country_under_two_continents_keeps_the_first(spark):
+    from starmart.plans.model import build_dim_geography
+    # Made-up clean lines: Turkey is filed under Europe first, then Asia.
+    sales = spark.createDataFrame([(7, "Turkey", "Asia"), (3, "Turkey", "Europe"), (5, "Chile", "South America")],
+                                  "line_no long, country_region string, continent string")
+    plan = spark.createDataFrame([(1, "Atlantis"), (2, "Chile")], "line_no long, country_region string")
+    rows = [tuple(r) for r in build_dim_geography(sales, plan).orderBy("GeographyKey").collect()]
+    assert rows == [(1, "Unknown", "Atlantis"), (2, "South America", "Chile"), (3, "Europe", "Turkey")]
