@@ -47,3 +47,15 @@ def test_truncated_json_fails(spark, scratch_dir):
 def test_missing_input_fails(spark, scratch_dir):
     with pytest.raises(Exception):
         read_json_records(spark, f"{scratch_dir}/absent.json", FORECAST_PLAN).collect()
+
+
+def test_export_as_json_lines_cleans_like_parquet(spark, data_dir, scratch_dir):
+    from starmart.plans.cleaning import clean_sales
+    from starmart.sources.raw import read_sales_export
+    from starmart.sources.schemas import SALES_EXPORT
+    parquet = read_sales_export(spark, f"{data_dir}/sf0.001/sales_export.parquet")
+    parquet.write.json(f"{scratch_dir}/export_jsonl")
+    lines = read_json_records(spark, f"{scratch_dir}/export_jsonl", SALES_EXPORT, json_array=False)
+    a, b = clean_sales(parquet), clean_sales(lines)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
