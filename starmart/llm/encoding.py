@@ -6,8 +6,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -20,7 +19,7 @@ STEP_CHARS = 4_000_000
 # A space that follows no white space. Byte-level splitting always begins a new
 # piece there, so the parts between such spaces can be encoded one by one.
 PART_BORDER = re.compile(r" (?<!\s )")
-SENTENCE_MARKS = frozenset(".,;:!?")
+LETTERS_OR_NOT = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 # Byte-level models write each byte as a printable character: printable Latin-1
 # characters as themselves, the other bytes in order from U+0100.
@@ -28,6 +27,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
 BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(_OTHERS)}
 
+SPACE = chr(BYTE_LETTERS[0x20])
+
 _encoders: dict[int, "TextEncoder"] = {}
 
 
@@ -45,6 +46,18 @@ def encoder(model: str) -> "TextEncoder":
     return _encoders[key]
 
 
+class Remembered(dict):
+    """A dictionary that computes what it does not hold yet."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str):
+        found = self[key] = self.compute(key)
+        return found
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
@@ -61,51 +74,52 @@ class TextEncoder:
         split = parts.get("pre_tokenizer") or {}
         self.by_part = (parts.get("normalizer") is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space"))
-        self.marks = {mark: self._piece(mark) for mark in SENTENCE_MARKS} if self.by_part else {}
+        self.between_words = Remembered(lambda signs: self._ids([signs])[0])
         # None marks a part after which a space is no border.
-        self.after_space: dict[str, bytes | None] = {}
+        self.after_space = Remembered(self._part)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
-    def _piece(self, piece: str) -> bytes:
-        """The ids of text that splitting leaves whole, such as a space with letters."""
-        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))
+    def _word(self, word: str, before: str = "") -> bytes:
+        """The ids of letters, which splitting leaves whole with a space before them."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        tokens = self.tokenizer.model.tokenize(before + word)
         return struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
 
-    def _remember(self, parts: list[str]) -> None:
-        """Learn the ids of parts that follow a space.  Plain words, also with one
-        sentence mark, skip the library's costly splitting."""
-        known, others = self.after_space, []
-        for part in parts:
-            if part.isalpha():
-                known[part] = self._piece(" " + part)
-            elif part[:-1].isalpha() and part[-1] in SENTENCE_MARKS:
-                known[part] = self._piece(" " + part[:-1]) + self.marks[part[-1]]
-            elif not part or part[-1].isspace():
-                known[part] = None
-            else:
-                others.append(part)
-        known.update(zip(others, self._ids([" " + part for part in others])))
+    def _part(self, part: str) -> bytes | None:
+        """The ids of a part after a space.  Letters and other characters never
+        share a piece, except after an apostrophe."""
+        if part.isalpha():
+            return self._word(part, SPACE)
+        if not part or part[-1].isspace():
+            return None
+        runs = LETTERS_OR_NOT.findall(part)
+        if "'" in part or not all(run.isalpha() for run in runs[not part[0].isalpha()::2]):
+            return self._ids([" " + part])[0]
+        first = runs[0]
+        if first.isalpha():
+            ids = self.after_space.get(first) or self._word(first, SPACE)
+        else:
+            ids = self.between_words[" " + first]
+        return ids + b"".join(self._word(run) if run.isalpha() else self.between_words[run] for run in runs[1:])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_part:
             return self._ids(texts)
-        heads, tails = [], []
-        for text in texts:
-            head, *tail = text.split(" ")
-            heads.append(head)
-            tails.append(tail)
-        if len(self.after_space) > REMEMBERED_PARTS:
-            self.after_space.clear()
-        self._remember(list(set(chain.from_iterable(tails)).difference(self.after_space)))
-        found = []
-        for text, head, head_ids, tail in zip(texts, heads, self._ids(heads), tails):
+        for known in (self.after_space, self.between_words):
+            if len(known) > REMEMBERED_PARTS:
+                known.clear()
+        split = [text.split(" ") for text in texts]
+        ids_after_space, found = self.after_space.__getitem__, []
+        for text, parts, head_ids in zip(texts, split, self._ids([parts[0] for parts in split])):
+            head = parts[0]
             try:
-                if head[-1:].isspace() or not head and tail:
+                if head[-1:].isspace() or not head and len(parts) > 1:
                     raise TypeError
-                found.append(head_ids + b"".join(map(self.after_space.__getitem__, tail)))
+                found.append(head_ids + b"".join(map(ids_after_space, parts[1:])))
             except TypeError:
                 found.append(b"".join(self._ids(self._bordered(text))))
         return found

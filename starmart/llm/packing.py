@@ -40,9 +40,9 @@ class Piece(NamedTuple):
     ids: bytes
 
 
-def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
-    """How many pieces of each length together come closest to ``room``, never
-    above it.  ``lengths`` are the keys of ``counts`` in ascending order.
+def closest_fill(waiting: dict[int, list], lengths: list[int], room: int) -> dict[int, int]:
+    """How many waiting pieces of each length together come closest to ``room``,
+    never above it.  ``lengths`` are the keys of ``waiting`` in ascending order.
 
     Bit n of ``reach[i]`` says that the i longest fitting lengths can add up to
     n.  Walking back through these tables gives the count of each length.
@@ -50,7 +50,7 @@ def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[
     reach, used = [1], []
     within = (1 << (room + 1)) - 1
     for length in reversed(lengths[:bisect_right(lengths, room)]):
-        sums, copies, step = reach[-1], min(counts[length], room // length), 1
+        sums, copies, step = reach[-1], min(len(waiting[length]), room // length), 1
         while copies > 0:
             taken = min(step, copies)
             sums |= sums << taken * length
@@ -100,8 +100,7 @@ class Packer:
             longest = self.lengths[-1]
             packed = [self._take(longest)]
             room = self.window - longest
-            counts = {length: len(pieces) for length, pieces in self.waiting.items() if length <= room}
-            for length, times in closest_fill(counts, self.lengths, room).items():
+            for length, times in closest_fill(self.waiting, self.lengths, room).items():
                 packed += [self._take(length) for _ in range(times)]
                 room -= length * times
             if room:

@@ -56,6 +56,8 @@ def _literals(parsed) -> list[str]:
             least, most, repeated = value
             own = [way if most == 1 else way + GAP for way in _literals(repeated)] + [""] * (least == 0)
             own = [GAP] if most > 1 and least == 0 else own
+        elif kind is kinds.IN and len(value) <= 8 and all(member is kinds.LITERAL for member, _ in value):
+            own = [chr(letter) for _, letter in value]
         elif kind is kinds.AT:
             own = [""]
         else:
@@ -73,9 +75,10 @@ def trigram_query(pattern: str) -> list[list[str]]:
         trigrams = sorted({run[i:i + 3] for run in runs for i in range(len(run) - 2)})
         if not trigrams:
             return []
-        if trigrams not in found:
-            found.append(trigrams)
-    return found
+        found.append(trigrams)
+    # What contains another alternative adds nothing to it.
+    return [x for i, x in enumerate(found)
+            if not any(set(y) < set(x) or y == x and j < i for j, y in enumerate(found))]
 
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
