@@ -27,7 +27,7 @@ SYMBOLS = 256
 # What is sent to every worker: the trie's most frequent nodes and the most
 # frequent words. Rarer nodes leave the prediction to shorter contexts; rarer
 # words are looked up by a join.
-MAX_NODES = 1_500_000
+MAX_NODES = 800_000
 FREQUENT_WORDS = 300_000
 STEP_BYTES = 1_000_000
 HELD_OUT_FOLD, FOLDS = 2, 7
@@ -274,12 +274,13 @@ def score_documents(docs: DataFrame, order: int = ORDER, held_out_fold: int = HE
     nodes = stored(ends.groupBy("length", "code").agg(F.sum("n").alias("n")), "context-nodes")
     kept = nodes.where(F.col("n") >= least_count(nodes, MAX_NODES)).toPandas()
     trie = ContextTrie(order, *(kept[c].to_numpy() for c in ("length", "code", "n")))
-    top = words.where(F.col("n") >= least_count(words, FREQUENT_WORDS)).toPandas()
+    top = words.where((F.col("n") >= least_count(words, FREQUENT_WORDS)) | (F.length("word") == 0)).toPandas()
     frequent = {bytes(word): math.log10(n + 1) for word, n in zip(top["word"], top["n"])}
 
     context = docs.sparkSession.sparkContext
-    scored = stored(marked.mapInArrow(_score(context.broadcast(trie), context.broadcast(frequent)), SCORED_SQL),
-                    "scored-texts")
+    model, logs = context.broadcast(trie), context.broadcast(frequent)
+    del kept, trie, top, frequent
+    scored = stored(marked.mapInArrow(_score(model, logs), SCORED_SQL), "scored-texts")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select(
         "row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
     looked_up = rare.join(words, "word").groupBy("row").agg(
