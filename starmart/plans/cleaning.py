@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import parse_mdy
 from starmart.functions.money import cents_round, half_even
 from starmart.functions.text import strip_ws
-from starmart.operators.dedup import first_of_equal_rows
-from starmart.operators.joins import null_safe_equal
+from starmart.operators.dedup import first_of_equal_rows, row_digest
 from starmart.operators.rules import first_failure
 from starmart.sources.schemas import BUSINESS_COLUMNS, PLAN_COLUMNS, SALES_CLEAN
 
@@ -87,18 +86,16 @@ def rejected_sales_lines(raw: DataFrame, deduped: DataFrame | None = None) -> Da
 
     ``duplicate_of`` names the kept line for repeats.  Kept and rejected line
     numbers are disjoint and together cover the export.  Repeats are found by
-    joining every raw row to the first line of its group (null-safe on the
-    business columns; a group repeated very often is a skewed key that
-    adaptive execution splits); rule failures come from the de-duplicated
-    lines, so each line is assessed once.  ``deduped`` may pass the result of
-    ``dedup_sales(raw)`` when it is already at hand.
+    joining the digest of every raw row to that of the first line of its group
+    (a group repeated very often is a skewed key that adaptive execution
+    splits); rule failures come from the de-duplicated lines, so each line is
+    assessed once.  ``deduped`` may pass the result of ``dedup_sales(raw)``
+    when it is already at hand.
     """
     deduped = dedup_sales(raw) if deduped is None else deduped
-    firsts = deduped.select(F.col("line_no").alias("_first"),
-                            *[F.col(c).alias(f"_r_{c}") for c in BUSINESS_COLUMNS])
-    lines = raw.select("line_no", *BUSINESS_COLUMNS)
-    cond = null_safe_equal((lines[c], firsts[f"_r_{c}"]) for c in BUSINESS_COLUMNS)
-    repeats = (lines.join(firsts, cond).filter(F.col("line_no") != F.col("_first"))
+    digest = row_digest(BUSINESS_COLUMNS).alias("_digest")
+    firsts = deduped.select(F.col("line_no").alias("_first"), digest)
+    repeats = (raw.select("line_no", digest).join(firsts, "_digest").filter(F.col("line_no") != F.col("_first"))
                .select("line_no", F.lit("duplicate").alias("reason"), F.col("_first").alias("duplicate_of")))
     failed = (assess_lines(deduped).filter(F.col("reason").isNotNull())
               .select("line_no", "reason", F.lit(None).cast("long").alias("duplicate_of")))

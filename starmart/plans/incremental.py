@@ -11,8 +11,8 @@ anything is written.
 
 The merge writes only the new parts (new fact lines, new dimension members,
 the calendar, newly ingested business rows) and commits a run that lists
-them beside the earlier segments, so a merge costs in proportion to the
-delta, not to the history.  Re-running a merge with the same delta finds
+them beside the earlier segments.  Of the history, a merge reads the ingested
+business rows and moves only their digests; nothing of it is written again.  Re-running a merge with the same delta finds
 every row already ingested and commits nothing.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.dedup import first_of_equal_rows, mark_first_of_equal_rows
+from starmart.operators.dedup import mark_first_of_equal_rows, row_digest
 from starmart.plans import cleaning
 from starmart.plans.model import (
     Star, build_dim_customer, build_dim_product, build_fact_sales, calendar_from_bounds, conform,
@@ -34,7 +34,7 @@ from starmart.sources.raw import read_sales_export
 from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_EXPORT, STAR_TABLES
 from starmart.sources.star_files import read_csv_table, read_star_tables
 from starmart.sources.workspace import new_run_id
-from starmart.operators.joins import null_safe_equal, with_single_row
+from starmart.operators.joins import with_single_row
 
 STATUSES = ["loaded", "repeat", "rejected", "new"]
 # Columns of the ingested-lines memory kept with each run.
@@ -46,23 +46,18 @@ def raw_business_columns():
     return [F.col(f"_raw_{c}").alias(c) for c in BUSINESS_COLUMNS]
 
 
-def classify_delta(ingested: DataFrame, delta: DataFrame, distinct: bool = False) -> DataFrame:
+def classify_delta(ingested: DataFrame, delta: DataFrame) -> DataFrame:
     """Every delta row with its ``status`` and cleaning assessment (trimmed
     values, plus the untrimmed business columns as ``_raw_<name>``).
 
-    ``ingested`` holds the business rows already loaded; pass
-    ``distinct=True`` when it holds each business row once already.  Known
-    rows are found with a null-safe join on the business columns.
+    ``ingested`` holds each business row already loaded once.  Known rows are
+    found by row digest, so only 16 bytes of each earlier row are moved.
     """
-    if not distinct:
-        ingested = first_of_equal_rows(ingested.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS, "line_no")
-    known = (ingested.select(*[F.col(c).alias(f"_k_{c}") for c in BUSINESS_COLUMNS])
-             .withColumn("_known", F.lit(True)))
+    known = ingested.select(row_digest(BUSINESS_COLUMNS).alias("_digest"), F.lit(True).alias("_known"))
     marked = mark_first_of_equal_rows(delta.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS,
                                       "line_no", "_first")
-    cond = null_safe_equal((marked[c], known[f"_k_{c}"]) for c in BUSINESS_COLUMNS)
-    flagged = marked.join(known, cond, "left").select(
-        *marked.columns, "_known", *[marked[c].alias(f"_raw_{c}") for c in BUSINESS_COLUMNS])
+    flagged = marked.withColumn("_digest", row_digest(BUSINESS_COLUMNS)).join(known, "_digest", "left").select(
+        *marked.columns, "_known", *[F.col(c).alias(f"_raw_{c}") for c in BUSINESS_COLUMNS])
     assessed = cleaning.assess_lines(flagged)
     status = (F.when(F.col("_known"), "loaded")
               .when(F.col("line_no") != F.col("_first"), "repeat")
@@ -77,7 +72,7 @@ def delta_classification(export_raw: DataFrame | None, delta_raw: DataFrame,
     current export (or its already de-duplicated lines)."""
     if export_deduped is None:
         export_deduped = cleaning.dedup_sales(export_raw)
-    return classify_delta(export_deduped, delta_raw, distinct=True).select("line_no", "status")
+    return classify_delta(export_deduped, delta_raw).select("line_no", "status")
 
 
 def _read_previous(spark: SparkSession, base: str):

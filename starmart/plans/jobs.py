@@ -4,7 +4,7 @@ folder that holds the input tables (``sales_export``, ``sales_delta``,
 
 Report jobs share one star per session and input folder: it is built once
 from the raw inputs, kept (memory, spilling to disk), and reused by every
-later report, like a materialised model; profiles of the de-duplicated
+later report while the input files stay the same, like a materialised model; profiles of the de-duplicated
 export reuse its de-duplicated lines.  ``forget_star`` releases it.
 
 Jobs that write (the full load, the merge, the quarantine, the stream)
@@ -21,34 +21,38 @@ from starmart.plans.pipeline import BuiltStar, build_from_raw, load_star, reload
 from starmart.plans import projection
 from starmart.sources import commits
 from starmart.sources.raw import read_forecast_plan, read_sales_export, sales_sources, table_path
-from starmart.sources.workspace import job_folder, new_run_id, session_id
+from starmart.sources.workspace import input_version, job_folder, new_run_id, session_id
 
-_BUILT: dict[tuple[str, str], BuiltStar] = {}
+_BUILT: dict[tuple[str, str], tuple[str, BuiltStar]] = {}
 
-# Slicer selections used by the slicer jobs when run without parameters.
+# The brands selected when product shares are asked for without a selection.
 DEFAULT_BRANDS = ("Halvorne", "Novirra")
-DEFAULT_SLICERS = dict(countries=("United States", "Canada"), years=(2023,),
-                       categories=("Furniture", "Kitchen"))
 
-# The same slicer context stated in DuckDB SQL (see starmart.plans.measures).
-SLICER_CONTEXT_SUMMARY_SQL = measures.slicer_summary_sql(Slicers.of(**DEFAULT_SLICERS))
+# The summary without slicers stated in DuckDB SQL (see starmart.plans.measures).
+SLICER_CONTEXT_SUMMARY_SQL = measures.slicer_summary_sql(Slicers())
 PRODUCT_SHARE_BRAND_FILTERED_SQL = reports.product_share_brand_filtered_sql(DEFAULT_BRANDS)
 
 
+def _version(spark: SparkSession, source_dir: str, *more: str) -> str:
+    return input_version(spark, *(table_path(source_dir, name) for name in ("sales_export", "forecast_plan", *more)))
+
+
 def built_star(spark: SparkSession, source_dir: str) -> BuiltStar:
-    """The star of ``source_dir`` for this session, built on first use."""
-    key = (session_id(spark), source_dir.rstrip("/"))
-    if key not in _BUILT:
-        raw, plan = sales_sources(spark, source_dir)
-        _BUILT[key] = build_from_raw(raw, plan)
-    return _BUILT[key]
+    """The star of ``source_dir`` for this session: built on first use, and again
+    when its input files have changed."""
+    key, version = (session_id(spark), source_dir.rstrip("/")), _version(spark, source_dir)
+    known = _BUILT.get(key)
+    if known is None or known[0] != version:
+        forget_star(spark, source_dir)
+        _BUILT[key] = version, build_from_raw(*sales_sources(spark, source_dir))
+    return _BUILT[key][1]
 
 
 def forget_star(spark: SparkSession, source_dir: str) -> None:
     """Release the kept star of ``source_dir``."""
-    built = _BUILT.pop((session_id(spark), source_dir.rstrip("/")), None)
-    if built is not None:
-        built.release()
+    known = _BUILT.pop((session_id(spark), source_dir.rstrip("/")), None)
+    if known is not None:
+        known[1].release()
 
 
 def _star(spark, source_dir):
@@ -71,7 +75,7 @@ def _clean(spark, source_dir):
 
 def star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean, model, validate and write the star; (table_name, row_count)."""
-    base = job_folder(spark, "star", source_dir)
+    base = job_folder(spark, "star", source_dir, _version(spark, source_dir))
     return load_star(spark, table_path(source_dir, "sales_export"),
                      table_path(source_dir, "forecast_plan"), base, built=built_star(spark, source_dir))
 
@@ -79,7 +83,7 @@ def star_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the written star back (building it first if none was written)
     and register its tables; returns fact_sales as read."""
-    base = job_folder(spark, "star", source_dir)
+    base = job_folder(spark, "star", source_dir, _version(spark, source_dir))
     try:
         commits.latest_segments(spark, base)
     except FileNotFoundError:
@@ -90,10 +94,10 @@ def star_reload(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star from the export, merge the delta export, and return the
     merged fact_sales as written."""
-    base = job_folder(spark, "star_merge", source_dir)
+    base = job_folder(spark, "star_merge", source_dir, _version(spark, source_dir, "sales_delta"))
     return incremental.build_then_merge(
         spark, base, table_path(source_dir, "sales_export"), table_path(source_dir, "forecast_plan"),
-        table_path(source_dir, "sales_delta"), start_from=job_folder(spark, "star", source_dir))
+        table_path(source_dir, "sales_delta"), start_from=job_folder(spark, "star", source_dir, _version(spark, source_dir)))
 
 
 def delta_classification(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +197,7 @@ def column_profile(spark, source_dir):
 
 
 def approx_distinct_profile(spark, source_dir):
-    """Distinct values per raw column from sketches (exact for small columns), within 5%."""
+    """Distinct values per raw column from sketches, within 5%."""
     return profiling.approx_distinct_profile(_export(spark, source_dir))
 
 
@@ -224,7 +228,7 @@ def value_domains(spark, source_dir):
 
 def forecast_grain_check(spark, source_dir):
     """Plan grains (country, brand, year) that hold more than one row."""
-    return profiling.forecast_grain_check(built_star(spark, source_dir).plan_clean)
+    return profiling.forecast_grain_check(cleaning.clean_forecast(_plan(spark, source_dir)))
 
 
 def dimension_key_conflicts(spark, source_dir):
@@ -247,9 +251,8 @@ def forecast_orphans(spark, source_dir):
 
 def slicer_context_summary(spark, source_dir, **slicers):
     """Headline measures under slicers given as keyword sets (countries,
-    states, years, brands, categories); without any, a sample selection."""
-    chosen = Slicers.of(**(slicers or DEFAULT_SLICERS))
-    return measures.slicer_context_summary(_star(spark, source_dir), chosen)
+    states, years, brands, categories); an absent set filters nothing."""
+    return measures.slicer_context_summary(_star(spark, source_dir), Slicers.of(**slicers))
 
 
 def kpi_summary(spark, source_dir):

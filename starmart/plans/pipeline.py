@@ -12,12 +12,9 @@ Order of work:
    tables only once all seven are complete.  A rerun writes a new run with
    identical contents; earlier runs are kept, never deleted.
 
-The stage audit and control totals are written beside the tables.  The
-de-duplicated raw lines are written first (as Parquet) and read back for all
-later steps, which cuts the lineage after the big shuffle; they stay in the
-run as the memory that later incremental loads need to recognise re-sent
-lines.  A run that fails validation is never committed, so its files are
-never read.
+The stage audit, the control totals and the de-duplicated raw lines are written
+beside the tables; later incremental loads recognise re-sent lines by the last.
+A run that fails validation writes nothing.
 """
 
 from __future__ import annotations
@@ -62,26 +59,17 @@ class BuiltStar:
             df.unpersist()
 
 
-def build_from_raw(sales_raw: DataFrame, plan_raw: DataFrame, staging: str | None = None) -> BuiltStar:
+def build_from_raw(sales_raw: DataFrame, plan_raw: DataFrame) -> BuiltStar:
     """Clean both inputs and build the star, keeping the shared intermediates.
 
     The de-duplicated export feeds six builders and the audit.  Its lineage
-    is cut right after the one big shuffle, so a lost executor re-reads files
-    in the shared folder instead of re-scanning and re-shuffling the export:
-    it is written as Parquet to ``staging`` when given (the full load keeps
-    that table as the memory of ingested lines), else checkpointed in the
-    shared checkpoint folder.  It is then kept (memory, spilling to disk), as
-    are the clean lines and the built tables.
+    is cut right after the one big shuffle by a checkpoint in the shared
+    folder, so a lost executor costs no second scan and shuffle of the export.
+    It is then kept (memory, spilling to disk), as are the clean lines and the
+    built tables.
     """
-    spark = sales_raw.sparkSession
-    deduped = cleaning.dedup_sales(sales_raw)
-    if staging:
-        deduped.write.mode("errorifexists").parquet(staging)
-        deduped = spark.read.schema(deduped.schema).parquet(staging)
-    else:
-        ensure_checkpoint_dir(spark)
-        deduped = deduped.checkpoint(eager=True)
-    deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(sales_raw.sparkSession)
+    deduped = cleaning.dedup_sales(sales_raw).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     assessed = cleaning.assess_lines(deduped)
     sales_clean = cleaning.finish_clean(assessed).persist(StorageLevel.MEMORY_AND_DISK)
     plan_clean = cleaning.clean_forecast(plan_raw).persist(StorageLevel.MEMORY_AND_DISK)
@@ -92,14 +80,13 @@ def build_from_raw(sales_raw: DataFrame, plan_raw: DataFrame, staging: str | Non
 def write_run(spark: SparkSession, base: str, tables: dict[str, DataFrame],
               extra: dict[str, DataFrame] | None = None,
               reused: list[commits.Segment] | None = None,
-              counts: dict[str, int] | None = None, run_id: str | None = None) -> str:
+              counts: dict[str, int] | None = None) -> str:
     """Write tables into a new run folder and commit it; returns the run id.
 
-    ``reused`` segments (from an earlier run, or written earlier by this
-    run) are listed in the commit beside the new ones, which is how appends
+    ``reused`` segments from an earlier run are listed in the commit beside the new ones, which is how appends
     avoid rewriting unchanged data.
     """
-    run_id = run_id or new_run_id()
+    run_id = new_run_id()
     folder = f"{base}/runs/{run_id}"
     segments = list(reused or [])
     writes = []
@@ -128,14 +115,8 @@ def load_star(spark: SparkSession, sales_path: str, plan_path: str, base: str,
     inputs may be passed in ``built``; it is then left persisted for its owner.
     """
     owned = built is None
-    run_id = new_run_id()
-    ingested = commits.Segment(INGESTED, f"{base}/runs/{run_id}/{INGESTED}", None)
     if owned:
-        built = build_from_raw(read_sales_export(spark, sales_path), read_forecast_plan(spark, plan_path),
-                               staging=ingested.path)
-    else:
-        built.deduped.select("line_no", *BUSINESS_COLUMNS, "copies").write.mode("errorifexists").parquet(
-            ingested.path)
+        built = build_from_raw(read_sales_export(spark, sales_path), read_forecast_plan(spark, plan_path))
     try:
         checks = validate(built.star)
         totals = control_totals(built.star)
@@ -152,9 +133,9 @@ def load_star(spark: SparkSession, sales_path: str, plan_path: str, base: str,
         extra = {
             "_stage_audit": spark.createDataFrame(audit_rows, audit.schema),
             "_control_totals": spark.createDataFrame(total_rows, totals.schema),
+            INGESTED: built.deduped.select("line_no", *BUSINESS_COLUMNS, "copies"),
         }
-        write_run(spark, base, built.star.tables(), extra=extra, counts=counts, run_id=run_id,
-                  reused=[ingested])
+        write_run(spark, base, built.star.tables(), extra=extra, counts=counts)
     finally:
         if owned:
             built.release()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Column
-from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
 
 from starmart.functions.money import MONEY_SUM, to_money
 from starmart.functions.text import has_padding
@@ -20,29 +20,28 @@ from starmart.plans.cleaning import DEMOGRAPHIC_COLUMNS, dedup_sales
 from starmart.sources.schemas import BUSINESS_COLUMNS
 from starmart.operators.joins import with_single_row
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-# 1% keeps every estimate well inside a 5% error bound.
-APPROX_DISTINCT_RSD = 0.01
-# Columns with fewer estimated distinct values than this are counted exactly.
-EXACT_BELOW = 10_000
+# A sketch of 2^14 registers is off by about 1%, well inside a 5% error bound.
+LOG2_REGISTERS = 14
+
+
+def value_text(field: StructField) -> Column:
+    """A column as text that is equal exactly for equal values: -0.0 becomes 0.0,
+    timestamps their microsecond count."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    elif isinstance(field.dataType, TimestampType):
+        c = F.unix_micros(c)
+    return c.cast("string")
 
 
 def stacked_values(raw: DataFrame) -> DataFrame:
     """One row (column index ``i``, value as text ``v``) per cell of ``raw``.
 
-    The text form is one-to-one with the value: doubles map -0.0 to 0.0 (they
-    are one value), timestamps use their microsecond count, so distinct texts
-    are exactly distinct values.  Profiling over this narrow table groups by
-    (column, value) once instead of running one distinct aggregate per column.
+    Profiling over this narrow table groups by (column, value) once instead of
+    running one distinct aggregate per column.
     """
-    items = []
-    for i, field in enumerate(raw.schema.fields):
-        c = F.col(field.name)
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        elif isinstance(field.dataType, TimestampType):
-            c = F.unix_micros(c)
-        items.append(F.struct(F.lit(i).alias("i"), c.cast("string").alias("v")))
+    items = [F.struct(F.lit(i).alias("i"), value_text(field).alias("v")) for i, field in enumerate(raw.schema.fields)]
     return raw.select(F.inline(F.array(*items)))
 
 
@@ -73,27 +72,19 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.when(is_text, F.col("lo")).alias("min_value"), F.when(is_text, F.col("hi")).alias("max_value"))
 
 
-def approx_distinct_profile(raw: DataFrame, rsd: float = APPROX_DISTINCT_RSD,
-                            exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_profile(raw: DataFrame, log2_registers: int = LOG2_REGISTERS) -> DataFrame:
     """Per raw column: an estimate of its distinct non-null values.
 
-    Every column gets a mergeable HyperLogLog++ sketch (one pass, fixed
-    memory).  A sketch can be off by one or two on a handful of values,
-    which is a large relative error, so columns estimated below
-    ``exact_below`` values are then counted exactly; that second pass only
-    groups values of those small columns and so stays small itself.
+    One pass and one aggregate: every column gets a mergeable sketch of fixed
+    size, so only sketches are shuffled.
     """
-    stacked = stacked_values(raw)
-    sketch = stacked.groupBy("i").agg(
-        F.approx_count_distinct("v", rsd).cast("double").alias("estimate"))
-    # At most one row per input column: a size bound fixed by the schema.
-    small = F.broadcast(sketch.filter(F.col("estimate") < exact_below).select("i"))
-    exact = (stacked.join(small, "i").filter(F.col("v").isNotNull())
-             .select("i", "v").distinct().groupBy("i").agg(F.count(F.lit(1)).cast("double").alias("exact")))
-    return (sketch.join(exact, "i", "left")
-            .select(_column_names(raw).alias("column_name"),
-                    F.coalesce("exact", F.when(F.col("estimate") < exact_below, F.lit(0.0))
-                               .otherwise(F.col("estimate"))).alias("distinct_estimate")))
+    names = [field.name for field in raw.schema.fields]
+    sketches = raw.select(*[value_text(field).alias(field.name) for field in raw.schema.fields]).agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(name, log2_registers)).alias(name) for name in names])
+    rows = F.array(*[F.struct(F.lit(name).alias("column_name"),
+                              F.coalesce(F.col(name), F.lit(0)).cast("double").alias("distinct_estimate"))
+                     for name in names])
+    return sketches.select(F.inline(rows))
 
 
 def duplicate_impact(raw: DataFrame, deduped: DataFrame | None = None) -> DataFrame:

@@ -72,8 +72,7 @@ def product_share_brand_filtered(star: Star, brands) -> DataFrame:
     all sales of all brands, so the shares sum to the brands' part."""
     brands = sorted(brands)
     products = star.dim_product.filter(F.col("Brand").isin(*brands) if brands else F.lit(False))
-    fact = star.fact_sales.join(products.select("ProductKey"), "ProductKey", "left_semi")
-    per_product = fact_rollup(fact, ["ProductKey"])
+    per_product = fact_rollup(star.fact_sales, ["ProductKey"])
     names = resum(per_product.join(products.select("ProductKey", "ProductName"), "ProductKey"),
                   ["ProductName"]).select("ProductName", "sales")
     return _with_share(names, star)

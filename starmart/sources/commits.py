@@ -32,6 +32,12 @@ class Segment:
     row_count: int | None
 
 
+def _nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed because its path does not exist yet; any other
+    failure, such as a damaged file, must not pass for an empty table."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def commit(spark: SparkSession, base: str, run_id: str, segments: list[Segment]) -> None:
     """Publish a run: one commit file naming every segment of every table."""
     rows = [(run_id, s.table_name, s.path, s.row_count) for s in segments]
@@ -43,7 +49,9 @@ def is_committed(spark: SparkSession, base: str, run_id: str) -> bool:
     """Whether ``run_id`` was committed under ``base`` (reads only its entry)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/_commits/{run_id}").limit(1).count() > 0
-    except AnalysisException:
+    except AnalysisException as err:
+        if not _nothing_there(err):
+            raise
         return False
 
 
@@ -61,8 +69,21 @@ def latest_segments(spark: SparkSession, base: str) -> tuple[str, list[Segment]]
         log = commit_log(spark, base)
         latest = log.agg(F.max("run_id")).first()[0]
     except AnalysisException as err:
+        if not _nothing_there(err):
+            raise
         raise FileNotFoundError(f"no committed run under {base}") from err
     if latest is None:
         raise FileNotFoundError(f"no committed run under {base}")
     rows = log.filter(F.col("run_id") == latest).collect()
     return latest, [Segment(r.table_name, r.segment, r.row_count) for r in rows]
+
+
+def segments_of(spark: SparkSession, base: str, table: str) -> list[str]:
+    """The folders of one table over all commits; none if nothing was committed."""
+    try:
+        log = commit_log(spark, base)
+    except AnalysisException as err:
+        if not _nothing_there(err):
+            raise
+        return []
+    return [r.segment for r in log.filter(F.col("table_name") == table).select("segment").collect()]

@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _context(spark: SparkSession):
@@ -31,6 +32,8 @@ def shared_root(spark: SparkSession) -> str:
         root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and sc is not None and not sc.master.startswith("local"):
+            raise ValueError("Executors cannot share a local folder: set spark.checkpoint.dir")
     return root.rstrip("/")
 
 
@@ -78,10 +81,22 @@ def code_fingerprint() -> str:
 _FINGERPRINT = None
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input location and code version."""
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file under ``paths`` is added, removed or rewritten.
+    Reads names, sizes and times of the files, not their content."""
+    found = []
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        entry = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+        found.append(files.agg(F.concat_ws("-", F.count(F.lit(1)), F.hex(F.bit_xor(entry)))).first()[0])
+    return ".".join(found)
+
+
+def job_folder(spark: SparkSession, job: str, source: str, version: str = "") -> str:
+    """A stable folder for one job over one input location, version of that input
+    and version of the code."""
     tag = re.sub(r"[^A-Za-z0-9]+", "_", source.rstrip("/").split("/")[-1])[:40]
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1(f"{source}{version}".encode("utf-8")).hexdigest()[:10]
     return f"{shared_root(spark)}/starmart/{code_fingerprint()}/{job}/{tag}-{digest}"
 
 

@@ -119,11 +119,7 @@ def run_sales_stream(spark: SparkSession, paths: list[str], base: str,
 def stream_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """A committed output table of the stream (union of committed batches)."""
     schema = {LINES: SALES_CLEAN, QUARANTINE: QUARANTINE_SCHEMA, DAILY: DAILY_SCHEMA}[table]
-    try:
-        log = commits.commit_log(spark, base).filter(F.col("table_name") == table)
-        paths = [r.segment for r in log.select("segment").collect()]
-    except Exception:
-        paths = []
+    paths = commits.segments_of(spark, base, table)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -1,6 +1,7 @@
 """Full load, reload and incremental merge against written tables."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ def test_failed_validation_writes_nothing(spark, data_dir, scratch_dir):
     with pytest.raises(StarValidationError) as err:
         load_star(spark, table_path(src, "sales_export"), damaged, f"{scratch_dir}/star")
     assert set(err.value.failures) == {"forecast_geography_unmatched"}
+    assert not Path(f"{scratch_dir}/star").exists()
     with pytest.raises(FileNotFoundError):
         reload_star(spark, f"{scratch_dir}/star")
 
@@ -122,3 +124,36 @@ def test_every_orphan_check_is_reported(spark, data_dir):
     lines = star.fact_sales
     assert failures["product_orphans"] == lines.filter(F.col("ProductKey") == first.ProductKey).count()
     assert failures["date_orphans"] == lines.filter(F.col("DateKey") == first.DateKey).count()
+
+
+def test_reports_and_merges_follow_a_replaced_export(spark, data_dir, scratch_dir):
+    from starmart.plans import jobs
+    source = f"{scratch_dir}/source"
+    tables = {n: spark.read.parquet(table_path(f"{data_dir}/sf0.001", n)) for n in
+              ("sales_export", "forecast_plan", "sales_delta")}
+    for name, df in tables.items():
+        df.write.parquet(f"{source}/{name}.parquet")
+
+    def results():
+        built = {r.table_name: r.row_count for r in jobs.star_build(spark, source).collect()}["fact_sales"]
+        sales = jobs.kpi_summary(spark, source).collect()
+        return built, jobs.star_incremental_merge(spark, source).count(), sales
+
+    built, merged, sales = results()
+    tables["sales_export"].where("line_no % 3 > 0").write.mode("overwrite").parquet(f"{source}/sales_export.parquet")
+    fewer, merged_fewer, other_sales = results()
+    assert fewer < built and merged_fewer < merged and other_sales != sales
+    assert fewer == jobs.sales_clean(spark, source).count()
+    jobs.forget_star(spark, source)
+
+
+def test_damaged_commit_is_no_empty_table(spark, scratch_dir):
+    from starmart.streaming import sales_stream
+    assert sales_stream.stream_table(spark, f"{scratch_dir}/new", sales_stream.LINES).count() == 0
+    base = f"{scratch_dir}/damaged"
+    commits.commit(spark, base, "batch-1", [commits.Segment("lines", f"{base}/x", None)])
+    for file in Path(f"{base}/_commits/batch-1").glob("*.parquet"):
+        file.write_bytes(b"not parquet")
+        file.with_name(f".{file.name}.crc").unlink()
+    with pytest.raises(Exception):
+        sales_stream.stream_table(spark, base, sales_stream.LINES)
