@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -157,6 +158,18 @@ class ContextTrie:
         return np.add.reduceat(self.log_probabilities(codes), starts)
 
 
+class NodeCounts:
+    """What a trie is made from.  It is sent to the workers in place of the trie,
+    which takes ten times the memory; each makes its own once."""
+
+    def __init__(self, order: int, length: np.ndarray, code: np.ndarray, n: np.ndarray):
+        self.parts = order, length.astype(np.uint8), code, n
+
+    @cached_property
+    def trie(self) -> ContextTrie:
+        return ContextTrie(*self.parts)
+
+
 def _steps(texts: list[str]) -> Iterator[list[bytes]]:
     """The lower-case UTF-8 of texts, a bounded number of bytes at a time."""
     step, size = [], 0
@@ -215,9 +228,9 @@ def least_count(table: DataFrame, budget: int) -> int:
     return least
 
 
-def _score(trie, frequent):
+def _score(nodes, frequent):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, logs, row = trie.value, frequent.value, TaskContext.get().partitionId() << 33
+        model, logs, row = nodes.value.trie, frequent.value, TaskContext.get().partitionId() << 33
         end = logs.get(END_WORD)
         for batch in batches:
             scores: list[float] = []
@@ -273,13 +286,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, held_out_fold: int = HE
         "length", "gram & (shiftleft(1L, 8 * length) - 1) AS code", "n")
     nodes = stored(ends.groupBy("length", "code").agg(F.sum("n").alias("n")), "context-nodes")
     kept = nodes.where(F.col("n") >= least_count(nodes, MAX_NODES)).toPandas()
-    trie = ContextTrie(order, *(kept[c].to_numpy() for c in ("length", "code", "n")))
-    top = words.where((F.col("n") >= least_count(words, FREQUENT_WORDS)) | (F.length("word") == 0)).toPandas()
-    frequent = {bytes(word): math.log10(n + 1) for word, n in zip(top["word"], top["n"])}
-
     context = docs.sparkSession.sparkContext
-    model, logs = context.broadcast(trie), context.broadcast(frequent)
-    del kept, trie, top, frequent
+    model = context.broadcast(NodeCounts(order, *(kept[c].to_numpy() for c in ("length", "code", "n"))))
+    top = words.where((F.col("n") >= least_count(words, FREQUENT_WORDS)) | (F.length("word") == 0)).toPandas()
+    logs = context.broadcast({bytes(word): math.log10(n + 1) for word, n in zip(top["word"], top["n"])})
     scored = stored(marked.mapInArrow(_score(model, logs), SCORED_SQL), "scored-texts")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select(
         "row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
