@@ -285,11 +285,11 @@ def score_documents(docs: DataFrame, order: int = ORDER, held_out_fold: int = HE
     ends = counts.where("gram IS NOT NULL").select("gram", "n", lengths).selectExpr(
         "length", "gram & (shiftleft(1L, 8 * length) - 1) AS code", "n")
     nodes = stored(ends.groupBy("length", "code").agg(F.sum("n").alias("n")), "context-nodes")
-    kept = nodes.where(F.col("n") >= least_count(nodes, MAX_NODES)).toPandas()
+    kept = nodes.where(F.col("n") >= least_count(nodes, MAX_NODES)).toArrow()
     context = docs.sparkSession.sparkContext
     model = context.broadcast(NodeCounts(order, *(kept[c].to_numpy() for c in ("length", "code", "n"))))
-    top = words.where((F.col("n") >= least_count(words, FREQUENT_WORDS)) | (F.length("word") == 0)).toPandas()
-    logs = context.broadcast({bytes(word): math.log10(n + 1) for word, n in zip(top["word"], top["n"])})
+    top = words.where((F.col("n") >= least_count(words, FREQUENT_WORDS)) | (F.length("word") == 0)).toArrow()
+    logs = context.broadcast({word: math.log10(n + 1) for word, n in zip(top["word"].to_pylist(), top["n"].to_pylist())})
     scored = stored(marked.mapInArrow(_score(model, logs), SCORED_SQL), "scored-texts")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select(
         "row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))

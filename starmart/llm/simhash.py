@@ -162,9 +162,9 @@ def _shard_links(max_bits: int):
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) between the ``doc_id`` of fingerprints (``bits``) that
     differ in at most ``max_bits``; enough of them to connect every component."""
-    sample = distinct.orderBy(F.xxhash64("bits"), "bits").limit(SAMPLE_FINGERPRINTS).select("bits").toPandas()
+    sample = distinct.orderBy(F.xxhash64("bits"), "bits").limit(SAMPLE_FINGERPRINTS).select("bits").toArrow()
     shards = max(1, distinct.count() // SHARD_FINGERPRINTS)
-    nodes = grow_tree(sample["bits"].to_numpy(np.int64).view(np.uint64), max(16, len(sample) // shards), max_bits)
+    nodes = grow_tree(sample["bits"].to_numpy().view(np.uint64), max(16, len(sample) // shards), max_bits)
     dealt = distinct.mapInArrow(_deal(nodes, max_bits), "shard int, bits long, doc_id long")
     return dealt.groupBy("shard").applyInArrow(_shard_links(max_bits), "a long, b long")
 
