@@ -126,6 +126,15 @@ def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
             with_surrogates(losing, key)), "surrogates")
 
 
+def _may_hold_data(text: Column) -> Column:
+    """A quick test that every text with personal data passes: all kinds but names
+    have a digit or an at sign, and names follow a title."""
+    hint = text.rlike("[0-9@]")
+    for title in (WOMEN + "|" + MEN).split("|"):
+        hint = hint | F.contains(text, F.lit(title))
+    return hint
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents with e-mail and network addresses, phone, card and social
     security numbers, and names after a title replaced in ``text``.
@@ -135,7 +144,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     contain personal data are shuffled.
     """
     text = F.coalesce("text", F.lit(""))
-    private = text.rlike(ENTITY)
+    private = _may_hold_data(text) & text.rlike(ENTITY)
     row = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), text)
     found = stored(docs.where(private).select(row.alias("_row"), F.explode(F.regexp_extract_all(
         text, F.lit(ENTITY), F.lit(0))).alias("entity")).distinct(), "personal-data")
