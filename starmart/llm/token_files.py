@@ -169,7 +169,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
     segments = spark.read.schema(SEGMENTS_SQL).parquet(path)
     found = segments.mapInArrow(_documents, DOCUMENTS_SQL)
-    return found.join(part_starts(segments), "part").select(
+    # One row of two numbers for each task that wrote, so that the ids stay in place.
+    return found.join(F.broadcast(part_starts(segments)), "part").select(
         "doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
