@@ -11,7 +11,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -190,7 +190,7 @@ def merge_runs(runs: list[list], key: Callable = lambda row: row) -> Iterator:
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
     merged = merge_runs([list(run) for _, run in groupby(rows, key=lambda row: row[7])], _order)
-    while part := [row for row, _ in zip(merged, range(10_000))]:
+    while part := list(islice(merged, 10_000)):
         yield _batch(part, CAPTURES)
 
 

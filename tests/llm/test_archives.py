@@ -40,3 +40,10 @@ def test_merge_equals_sorting():
 def test_url_keys():
     assert warc.url_key("https://www.shop.example.org:80/a?b=c#d") == "org,example,shop)/a?b=c"
     assert warc.url_key(None) == ")/"
+
+
+def test_long_ranges_are_merged_whole():
+    rows = [(f"k{i % 5000:05}", "t", i, "response", None, 1, "d", f"run{i // 5000}", i) for i in range(25_000)]
+    batches = [warc._batch(rows[at:at + 5000], warc.CAPTURES) for at in range(0, 25_000, 5000)]
+    found = [page_id for batch in warc._merge_range(iter(batches)) for page_id in batch["page_id"].to_pylist()]
+    assert found == [row[2] for row in sorted(rows, key=lambda row: (row[0], row[2]))]
