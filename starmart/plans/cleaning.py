@@ -142,18 +142,20 @@ def color_redundancy_check(raw: DataFrame, deduped: DataFrame | None = None) ->
         "mismatches", (F.col("mismatches") == 0).alias("color_dropped"))
 
 
-def clean_forecast(plan: DataFrame) -> DataFrame:
+def clean_forecast(plan: DataFrame, *more: str) -> DataFrame:
     """Clean plan rows: exact repeats keep the smallest line number, country
     and brand are trimmed, amounts are rounded half to even to cents, the year
-    becomes an integer, and non-positive amounts are flagged (not removed)."""
-    deduped = first_of_equal_rows(plan.select("line_no", *PLAN_COLUMNS), PLAN_COLUMNS, "line_no")
+    becomes an integer, and non-positive amounts are flagged (not removed).
+    ``more`` columns (a finer grain, such as the month) are compared too and kept."""
+    columns = [*PLAN_COLUMNS, *more]
+    deduped = first_of_equal_rows(plan.select("line_no", *columns), columns, "line_no")
     forecast = cents_round("forecast")
     return deduped.select(
         "line_no",
         strip_ws("country_region").alias("country_region"),
         strip_ws("brand").alias("brand"),
         forecast.alias("forecast"),
-        F.col("year").cast("int").alias("year"),
+        F.col("year").cast("int").alias("year"), *more,
         (forecast <= 0).alias("flagged"),
     )
 

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import cleaning, incremental, measures, profiling, quality, reports
+from starmart.plans import cleaning, dashboard, incremental, measures, pricing, profiling, quality, reports
 from starmart.plans.measures import Slicers
 from starmart.plans.pipeline import BuiltStar, build_from_raw, load_star, reload_star
 from starmart.plans import projection
-from starmart.sources import commits
-from starmart.sources.raw import read_forecast_plan, read_sales_export, sales_sources, table_path
+from starmart.sources import commits, schemas
+from starmart.sources.raw import read_forecast_plan, read_parquet, read_sales_export, sales_sources, table_path
 from starmart.sources.workspace import input_version, job_folder, new_run_id, session_id
 
 _BUILT: dict[tuple[str, str], tuple[str, BuiltStar]] = {}
@@ -59,6 +59,12 @@ def _star(spark, source_dir):
     return built_star(spark, source_dir).star
 
 
+def _page(spark, source_dir, slicers: dict):
+    """The star under slicers given as keyword sets (countries, states, years,
+    brands, categories); an absent set filters nothing."""
+    return measures.slice_star(_star(spark, source_dir), Slicers.of(**slicers))
+
+
 def _export(spark, source_dir):
     return read_sales_export(spark, table_path(source_dir, "sales_export"))
 
@@ -260,14 +266,14 @@ def kpi_summary(spark, source_dir):
     return measures.kpi_summary(_star(spark, source_dir))
 
 
-def fixed_year_sales_by_month(spark, source_dir):
+def fixed_year_sales_by_month(spark, source_dir, **slicers):
     """Per month: current against base year sales and growth."""
-    return measures.fixed_year_sales_by_month(_star(spark, source_dir))
+    return measures.fixed_year_sales_by_month(_page(spark, source_dir, slicers | {"years": None}))
 
 
-def sales_growth_by_category(spark, source_dir):
+def sales_growth_by_category(spark, source_dir, **slicers):
     """Current against base year sales and growth per product category."""
-    return measures.sales_growth_by_category(_star(spark, source_dir))
+    return measures.sales_growth_by_category(_page(spark, source_dir, slicers | {"years": None}))
 
 
 def yoy_difference_by_month(spark, source_dir):
@@ -295,26 +301,26 @@ def forecast_by_state(spark, source_dir):
     return measures.forecast_by_state(_star(spark, source_dir))
 
 
-def country_comparison(spark, source_dir):
+def country_comparison(spark, source_dir, **slicers):
     """Per customer country: current and base year sales and the current plan."""
-    return measures.country_comparison(_star(spark, source_dir))
+    return measures.country_comparison(_page(spark, source_dir, slicers | {"years": None}))
 
 
 # -- reports -----------------------------------------------------------------
 
-def product_rank(spark, source_dir):
+def product_rank(spark, source_dir, **slicers):
     """Dense rank of product names by sales."""
-    return reports.product_rank(_star(spark, source_dir))
+    return reports.product_rank(_page(spark, source_dir, slicers))
 
 
-def product_rank_by_category(spark, source_dir):
+def product_rank_by_category(spark, source_dir, **slicers):
     """Dense rank of product names by sales within each category."""
-    return reports.product_rank_by_category(_star(spark, source_dir))
+    return reports.product_rank_by_category(_page(spark, source_dir, slicers))
 
 
-def product_share(spark, source_dir):
+def product_share(spark, source_dir, **slicers):
     """Each product name's share of all sales."""
-    return reports.product_share(_star(spark, source_dir))
+    return reports.product_share(_page(spark, source_dir, slicers))
 
 
 def product_share_brand_filtered(spark, source_dir, brands=DEFAULT_BRANDS):
@@ -322,69 +328,69 @@ def product_share_brand_filtered(spark, source_dir, brands=DEFAULT_BRANDS):
     return reports.product_share_brand_filtered(_star(spark, source_dir), brands)
 
 
-def top_products(spark, source_dir):
+def top_products(spark, source_dir, **slicers):
     """Top ten product names by sales with rank and share; ties kept."""
-    return reports.top_products(_star(spark, source_dir))
+    return reports.top_products(_page(spark, source_dir, slicers))
 
 
-def top_products_by_category(spark, source_dir):
+def top_products_by_category(spark, source_dir, **slicers):
     """Top ten product names per category with shares of all sales."""
-    return reports.top_products_by_category(_star(spark, source_dir))
+    return reports.top_products_by_category(_page(spark, source_dir, slicers))
 
 
-def top_customers(spark, source_dir):
+def top_customers(spark, source_dir, **slicers):
     """The ten customers with the highest spend, with quantity and top category."""
-    return reports.top_customers(_star(spark, source_dir))
+    return reports.top_customers(_page(spark, source_dir, slicers))
 
 
-def top_customer_quarterly_quantity(spark, source_dir):
+def top_customer_quarterly_quantity(spark, source_dir, **slicers):
     """Quantity and spend per quarter of the ten top customers."""
-    return reports.top_customer_quarterly_quantity(_star(spark, source_dir))
+    return reports.top_customer_quarterly_quantity(_page(spark, source_dir, slicers))
 
 
-def top_customers_by_category(spark, source_dir):
+def top_customers_by_category(spark, source_dir, **slicers):
     """The ten customers with the highest spend within each category."""
-    return reports.top_customers_by_category(_star(spark, source_dir))
+    return reports.top_customers_by_category(_page(spark, source_dir, slicers))
 
 
-def customer_spend_ranking(spark, source_dir):
+def customer_spend_ranking(spark, source_dir, **slicers):
     """Every customer numbered by spend, with quantity, lines and first and last dates."""
-    return reports.customer_spend_ranking(_star(spark, source_dir))
+    return reports.customer_spend_ranking(_page(spark, source_dir, slicers))
 
 
-def sales_trend(spark, source_dir):
+def sales_trend(spark, source_dir, **slicers):
     """Sales and lines down year, quarter, month and day, with subtotals."""
-    return reports.sales_trend(_star(spark, source_dir))
+    return reports.sales_trend(_page(spark, source_dir, slicers))
 
 
-def category_breakdown(spark, source_dir):
+def category_breakdown(spark, source_dir, **slicers):
     """Sales by category and subcategory with subtotals and shares."""
-    return reports.category_breakdown(_star(spark, source_dir))
+    return reports.category_breakdown(_page(spark, source_dir, slicers))
 
 
-def geography_rollup(spark, source_dir):
+def geography_rollup(spark, source_dir, **slicers):
     """Sales, customers and lines down continent, country, state and city."""
-    return reports.geography_rollup(_star(spark, source_dir))
+    return reports.geography_rollup(_page(spark, source_dir, slicers))
 
 
-def product_hierarchy_rollup(spark, source_dir):
+def product_hierarchy_rollup(spark, source_dir, **slicers):
     """Sales, quantity and products down category, subcategory, brand and name."""
-    return reports.product_hierarchy_rollup(_star(spark, source_dir))
+    return reports.product_hierarchy_rollup(_page(spark, source_dir, slicers))
 
 
-def brand_mix(spark, source_dir):
+def brand_mix(spark, source_dir, **slicers):
     """Sales and share per product brand."""
-    return reports.brand_mix(_star(spark, source_dir))
+    return reports.brand_mix(_page(spark, source_dir, slicers))
 
 
-def demographic_segment_sales(spark, source_dir):
+def demographic_segment_sales(spark, source_dir, **slicers):
     """Sales, customers and share per education and occupation."""
-    return reports.demographic_segment_sales(_star(spark, source_dir))
+    return reports.demographic_segment_sales(_page(spark, source_dir, slicers))
 
 
-def sales_by_weekday(spark, source_dir):
+def sales_by_weekday(spark, source_dir, **slicers):
     """Lines, sales and share per day of the week."""
-    return reports.sales_by_weekday(_star(spark, source_dir))
+    return reports.sales_by_weekday(_page(spark, source_dir, slicers))
 
 
 def slicer_values(spark, source_dir):
@@ -392,14 +398,14 @@ def slicer_values(spark, source_dir):
     return reports.slicer_values(_star(spark, source_dir))
 
 
-def product_monthly_sales(spark, source_dir):
+def product_monthly_sales(spark, source_dir, **slicers):
     """Monthly sales, quantity and lines per product name."""
-    return reports.product_monthly_sales(_star(spark, source_dir))
+    return reports.product_monthly_sales(_page(spark, source_dir, slicers))
 
 
-def country_monthly_sales(spark, source_dir):
+def country_monthly_sales(spark, source_dir, **slicers):
     """Monthly sales, quantity and lines per customer country."""
-    return reports.country_monthly_sales(_star(spark, source_dir))
+    return reports.country_monthly_sales(_page(spark, source_dir, slicers))
 
 
 def customer_purchase_history(spark, source_dir):
@@ -440,3 +446,30 @@ def sales_projection(spark, source_dir):
 def projection_backtest(spark, source_dir):
     """Held-out accuracy of the projection on the last sales year."""
     return projection.projection_backtest(_star(spark, source_dir))
+
+
+def dashboard_page(spark, source_dir, **slicers):
+    """Every visual of the dashboard page under one choice of slicers."""
+    return dashboard.dashboard_page(_star(spark, source_dir), Slicers.of(**slicers))
+
+
+def customer_value_scores(spark, source_dir, **slicers):
+    """Every customer scored by how recently, how often and for how much they bought."""
+    return reports.customer_value_scores(_page(spark, source_dir, slicers))
+
+
+def monthly_plan_tracking(spark, source_dir):
+    """Actual sales against the monthly plan, by month and year to date."""
+    plan = read_parquet(spark, table_path(source_dir, "plan_monthly"), schemas.PLAN_MONTHLY)
+    return reports.monthly_plan_tracking(_star(spark, source_dir), cleaning.clean_forecast(plan, "month"))
+
+
+def discount_depth_by_brand(spark, source_dir):
+    """Average discount off list price per brand and month."""
+    prices = read_parquet(spark, table_path(source_dir, "price_list"), schemas.PRICE_LIST)
+    return pricing.discount_depth_by_brand(_star(spark, source_dir), prices)
+
+
+def sales_change_bridge(spark, source_dir):
+    """Each brand's change in sales by volume, price, new and dropped products."""
+    return pricing.sales_change_bridge(_star(spark, source_dir))

@@ -14,7 +14,8 @@ joined, so every join moves a key-level table rather than the fact.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def line_year() -> Column:
     return F.floor(F.col("DateKey") / F.lit(10000)).cast("int")
 
 
+def in_years(*years: int) -> Column:
+    """Whether a sales line falls in one of the years, as ranges of DateKey that a
+    file scan can check against its statistics."""
+    return reduce(Column.__or__, [F.col("DateKey").between(y * 10000, y * 10000 + 9999) for y in years], F.lit(False))
+
+
 def line_month_key() -> Column:
     """yyyymm of a sales line."""
     return F.floor(F.col("DateKey") / F.lit(100)).cast("int")
@@ -150,9 +157,7 @@ class Slicers:
 
     def year_condition(self) -> Column:
         """Whether a sales line falls in a selected year (true without a year slicer)."""
-        if self.years is None:
-            return F.lit(True)
-        return line_year().isin(*sorted(self.years)) if self.years else F.lit(False)
+        return F.lit(True) if self.years is None else in_years(*sorted(self.years))
 
 
 def sliced_lines(star: Star, slicers: Slicers) -> DataFrame:
@@ -168,6 +173,19 @@ def sliced_lines(star: Star, slicers: Slicers) -> DataFrame:
     return lines
 
 
+def slice_star(star: Star, slicers: Slicers) -> Star:
+    """The star as a report under ``slicers`` sees it.  Shares keep referring to
+    the sales of all brands and categories."""
+    if slicers == Slicers():
+        return star
+    chosen = {"dim_product": slicers.products(star), "dim_customer": slicers.customers(star),
+              "dim_date": slicers.dates(star)}
+    all_products = replace(slicers, brands=None, categories=None)
+    return replace(star, fact_sales=sliced_lines(star, slicers).filter(slicers.year_condition()),
+                   share_lines=sliced_lines(star, all_products).filter(slicers.year_condition()),
+                   **{name: table for name, table in chosen.items() if table is not None})
+
+
 def slicer_context_summary(star: Star, slicers: Slicers = Slicers(),
                            current: int = CURRENT_YEAR, base: int = BASE_YEAR) -> DataFrame:
     """One row of headline measures under the given slicers.
@@ -228,7 +246,7 @@ def fixed_year_sales_by_month(star: Star, current: int = CURRENT_YEAR, base: int
     """Months 1-12: sales of the current and the base year, and growth."""
     year = line_year()
     month = (line_month_key() % 100).cast("int")
-    monthly = (star.fact_sales.filter(year.isin(current, base))
+    monthly = (star.fact_sales.filter(in_years(current, base))
                .groupBy(month.alias("Month"))
                .agg(sales_sum(when=year == current).alias("sales_current"),
                     sales_sum(when=year == base).alias("sales_base")))
@@ -283,7 +301,7 @@ def yoy_difference_by_day(star: Star) -> DataFrame:
 
 
 def _actual_by_customer_attr(star: Star, year: int, attrs: list[str]) -> DataFrame:
-    per_customer = fact_rollup(star.fact_sales.filter(line_year() == year), ["CustomerKey"],
+    per_customer = fact_rollup(star.fact_sales.filter(in_years(year)), ["CustomerKey"],
                                sales=sales_sum())
     return (per_customer.join(star.dim_customer.select("CustomerKey", *attrs), "CustomerKey")
             .groupBy(*attrs).agg(F.sum("sales").cast(MONEY_SUM).alias("actual")))
@@ -308,7 +326,7 @@ def forecast_vs_actual_by_country(star: Star, year: int = CURRENT_YEAR) -> DataF
 def forecast_vs_actual_by_brand(star: Star, year: int = CURRENT_YEAR) -> DataFrame:
     """Per product brand: actual sales against plan for one year."""
     brands = star.dim_product.select("Brand").distinct()
-    per_product = fact_rollup(star.fact_sales.filter(line_year() == year), ["ProductKey"],
+    per_product = fact_rollup(star.fact_sales.filter(in_years(year)), ["ProductKey"],
                               sales=sales_sum())
     actual = (per_product.join(star.dim_product.select("ProductKey", "Brand"), "ProductKey")
               .groupBy("Brand").agg(F.sum("sales").cast(MONEY_SUM).alias("actual")))

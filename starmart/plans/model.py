@@ -12,7 +12,7 @@ defined order (see ``starmart.operators.keys``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,11 @@ UNKNOWN = "Unknown"
 
 @dataclass
 class Star:
-    """The seven star tables as DataFrames."""
+    """The seven star tables as DataFrames.
+
+    ``share_lines`` are the sales lines that shares of the total refer to, where
+    these are not simply ``fact_sales``.
+    """
     dim_date: DataFrame
     dim_product: DataFrame
     dim_customer: DataFrame
@@ -37,10 +41,11 @@ class Star:
     dim_brand: DataFrame
     fact_sales: DataFrame
     fact_forecast: DataFrame
+    share_lines: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """Name to table, in load order."""
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in schemas.STAR_TABLES}
 
     def register(self) -> None:
         """Make each table queryable in SQL under its own name."""

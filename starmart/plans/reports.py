@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_SUM, safe_ratio
 from starmart.operators.keys import dense_rank_desc, sequential_key, weight_before
+from starmart.plans.cleaning import sql_whitespace
 from starmart.plans.measures import (
-    CURRENT_YEAR, VISIBLE_PLAN_CTE, accuracy_columns, fact_rollup, line_month_key, line_year,
+    CURRENT_YEAR, VISIBLE_PLAN_CTE, accuracy_columns, fact_rollup, in_years, line_month_key, line_year,
     plan_with_names, resum, sales_sum, sql_accuracy_columns, sql_money, sql_ratio, year_month_text,
 )
 from starmart.plans.model import Star, star_query
 from starmart.operators.joins import with_single_row
+from starmart.sources.workspace import ensure_checkpoint_dir
 
 
 def _total(star: Star) -> DataFrame:
-    """One row: the sum of all sales lines."""
-    return star.fact_sales.agg(sales_sum().alias("_total"))
+    """One row: the sum of the sales lines that shares refer to."""
+    lines = star.fact_sales if star.share_lines is None else star.share_lines
+    return lines.agg(sales_sum().alias("_total"))
 
 
 def _with_share(df: DataFrame, star: Star, sales: str = "sales") -> DataFrame:
@@ -178,6 +181,35 @@ def customer_spend_ranking(star: Star) -> DataFrame:
                          (F.col("_higher") + F.col("_within")).cast("long").alias("position"))
 
 
+def customer_value_scores(star: Star) -> DataFrame:
+    """Score every customer from 1 to 5 by how recently, how often and for how
+    much they bought: 1 + floor(5 * worse / customers), where ``worse`` counts the
+    customers strictly worse in that measure, so equal customers score alike.
+
+    The table of one row per customer is cut off by a checkpoint, as each
+    score reads it again.
+    """
+    ensure_checkpoint_dir(star.fact_sales.sparkSession)
+    days = fact_rollup(star.fact_sales, ["CustomerKey", "DateKey"], spend=sales_sum())
+    totals = days.groupBy("CustomerKey").agg(
+        F.max("DateKey").alias("_last"), F.count(F.lit(1)).alias("order_days"),
+        F.sum("spend").cast(MONEY_SUM).alias("spend"))
+    overall = star.fact_sales.agg(F.max("DateKey").alias("_end"))
+    scored = with_single_row(totals, overall).select(
+        "CustomerKey", F.date_diff(_key_to_date("_end"), _key_to_date("_last")).alias("recency_days"), "order_days", "spend").checkpoint()
+    customers = scored.agg(F.count(F.lit(1)).alias("_customers"))
+    result = scored
+    for measure, score, most_is_worst in (("recency_days", "recency_score", True),
+                                          ("order_days", "frequency_score", False), ("spend", "spend_score", False)):
+        values = scored.groupBy(measure).agg(F.count(F.lit(1)).alias("_same"))
+        order = F.col(measure).desc() if most_is_worst else F.col(measure).asc()
+        worse = weight_before(values, "_worse", [order], measure, "_same", descending=most_is_worst)
+        points = with_single_row(worse, customers).select(
+            measure, F.expr("1 + (5 * _worse) DIV _customers").cast("int").alias(score))
+        result = result.join(points, measure).select(*result.columns, score)
+    return result
+
+
 def _levels(cols: list[str]) -> F.Column:
     """Depth of a rollup row: how many of ``cols`` are grouped, not totalled."""
     return (F.lit(len(cols)) - sum(F.grouping(c) for c in cols)).cast("int")
@@ -226,6 +258,37 @@ def product_hierarchy_rollup(star: Star) -> DataFrame:
     ).select("level", *cols, "sales", "quantity", "products")
 
 
+def monthly_plan_tracking(star: Star, plan: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
+    """Actual sales beside the monthly plan, by month and since January, for every
+    country and brand that has either in ``year``.
+
+    ``plan`` is a clean monthly plan.  Names are matched as they are, nulls with
+    nulls; each pair has all twelve months, with 0 where nothing was sold or planned.
+    """
+    pair, amounts = ["CountryRegion", "Brand"], ["forecast", "actual"]
+    nothing = F.lit(0).cast(MONEY_SUM)
+    planned = plan.filter((F.col("year") == year) & F.col("month").between(1, 12)).select(
+        F.col("country_region").alias("CountryRegion"), F.col("brand").alias("Brand"),
+        F.col("month").cast("int").alias("Month"), F.col("forecast").cast(MONEY_SUM).alias("forecast"),
+        nothing.alias("actual"))
+    sold = (fact_rollup(star.fact_sales.filter(in_years(year)),
+                        ["CustomerKey", "ProductKey", (line_month_key() % 100).cast("int").alias("Month")],
+                        actual=sales_sum())
+            .join(star.dim_product.select("ProductKey", "Brand"), "ProductKey")
+            .join(star.dim_customer.select("CustomerKey", "CountryRegion"), "CustomerKey")
+            .select(*pair, "Month", nothing.alias("forecast"), "actual"))
+    months = planned.unionByName(sold).groupBy(*pair, "Month").agg(
+        *[F.coalesce(F.sum(c), nothing).cast(MONEY_SUM).alias(c) for c in amounts])
+    # One row per pair holds its months, so the missing ones are filled in without a join.
+    by_month = F.map_from_entries(F.collect_list(F.struct("Month", F.struct(*amounts))))
+    filled = months.groupBy(*pair).agg(by_month.alias("_months")).select(
+        *pair, "_months", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("Month")).select(
+        *pair, "Month", *[F.coalesce(F.col("_months")[F.col("Month")][c], nothing).alias(c) for c in amounts])
+    so_far = Window.partitionBy(*pair).orderBy("Month")
+    return filled.select("*", *[F.sum(c).over(so_far).cast(MONEY_SUM).alias(f"{c}_to_date") for c in amounts]).select(
+        "*", safe_ratio(F.col("actual_to_date") - F.col("forecast_to_date"), "forecast_to_date").alias("variance_to_date"))
+
+
 def brand_mix(star: Star) -> DataFrame:
     """Sales and share per product brand."""
     return _with_share(_product_sales(star, ["Brand"]).select("Brand", "sales"), star)
@@ -302,7 +365,7 @@ def market_priority(star: Star) -> DataFrame:
 
 
 def _actual_by_country_brand(star: Star, year: int) -> DataFrame:
-    per_pair = fact_rollup(star.fact_sales.filter(line_year() == year), ["CustomerKey", "ProductKey"],
+    per_pair = fact_rollup(star.fact_sales.filter(in_years(year)), ["CustomerKey", "ProductKey"],
                            sales=sales_sum())
     return (per_pair
             .join(star.dim_customer.select("CustomerKey", "CountryRegion"), "CustomerKey")
@@ -624,3 +687,37 @@ SELECT lpad(CAST(c.cohort_ym // 100 AS VARCHAR), 4, '0') || '-' || lpad(CAST(c.c
        CAST(z.cohort_size AS BIGINT) AS cohort_size,
        CAST(c.customers AS DOUBLE) / CAST(z.cohort_size AS DOUBLE) AS retention
 FROM c JOIN z USING (cohort_ym)""")
+
+
+CUSTOMER_VALUE_SCORES_SQL = star_query(""",
+days AS (SELECT *, strptime(CAST(DateKey AS VARCHAR), '%Y%m%d')::DATE AS day FROM fact_sales),
+c AS (
+  SELECT CustomerKey, CAST((SELECT max(day) FROM days) - max(day) AS INTEGER) AS recency_days,
+         count(DISTINCT day) AS order_days, CAST(sum(SalesAmount) AS DECIMAL(28,2)) AS spend
+  FROM days GROUP BY CustomerKey)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_days) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM c""")
+
+MONTHLY_PLAN_TRACKING_SQL = star_query(f""",
+planned AS (
+  SELECT trim(country_region, {sql_whitespace()}) AS CountryRegion, trim(brand, {sql_whitespace()}) AS Brand,
+         month AS Month, CAST(round_even(forecast * 100, 0) / 100 AS DECIMAL(18,2)) AS forecast, 0 AS actual
+  FROM (SELECT DISTINCT country_region, brand, forecast, year, month FROM plan_monthly)
+  WHERE year = {CURRENT_YEAR} AND month BETWEEN 1 AND 12),
+sold AS (
+  SELECT CountryRegion, Brand, DateKey // 100 % 100 AS Month, 0 AS forecast, SalesAmount AS actual
+  FROM fact_sales JOIN dim_product USING (ProductKey) JOIN dim_customer USING (CustomerKey)
+  WHERE DateKey // 10000 = {CURRENT_YEAR}),
+pairs AS (SELECT CountryRegion, Brand FROM planned UNION SELECT CountryRegion, Brand FROM sold),
+amounts AS (
+  SELECT * FROM planned UNION ALL SELECT * FROM sold
+  UNION ALL SELECT CountryRegion, Brand, unnest(range(1, 13)), 0, 0 FROM pairs),
+months AS (
+  SELECT CountryRegion, Brand, CAST(Month AS INTEGER) AS Month, {sql_money("coalesce(sum(forecast), 0)")} AS forecast,
+         {sql_money("coalesce(sum(actual), 0)")} AS actual FROM amounts GROUP BY ALL),
+running AS (
+  SELECT *, {sql_money("sum(forecast) OVER w")} AS forecast_to_date, {sql_money("sum(actual) OVER w")} AS actual_to_date
+  FROM months WINDOW w AS (PARTITION BY CountryRegion, Brand ORDER BY Month))
+SELECT *, {sql_ratio("(actual_to_date - forecast_to_date)", "forecast_to_date")} AS variance_to_date FROM running""")

@@ -5,9 +5,22 @@ an error at plan time (Parquet) or at the first action (JSON, FAILFAST).
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from starmart.operators.keys import number_in_buckets
 from starmart.sources import schemas
 
+# Field names of the original JSON exports, with the column each one fills.
+SALES_JSON_FIELDS = {
+    "ProductKey": "product_key", "Product Name": "product_name", "Brand": "brand", "Color": "color",
+    "Subcategory": "subcategory", "Category": "category", "CustomerKey": "customer_key",
+    "Customer Code": "customer_code", "Name": "name", "Education": "education", "Occupation": "occupation",
+    "Continent": "continent", "City": "city", "State": "state", "CountryRegion": "country_region",
+    "OrderDate": "order_date", "Quantity": "quantity", "Net Price": "net_price",
+}
+PLAN_JSON_FIELDS = {"CountryRegion": "country_region", "Brand": "brand", "Forecast": "forecast", "Year": "year"}
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of one Parquet table inside a folder of input tables."""
@@ -42,6 +55,32 @@ def read_json_records(spark: SparkSession, path: str, schema, json_array: bool =
             .json(path))
 
 
+def load_json_arrays(spark: SparkSession, path: str, fields: dict[str, str], schema: StructType) -> DataFrame:
+    """Load JSON arrays that have no line numbers: ``line_no`` counts their elements
+    by file name, then by place in the file, so rules that keep the first line hold.
+
+    A file with an array is read by one task from start to end, so row ids grow
+    with the place in it.  Numbers that are not finite become null.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    declared = StructType([StructField(field, types[column]) for field, column in fields.items()])
+    rows = read_json_records(spark, path, declared).select(
+        F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_place"),
+        *[F.when(F.abs(field) < float("inf"), F.col(field)).alias(column) if types[column] == DoubleType()
+          else F.col(field).alias(column) for field, column in fields.items()])
+    return number_in_buckets(rows, "line_no", [F.col("_place").asc()], F.col("_file")).select("line_no", *fields.values())
+
+
+def load_sales_json(spark: SparkSession, path: str) -> DataFrame:
+    """The sales lines of JSON exports, numbered in file order."""
+    return load_json_arrays(spark, path, SALES_JSON_FIELDS, schemas.SALES_EXPORT)
+
+
+def load_plan_json(spark: SparkSession, path: str) -> DataFrame:
+    """The plan rows of JSON exports, numbered in file order."""
+    return load_json_arrays(spark, path, PLAN_JSON_FIELDS, schemas.FORECAST_PLAN)
+
+
 def sales_sources(spark: SparkSession, source_dir: str):
     """(sales_export, forecast_plan) read from a folder of Parquet tables."""
     return (read_sales_export(spark, table_path(source_dir, "sales_export")),

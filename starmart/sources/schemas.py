@@ -60,6 +60,22 @@ FORECAST_PLAN = _schema([
     ("year", LongType()),
 ])
 
+PLAN_MONTHLY = _schema([
+    ("line_no", LongType()),
+    ("country_region", StringType()),
+    ("brand", StringType()),
+    ("year", LongType()),
+    ("month", LongType()),
+    ("forecast", DoubleType()),
+])
+
+PRICE_LIST = _schema([
+    ("price_no", LongType()),
+    ("product_key", LongType()),
+    ("valid_from", DateType()),
+    ("list_price", DoubleType()),
+])
+
 SALES_CLEAN = _schema([
     ("line_no", LongType()),
     ("product_key", LongType()),

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ("sales_export", "sales_delta", "forecast_plan")
+INPUT_TABLES = ("sales_export", "sales_delta", "forecast_plan", "plan_monthly", "price_list")
 
 
 def duckdb_rows(source_dir: str, sql: str, tables=INPUT_TABLES):

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import measures, reports
+from starmart.plans import dashboard, measures, pricing, reports
 from starmart.plans.measures import Slicers
 from starmart.plans.pipeline import build_from_raw
 from starmart.sources.schemas import FORECAST_PLAN, SALES_EXPORT
@@ -123,3 +123,53 @@ def test_plan_flags_and_top_customers(built):
     assert [r.line_no for r in flagged] == [5]
     top = reports.top_customers(built.star).orderBy("position").collect()
     assert [(r.CustomerKey, r.top_category) for r in top] == [(20, "Office"), (10, "Home"), (30, "Home")]
+
+
+def test_reports_under_slicers(built):
+    def seen(report, columns, **slicers):
+        table = report(measures.slice_star(built.star, Slicers.of(**slicers)))
+        return sorted(tuple(map(str, row)) for row in table.select(*columns).collect())
+
+    assert seen(reports.top_products, ["ProductName", "sales"], countries=["Germany"]) == [("Lamp", "40.00")]
+    assert seen(reports.top_products, ["ProductName", "sales", "share"], categories=["Office"]) == [
+        ("Desk", "250.00", str(250 / 311.01))]
+    assert seen(reports.top_customers, ["CustomerKey", "spend"], years=[2009]) == [("20", "150.00"), ("30", "21.01")]
+    assert seen(reports.brand_mix, ["Brand", "sales", "share"], categories=["Home"]) == [
+        ("Acme", "40.00", str(40 / 311.01)), ("Bolt", "21.01", str(21.01 / 311.01))]
+    assert seen(lambda star: reports.sales_trend(star).filter("level = 1"), ["Year", "sales"],
+                countries=["United States"]) == [("2008", "100.00"), ("2009", "171.01")]
+    assert seen(reports.top_products, ["ProductName"], brands=[]) == []
+
+
+def test_category_click_narrows_products_and_customers_only(built):
+    page = dashboard.dashboard_page(built.star, Slicers.of(years=[2009], categories=["Home"])).collect()
+    shown = {(r.visual, r.item, r.detail, r.measure): r.value for r in page}
+    assert len(shown) == len(page)
+    assert {k[1]: v for k, v in shown.items() if k[0] == "products" and k[3] == "sales"} == {"Lamp": 21.01}
+    assert shown["products", "Lamp", None, "share"] == pytest.approx(21.01 / 171.01)
+    assert {k[1]: v for k, v in shown.items() if k[0] == "customers" and k[3] == "spend"} == {"30": 21.01}
+    assert {k[1:3]: v for k, v in shown.items() if k[0] == "categories"} == {
+        ("Home", "Lighting"): 21.01, ("Office", "Furniture"): 150.0}
+    assert {k[1]: v for k, v in shown.items() if k[0] == "brands"} == {"Acme": 150.0, "Bolt": 21.01}
+    assert shown["cards", None, None, "total_sales"] == 171.01
+
+
+def test_comparison_of_fixed_years(built):
+    rows = measures.country_comparison(built.star, current=2009, base=2008).collect()
+    assert {r.CountryRegion: (r.sales_current, r.sales_base, r.forecast) for r in rows} == {
+        "Germany": (None, Decimal("40.00"), Decimal("40.00")),
+        "United States": (Decimal("171.01"), Decimal("100.00"), Decimal("120.00"))}
+
+
+def test_bridge_from_base_to_current_year(built):
+    rows = pricing.sales_change_bridge(built.star, current=2009, base=2008).collect()
+    # Desks: one for 100.00, then three for 150.00.
+    assert {r.Brand: [float(x) for x in r[1:]] for r in rows} == {
+        "Acme": [140.0, 200.0, -150.0, 0.0, -40.0, 150.0], "Bolt": [0.0, 0.0, 0.0, 21.01, 0.0, 21.01]}
+
+
+def test_year_is_a_range_of_keys_for_the_scan(spark, built, scratch_dir):
+    built.star.fact_sales.write.parquet(f"{scratch_dir}/fact")
+    lines = spark.read.parquet(f"{scratch_dir}/fact").filter(measures.in_years(2009)).select("DateKey")
+    assert "GreaterThanOrEqual(DateKey,20090000)" in lines._jdf.queryExecution().toString()
+    assert lines.count() == 3

@@ -1,11 +1,14 @@
 """Readers of raw extracts."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.cleaning import clean_forecast
+from starmart.plans.model import build_star
+from starmart.sources import raw, schemas
 from starmart.sources.raw import read_json_records
 from starmart.sources.schemas import FORECAST_PLAN
 
@@ -59,3 +62,27 @@ def test_export_as_json_lines_cleans_like_parquet(spark, data_dir, scratch_dir):
     a, b = clean_sales(parquet), clean_sales(lines)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_json_arrays_keep_the_order_of_files_and_elements(spark, scratch_dir):
+    countries, brands = ["China", "Germany", "United States"], ["Acme", "Bolt"]
+    for country in reversed(countries):
+        rows = [{"CountryRegion": country, "Brand": b, "Forecast": 10.25 + i, "Year": 2009} for i, b in enumerate(brands)]
+        Path(scratch_dir, f"plan-{country[0]}.json").write_text(json.dumps(rows, indent=1))
+    plan = raw.load_plan_json(spark, scratch_dir)
+    assert [tuple(r) for r in plan.orderBy("line_no").collect()] == [
+        (1 + 2 * c + b, country, brand, 10.25 + b, 2009)
+        for c, country in enumerate(countries) for b, brand in enumerate(brands)]
+
+    no_sales = spark.createDataFrame([], schemas.SALES_CLEAN)
+    star = build_star(no_sales, clean_forecast(plan))
+    keys = [tuple(r) for r in star.fact_forecast.select("ForecastKey", "GeographyKey", "BrandKey").collect()]
+    assert sorted(keys) == [(2 * (g - 1) + b, g, b) for g in (1, 2, 3) for b in (1, 2)]
+
+
+def test_damaged_or_missing_json_fails(spark, scratch_dir):
+    Path(scratch_dir, "plan.json").write_text('[{"CountryRegion": "China", "Brand"')
+    with pytest.raises(Exception, match="MALFORMED"):
+        raw.load_plan_json(spark, scratch_dir).collect()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        raw.load_plan_json(spark, f"{scratch_dir}/absent")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import cleaning, incremental, jobs, measures, model, profiling, quality, reports
+from starmart.plans import cleaning, incremental, jobs, measures, model, pricing, profiling, quality, reports
 from starmart.plans.quality import StarValidationError
 from starmart.streaming import sales_stream
 from tests.oracle import compare
@@ -64,6 +64,10 @@ CASES = {
     "brand_country_share": (jobs.brand_country_share, reports.BRAND_COUNTRY_SHARE_SQL),
     "customer_first_purchase_cohorts": (jobs.customer_first_purchase_cohorts,
                                         reports.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL),
+    "customer_value_scores": (jobs.customer_value_scores, reports.CUSTOMER_VALUE_SCORES_SQL),
+    "monthly_plan_tracking": (jobs.monthly_plan_tracking, reports.MONTHLY_PLAN_TRACKING_SQL),
+    "discount_depth_by_brand": (jobs.discount_depth_by_brand, pricing.DISCOUNT_DEPTH_BY_BRAND_SQL),
+    "sales_change_bridge": (jobs.sales_change_bridge, pricing.SALES_CHANGE_BRIDGE_SQL),
     "column_profile": (jobs.column_profile, profiling.COLUMN_PROFILE_SQL),
     "duplicate_impact": (jobs.duplicate_impact, profiling.DUPLICATE_IMPACT_SQL),
     "null_patterns": (jobs.null_patterns, profiling.NULL_PATTERNS_SQL),
