@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans import cleaning, incremental, jobs, measures, model, pricing, profiling, quality, reports
+from starmart.plans import cleaning, customer_history, incremental, jobs, measures, model, pricing, profiling, quality, reports
 from starmart.plans.quality import StarValidationError
 from starmart.streaming import sales_stream
 from tests.oracle import compare
@@ -80,6 +80,7 @@ CASES = {
     "star_build": (jobs.star_build, quality.STAR_TABLE_ROWS_SQL),
     "star_reload": (jobs.star_reload, model.FACT_SALES_SQL),
     "star_incremental_merge": (jobs.star_incremental_merge, incremental.MERGED_FACT_SALES_SQL),
+    "customer_history": (customer_history.customer_history, customer_history.CUSTOMER_HISTORY_SQL),
     "sales_stream_load": (sales_stream.sales_stream_load, sales_stream.STREAM_CLEAN_LINES_SQL),
     "stream_daily_sales": (sales_stream.stream_daily_sales, sales_stream.STREAM_DAILY_SALES_SQL),
 }
