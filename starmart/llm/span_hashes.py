@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored
-
 # Two primes below 2^31 keep products within 64 bits and together give 62 bits.
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003, 998_244_353)
@@ -117,40 +115,31 @@ def likeness(a: str, b: str) -> float:
     return min(shared, size_a, size_b) / max(size_a, size_b)
 
 
-VERSIONS_SQL = ("doc_id long, next_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                "edited_fingerprint string, near_edited double")
+COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+            "near_edited double, near_next double")
 
 
-def _compare_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, edited = batch["text"].to_pylist(), batch["edited"].to_pylist()
-        prints, edited_prints = [fingerprint(x) for x in texts], [fingerprint(x) for x in edited]
+        texts, edited, following = (batch[c].to_pylist() for c in ("text", "edited", "next_text"))
+        # A successor's text is mostly that of another row, so each text is hashed once.
+        prints = {text: fingerprint(text) for text in {*texts, *edited, *following} if text is not None}
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["next_id"], pa.array([len(x) for x in texts], pa.int64()),
+            [batch["doc_id"], pa.array([len(x) for x in texts], pa.int64()),
              pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited], pa.string()),
-             pa.array(prints, pa.string()), pa.array(edited_prints, pa.string()),
-             pa.array(map(likeness, prints, edited_prints), pa.float64())],
-            ["doc_id", "next_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited"])
-
-
-def _compare_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        near = [None if b is None else likeness(a, b)
-                for a, b in zip(batch["fingerprint"].to_pylist(), batch["next_fingerprint"].to_pylist())]
-        kept = [f.name for f in batch.schema if f.name != "next_fingerprint"]
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(near, pa.float64())], [*kept, "near_next"])
+             pa.array([prints[x] for x in texts], pa.string()), pa.array([prints[x] for x in edited], pa.string()),
+             pa.array([likeness(prints[a], prints[b]) for a, b in zip(texts, edited)], pa.float64()),
+             pa.array([None if b is None else likeness(prints[a], prints[b]) for a, b in zip(texts, following)],
+                      pa.float64())],
+            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:
     """Fingerprint documents and compare each with its edited text and its successor.
 
-    ``versions`` has ``doc_id``, ``text``, ``edited`` and ``next_id``.  Null texts
-    count as empty.  Without a successor in the table ``near_next`` is null; of
-    rows that share an id, one stands for the successor.
+    ``versions`` has ``doc_id``, ``text``, ``edited`` and ``next_text``.  A null text
+    or edited text counts as empty; without a successor's text ``near_next`` is null.
+    Nothing is shuffled.
     """
-    filled = versions.select("doc_id", "next_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited")))
-    found = stored(filled.mapInArrow(_compare_edits, VERSIONS_SQL), "text-fingerprints")
-    following = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    joined = found.join(following, "next_id", "left").drop("next_id")
-    kept = VERSIONS_SQL.replace("next_id long, ", "")
-    return joined.mapInArrow(_compare_next, f"{kept}, near_next double")
+    filled = versions.select("doc_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited")), "next_text")
+    return filled.mapInArrow(_compare, COMPARED)

@@ -31,12 +31,13 @@ def test_likeness_follows_the_shared_ends():
 
 
 def test_versions_of_odd_documents(odd_documents, no_documents):
-    versions = odd_documents.selectExpr("doc_id", "text", "reverse(text) AS edited", "doc_id - 1 AS next_id", "key")
+    versions = odd_documents.selectExpr("doc_id", "text", "reverse(text) AS edited",
+                                          "CASE WHEN doc_id > 0 THEN coalesce(text, '') END AS next_text", "key")
     found = compare_versions(versions).collect()
     assert len(found) == versions.count()
     texts = {row.doc_id: row.text or "" for row in odd_documents.collect()}
     for row in found:
         assert row.n_chars == len(texts[row.doc_id])
         assert row.edited_sha256 == hashlib.sha256(texts[row.doc_id][::-1].encode()).hexdigest()
-        assert (row.near_next is None) == (row.doc_id in (0, None))
-    assert compare_versions(no_documents.selectExpr("doc_id", "text", "text AS edited", "doc_id AS next_id")).count() == 0
+        assert row.near_next == (None if row.doc_id in (0, None) else 1)
+    assert compare_versions(no_documents.selectExpr("doc_id", "text", "text AS edited", "text AS next_text")).count() == 0
