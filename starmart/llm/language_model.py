@@ -4,6 +4,12 @@ A trie of byte contexts, counted over the training documents, predicts every
 byte of a text from the bytes before it.  If the longest known context has not
 seen the byte, the model pays for an escape and asks the next shorter one, which
 leaves out the bytes that the longer one would have predicted.
+
+The whole trie is used, however large.  A prediction depends only on a string of
+``order`` + 1 bytes, and needs only counts of strings with the same few bytes
+before their last.  So the distinct strings of each chunk of texts are dealt out by
+those bytes, each group gets the part of the trie that it needs, and the
+logarithms return to the chunk.
 """
 
 from __future__ import annotations
@@ -11,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +31,16 @@ ORDER = 5
 # Marks both ends of a text; UTF-8 has no such byte.
 BORDER = b"\xff"
 SYMBOLS = 256
-# What is sent to every worker: the trie's most frequent nodes and the most
-# frequent words. Rarer nodes leave the prediction to shorter contexts; rarer
-# words are looked up by a join.
-MAX_NODES = 800_000
+# The most frequent words are sent to every worker; the others are looked up by a join.
 FREQUENT_WORDS = 300_000
+# Texts whose distinct strings are listed together.
+CHUNK_BYTES = 8_000_000
+# Counts of strings of up to this many bytes are sent to every worker. Longer ones
+# are dealt out by as many bytes before their last, to this many slices.
+SHORT = 3
+SLICE_BITS = 10
+# Slices share a trie until they hold this many strings.
+TRIE_STRINGS = 1_000_000
 STEP_BYTES = 1_000_000
 HELD_OUT_FOLD, FOLDS = 2, 7
 END_WORD = b""
@@ -53,6 +64,12 @@ def gram_codes(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[wanted], starts
 
 
+def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, in order, and the sum of each one's counts."""
+    codes, group = np.unique(codes, return_inverse=True)
+    return codes, np.bincount(group, n, len(codes)).astype(np.int64)
+
+
 class Table:
     """Columns of numbers by a 64-bit key other than zero, with open addressing."""
 
@@ -158,16 +175,11 @@ class ContextTrie:
         return np.add.reduceat(self.log_probabilities(codes), starts)
 
 
-class NodeCounts:
-    """What a trie is made from.  It is sent to the workers in place of the trie,
-    which takes ten times the memory; each makes its own once."""
-
-    def __init__(self, order: int, length: np.ndarray, code: np.ndarray, n: np.ndarray):
-        self.parts = order, length.astype(np.uint8), code, n
-
-    @cached_property
-    def trie(self) -> ContextTrie:
-        return ContextTrie(*self.parts)
+def _endings(codes: np.ndarray, n: np.ndarray, lengths: Iterator[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Length, code and count of the strings' distinct ends, for falling lengths."""
+    for length in lengths:
+        codes, n = _summed(_low_bytes(codes, length), n)
+        yield np.full(len(codes), length), codes, n
 
 
 def _steps(texts: list[str]) -> Iterator[list[bytes]]:
@@ -183,37 +195,110 @@ def _steps(texts: list[str]) -> Iterator[list[bytes]]:
         yield step
 
 
-def _count(order: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
-        grams = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            codes, group = np.unique(np.concatenate([c for c, _ in grams]), return_inverse=True)
-            return codes, np.bincount(group, np.concatenate([n for _, n in grams]), len(codes)).astype(np.int64)
-
-        def written() -> Iterator[pa.RecordBatch]:
-            codes, n = merged()
-            names = ["word", "gram", "n"]
-            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()),
-                                              pa.array(words.values(), pa.int64())], names)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.binary()), pa.array(codes.view(np.int64)),
-                                              pa.array(n)], names)
-            words.clear()
-            grams[:] = [(codes[:0], n[:0])]
+PARTS_SQL = ("chunk long, row long, doc_id long, held_out boolean, text string, slice int, strings binary, "
+             "times binary, word binary, ending long, n long")
+PARTS = pa.schema([("chunk", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+                   ("text", pa.string()), ("slice", pa.int32()), ("strings", pa.binary()), ("times", pa.binary()),
+                   ("word", pa.binary()), ("ending", pa.int64()), ("n", pa.int64())])
+
+
+def _part(size: int, **columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in PARTS],
+        schema=PARTS)
+
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, the first bytes of all before the second ones and so on: much
+    smaller once compressed."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(
+        np.frombuffer(part, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for part in parts)])
+
+
+def _split(order: int, chunk_bytes: int):
+    """Texts with their chunk; each chunk's distinct strings by slice, with how often
+    training texts have them; and the counts of words and of short endings."""
+    def chunk_strings(chunk: int, found: list) -> Iterator[pa.RecordBatch]:
+        codes, n = _summed(*(np.concatenate(x) for x in zip(*found)))
+        _, endings, times = next(_endings(codes[n > 0], n[n > 0], [min(SHORT, order + 1)]))
+        yield _part(len(endings), ending=endings.view(np.int64), n=times)
+        slices = (_low_bytes(codes >> np.uint64(8), SHORT) * SPREAD >> np.uint64(64 - SLICE_BITS)).astype(np.int32)
+        by_slice = np.argsort(slices, kind="stable")
+        codes, n, slices = codes[by_slice], n[by_slice], slices[by_slice]
+        starts = np.flatnonzero(np.diff(slices, prepend=-1))
+        cuts = list(pairwise([*starts.tolist(), len(codes)]))
+        yield _part(len(cuts), chunk=[chunk] * len(cuts), slice=slices[starts],
+                    strings=[_packed(codes[a:b]) for a, b in cuts], times=[_packed(n[a:b]) for a, b in cuts])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter = Counter()
+        found, size = [], 0
+        chunk = row = TaskContext.get().partitionId() << 33
         for batch in batches:
+            at = 0
             for step in _steps(batch["text"].to_pylist()):
-                for text in step:
+                part = batch.slice(at, len(step))
+                at += len(step)
+                held_out = part["held_out"].to_pylist()
+                yield _part(len(step), chunk=[chunk] * len(step), row=range(row, row + len(step)),
+                            doc_id=part["doc_id"], held_out=part["held_out"], text=part["text"])
+                row += len(step)
+                training = [text for text, held in zip(step, held_out) if not held]
+                others = [text for text, held in zip(step, held_out) if held]
+                for text in training:
                     words.update(text.split())
-                words[END_WORD] += len(step)
-                grams.append(np.unique(gram_codes(step, order)[0], return_counts=True))
-                if len(grams) > 16:
-                    grams[:] = [merged()]
-                if len(words) + len(grams[0][0]) > 2_000_000:
-                    yield from written()
-        yield from written()
-    return count
+                if training:
+                    words[END_WORD] += len(training)
+                    found.append(np.unique(gram_codes(training, order)[0], return_counts=True))
+                if others:
+                    codes = np.unique(gram_codes(others, order)[0])
+                    found.append((codes, np.zeros(len(codes), np.int64)))
+                size += sum(map(len, step))
+                if size >= chunk_bytes:
+                    yield from chunk_strings(chunk, found)
+                    found, size, chunk = [], 0, chunk + 1
+                if len(words) > 1_000_000:
+                    yield _part(len(words), word=list(words), n=list(words.values()))
+                    words.clear()
+        if found:
+            yield from chunk_strings(chunk, found)
+        yield _part(len(words), word=list(words), n=list(words.values()))
+    return split
+
+
+def _predict(order: int, short, trie_strings: int):
+    """The logarithms of the strings of all chunks, which come in order of their slices."""
+    def predicted(rows: list[tuple]) -> pa.RecordBatch:
+        chunks, _, strings, times = zip(*rows)
+        codes, n = _unpacked(strings, np.uint64), _unpacked(times, np.int64)
+        distinct, total = _summed(codes, n)
+        seen = total > 0
+        nodes = [*_endings(distinct[seen], total[seen], range(order + 1, SHORT, -1)), *_endings(
+            *short.value, range(min(SHORT, order + 1), 0, -1))]
+        trie = ContextTrie(order, *(np.concatenate(x) for x in zip(*nodes)))
+        logs = trie.log_probabilities(distinct)[np.searchsorted(distinct, codes)]
+        cuts = pairwise(np.cumsum([0, *(len(x) // 8 for x in strings)]).tolist())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(chunks, pa.int64()), pa.array(strings, pa.binary()),
+             pa.array([logs[a:b].astype(np.float32).tobytes() for a, b in cuts], pa.binary())],
+            ["chunk", "strings", "logs"])
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for row in zip(*(batch[c].to_pylist() for c in ("chunk", "slice", "strings", "times"))):
+                if size >= trie_strings and row[1] != rows[-1][1]:
+                    yield predicted(rows)
+                    rows, size = [], 0
+                rows.append(row)
+                size += len(row[2]) // 8
+        if rows:
+            yield predicted(rows)
+    return predict
 
 
 def least_count(table: DataFrame, budget: int) -> int:
@@ -228,31 +313,33 @@ def least_count(table: DataFrame, budget: int) -> int:
     return least
 
 
-def _score(nodes, frequent):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, logs, row = nodes.value.trie, frequent.value, TaskContext.get().partitionId() << 33
+def _score(order: int, frequent):
+    def score(chunk: pa.Table, predictions: pa.Table) -> pa.Table:
+        logs = frequent.value
         end = logs.get(END_WORD)
-        for batch in batches:
-            scores: list[float] = []
-            n_tokens, n_known, base, rare, times = [], [], [], [], []
-            for step in _steps(batch["text"].to_pylist()):
-                scores += model.score(step).tolist()
-                for text in step:
-                    words = text.split()
-                    found = [x for x in map(logs.get, words) if x is not None]
-                    others = Counter(w for w in words if w not in logs) if len(found) < len(words) else {}
-                    n_tokens.append(len(words) + 1)
-                    n_known.append(len(found) + (end is not None))
-                    base.append(math.fsum(found) + (end or 0.0))
-                    rare.append(list(others))
-                    times.append(list(others.values()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + len(scores)), pa.int64()), batch["doc_id"], batch["held_out"],
-                 pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64())),
-                 pa.array(scores, pa.float64())],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "rare", "times", "score"])
-            row += len(scores)
+        strings = _unpacked(predictions["strings"].to_pylist(), np.uint64)
+        known = Table(_key(strings, order + 1), log=np.frombuffer(b"".join(predictions["logs"].to_pylist()), np.float32))
+        scores: list[float] = []
+        n_tokens, n_known, base, rare, times = [], [], [], [], []
+        for step in _steps(chunk["text"].to_pylist()):
+            codes, starts = gram_codes(step, order)
+            found_logs = known.columns["log"][known.find(_key(codes, order + 1))]
+            scores += np.add.reduceat(found_logs.astype(np.float64), starts).tolist()
+            for text in step:
+                words = text.split()
+                found = [x for x in map(logs.get, words) if x is not None]
+                others = Counter(w for w in words if w not in logs) if len(found) < len(words) else {}
+                n_tokens.append(len(words) + 1)
+                n_known.append(len(found) + (end is not None))
+                base.append(math.fsum(found) + (end or 0.0))
+                rare.append(list(others))
+                times.append(list(others.values()))
+        return pa.table(
+            [chunk["row"], chunk["doc_id"], chunk["held_out"],
+             pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
+             pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64())),
+             pa.array(scores, pa.float64())],
+            ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "rare", "times", "score"])
     return score
 
 
@@ -276,21 +363,21 @@ def score_documents(docs: DataFrame, order: int = ORDER, held_out_fold: int = HE
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     marked = texts(docs).withColumn("held_out", F.coalesce(fold == held_out_fold, F.lit(True)))
-    parts = marked.where("NOT held_out").select("text").mapInArrow(_count(order), "word binary, gram long, n long")
-    counts = stored(parts.groupBy("word", "gram").agg(F.sum("n").alias("n")), "text-counts")
-    words = counts.where("word IS NOT NULL").select("word", "n")
+    parts = stored(marked.mapInArrow(_split(order, CHUNK_BYTES), PARTS_SQL), "text-parts")
+    words = stored(parts.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.select(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
-    lengths = F.explode(F.sequence(F.lit(1), F.lit(order + 1))).alias("length")
-    ends = counts.where("gram IS NOT NULL").select("gram", "n", lengths).selectExpr(
-        "length", "gram & (shiftleft(1L, 8 * length) - 1) AS code", "n")
-    nodes = stored(ends.groupBy("length", "code").agg(F.sum("n").alias("n")), "context-nodes")
-    kept = nodes.where(F.col("n") >= least_count(nodes, MAX_NODES)).toArrow()
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(NodeCounts(order, *(kept[c].to_numpy() for c in ("length", "code", "n"))))
+    endings = parts.where("ending IS NOT NULL").groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
+    short = context.broadcast((endings["ending"].to_numpy().astype(np.uint64), endings["n"].to_numpy()))
+    strings = parts.where("strings IS NOT NULL").select("chunk", "slice", "strings", "times")
+    predictions = strings.repartition("slice").sortWithinPartitions("slice").mapInArrow(
+        _predict(order, short, TRIE_STRINGS), "chunk long, strings binary, logs binary")
     top = words.where((F.col("n") >= least_count(words, FREQUENT_WORDS)) | (F.length("word") == 0)).toArrow()
     logs = context.broadcast({word: math.log10(n + 1) for word, n in zip(top["word"].to_pylist(), top["n"].to_pylist())})
-    scored = stored(marked.mapInArrow(_score(model, logs), SCORED_SQL), "scored-texts")
+    chunks = parts.where("text IS NOT NULL").select("chunk", "row", "doc_id", "held_out", "text")
+    scored = stored(chunks.groupBy("chunk").cogroup(predictions.groupBy("chunk")).applyInArrow(
+        _score(order, logs), SCORED_SQL), "scored-texts")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select(
         "row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
     looked_up = rare.join(words, "word").groupBy("row").agg(

@@ -1,6 +1,7 @@
 """Scores against a dictionary-based model and a plain word model."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -50,6 +51,30 @@ def test_scores(odd_documents):
         assert math.isclose(row.score, plain_score(lower[row.doc_id], counts, 3), rel_tol=1e-4)
 
 
+def test_every_context_counts_in_a_large_model(spark):
+    draw = random.Random(4)
+    # Random letters, made up for the test, hold about a million different strings.
+    training = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=350_000))
+    rows = [(0, training), (None, training[1000:1400]), (None, training[9000:9100] + "é")]
+    scored = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted(row.score for row in scored if row.held_out)
+    counts, data = defaultdict(Counter), lm.BORDER * 5 + training.encode() + lm.BORDER
+    for i in range(5, len(data)):
+        for length in range(6):
+            counts[data[i - length:i]][data[i]] += 1
+    expected = sorted(plain_score(text.encode(), counts, 5) for _, text in rows[1:])
+    assert len(found) == 2 and all(math.isclose(a, b, rel_tol=1e-4) for a, b in zip(found, expected))
+
+
+def test_scores_do_not_depend_on_chunks(odd_documents, monkeypatch):
+    def scores():
+        return sorted((str(r.doc_id), round(r.score, 3)) for r in lm.score_documents(odd_documents).collect())
+    expected = scores()
+    monkeypatch.setattr(lm, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(lm, "TRIE_STRINGS", 1)
+    assert scores() == expected
+
+
 def test_rare_words_are_looked_up(odd_documents, monkeypatch):
     expected = sorted(lm.score_documents(odd_documents, order=2).select("doc_id", "n_known", "n_tokens").collect(), key=str)
     monkeypatch.setattr(lm, "FREQUENT_WORDS", 3)
