@@ -4,12 +4,14 @@ The hash of a prefix is the sum of its characters times rising powers of a base,
 modulo a prime.  Two prefix hashes give that of the span between them, so any two
 spans compare in one step, and the longest common extension of two places is
 found by binary search.  A fingerprint keeps the hashes of a few prefixes and
-suffixes, enough to tell from two fingerprints how much the texts share.
+suffixes, and of the prefixes up to places that the characters themselves choose,
+so that equal stretches are found wherever they stand in the two texts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,12 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003, 998_244_353)
 # A fingerprint has up to this many prefixes and as many suffixes.
 GRID = 32
+# A place is chosen by so many characters before it.
+WINDOW = 16
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# The largest prime below 2^32.
+SHORT_PRIME = 4_294_967_291
+PLACE = np.dtype([("level", "u1"), ("at", ">u4"), ("sum", ">u4")])
 
 # By which a span's hash loses its place: the inverses of the bases.
 UNDO = tuple(pow(base, -1, prime) for base, prime in zip(BASES, PRIMES))
@@ -83,35 +91,67 @@ def grid_step(size: int) -> int:
     return 1 << max(0, (-(-size // GRID) - 1).bit_length()) if size else 1
 
 
+def places(hashes: PrefixHashes) -> np.ndarray:
+    """Where to cut a text into pieces, its start and end included.
+
+    The characters before a place give its level; those of a lower level than
+    the distance wanted are left out, and so are all but the first of a crowd.
+    """
+    step = max(grid_step(hashes.size), WINDOW)
+    stops = np.arange(WINDOW, hashes.size)
+    drawn = hashes.spans(stops - WINDOW, stops) * SPREAD >> np.uint64(32)
+    chosen = np.flatnonzero(drawn & np.uint64(step - 1) == 0)
+    chosen = chosen[np.diff(chosen, prepend=-step) > step // 2]
+    drawn = drawn[chosen]
+    found = np.zeros(len(chosen) + 2, PLACE)
+    found["level"] = 255
+    found["level"][1:-1] = np.bitwise_count((drawn & (~drawn + np.uint64(1))) - np.uint64(1))
+    found["at"][1:-1], found["at"][-1] = stops[chosen], hashes.size
+    found["sum"] = hashes.sums[0][found["at"]]
+    return found
+
+
+def pieces(cuts: str, step: int) -> Counter:
+    """How often a text has each piece (size and hash) between places of a step's level."""
+    found = np.frombuffer(bytes.fromhex(cuts), PLACE)
+    found = found[found["level"] >= step.bit_length() - 1]
+    at, sums, prime = found["at"].astype(np.int64), found["sum"].astype(np.uint64), np.uint64(PRIMES[0])
+    hashes = (sums[1:] + prime - sums[:-1]) % prime * powers(UNDO[0], PRIMES[0], int(at[-1]) + 1)[at[:-1]] % prime
+    return Counter(zip(np.diff(at).tolist(), hashes.tolist()))
+
+
 def fingerprint(text: str) -> str:
-    """``size-whole-prefixes-suffixes``, all in hex; equal for equal texts."""
+    """``size-whole-prefixes-suffixes-places``, all in hex; equal for equal texts."""
     hashes = PrefixHashes(text)
     lengths = np.arange(1, hashes.size // grid_step(hashes.size) + 1) * grid_step(hashes.size)
     ends = np.full(len(lengths), hashes.size)
-    short = [b"".join(int(x % 65_521).to_bytes(2, "big") for x in found).hex()
+    short = [b"".join(int(x % SHORT_PRIME).to_bytes(4, "big") for x in found).hex()
              for found in (hashes.prefixes(lengths), hashes.spans(ends - lengths, ends))]
-    return f"{hashes.size:x}-{int(hashes.prefixes(np.array([hashes.size]))[0]):016x}-{short[0]}-{short[1]}"
+    return f"{hashes.size:x}-{int(hashes.prefixes(np.array([hashes.size]))[0]):016x}-{short[0]}-{short[1]}-{places(hashes).tobytes().hex()}"
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of the longer text that both texts begin and end with alike, as
-    far as their fingerprints tell; 1 for equal texts."""
+    """The share of the longer text that both texts have in common, as far as their
+    fingerprints tell; 1 for equal texts.  It is that of the common beginning and
+    end or that of the common pieces, whichever is larger."""
     if a == b:
         return 1.0
-    (size_a, _, *ends_a), (size_b, _, *ends_b) = a.split("-"), b.split("-")
+    (size_a, _, *ends_a, cuts_a), (size_b, _, *ends_b, cuts_b) = a.split("-"), b.split("-")
     size_a, size_b = int(size_a, 16), int(size_b, 16)
     step_a, step_b = grid_step(size_a), grid_step(size_b)
     step, shared = max(step_a, step_b), 0
     for at_a, at_b in zip(ends_a, ends_b):
-        every_a, every_b = step // step_a * 4, step // step_b * 4
+        every_a, every_b = step // step_a * 8, step // step_b * 8
         low, high = 0, min(size_a, size_b) // step
         while low < high:
             middle = (low + high + 1) // 2
-            if at_a[middle * every_a - 4:middle * every_a] == at_b[middle * every_b - 4:middle * every_b]:
+            if at_a[middle * every_a - 8:middle * every_a] == at_b[middle * every_b - 8:middle * every_b]:
                 low = middle
             else:
                 high = middle - 1
         shared += low * step
+    common = pieces(cuts_a, max(step, WINDOW)) & pieces(cuts_b, max(step, WINDOW))
+    shared = max(shared, sum(size * times for (size, _), times in common.items()))
     return min(shared, size_a, size_b) / max(size_a, size_b)
 
 

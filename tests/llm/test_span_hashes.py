@@ -30,6 +30,15 @@ def test_likeness_follows_the_shared_ends():
     assert likeness(fingerprint(""), fingerprint("a")) == 0 and fingerprint("") == fingerprint("")
 
 
+def test_likeness_finds_an_equal_middle():
+    draw = random.Random(5)
+    # Random letters, made up for the test.
+    a, b, c = ("".join(draw.choices("abcdefgh ", k=n)) for n in (6000, 450, 700))
+    assert 0.6 < likeness(fingerprint(b + a + c), fingerprint(c + a + b[:200])) < 0.9
+    assert likeness(fingerprint("a" * 5000), fingerprint("b" * 5000)) == 0
+    assert len(fingerprint("a" * 100_000)) < 3000
+
+
 def test_versions_of_odd_documents(odd_documents, no_documents):
     versions = odd_documents.selectExpr("doc_id", "text", "reverse(text) AS edited",
                                           "CASE WHEN doc_id > 0 THEN coalesce(text, '') END AS next_text", "key")
