@@ -22,17 +22,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, toxicity.learn_lexicon(docs, labels))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of each row's own, as ids may be missing or shared."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near duplicates.
-    Rows without an id stay, and so do rows that share one."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    Rows without an id come last; of rows that share one, any may stay."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that share ten words in a row with a benchmark item."""
-    found = decontamination.find_benchmark_words(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontamination.find_benchmark_words(rows.select(F.col("row_key").alias("doc_id"), "text"),
+                                                 read_table(spark, sf_dir, "benchmark"))
+    contaminated = found.where("contaminated").select(F.col("doc_id").alias("row_key"))
+    return rows.join(contaminated, "row_key", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
