@@ -63,14 +63,15 @@ class TextEncoder:
 
     Words repeat far more often than texts, so the ids of space-separated parts
     are remembered.  This applies to byte-level models without a normalizer;
-    with any other model whole texts are encoded.
+    with any other model whole texts are encoded, and so are texts that contain
+    one of the model's added tokens, which has an id of its own.
     """
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(model)
+        self.added = [token["content"] for token in parts.get("added_tokens") or []]
         split = parts.get("pre_tokenizer") or {}
         self.by_part = (parts.get("normalizer") is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space"))
@@ -116,6 +117,9 @@ class TextEncoder:
         ids_after_space, found = self.after_space.__getitem__, []
         for text, parts, head_ids in zip(texts, split, self._ids([parts[0] for parts in split])):
             head = parts[0]
+            if any(token in text for token in self.added):
+                found += self._ids([text])
+                continue
             try:
                 if head[-1:].isspace() or not head and len(parts) > 1:
                     raise TypeError

@@ -15,7 +15,6 @@ from starmart.llm.encoding import TextEncoder, tokenizer_model
 @pytest.fixture(scope="module")
 def plain_ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
