@@ -76,10 +76,11 @@ def approx_distinct_profile(raw: DataFrame, log2_registers: int = LOG2_REGISTERS
     """Per raw column: an estimate of its distinct non-null values.
 
     One pass and one aggregate: every column gets a mergeable sketch of fixed
-    size, so only sketches are shuffled.
+    size, so only sketches are shuffled.  A sketch skips empty strings, so every
+    value gets a character in front.
     """
     names = [field.name for field in raw.schema.fields]
-    sketches = raw.select(*[value_text(field).alias(field.name) for field in raw.schema.fields]).agg(
+    sketches = raw.select(*[F.concat(F.lit("="), value_text(field)).alias(field.name) for field in raw.schema.fields]).agg(
         *[F.hll_sketch_estimate(F.hll_sketch_agg(name, log2_registers)).alias(name) for name in names])
     rows = F.array(*[F.struct(F.lit(name).alias("column_name"),
                               F.coalesce(F.col(name), F.lit(0)).cast("double").alias("distinct_estimate"))

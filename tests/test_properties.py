@@ -107,3 +107,10 @@ def test_spend_positions_with_a_huge_tie(spark):
     spend = {r[3]: r[6] for r in rows}
     want = {k: i + 1 for i, k in enumerate(sorted(spend, key=lambda k: (-spend[k], k)))}
     assert got == want
+
+
+def test_estimates_count_the_empty_string(spark):
+    from starmart.plans import profiling
+
+    raw = spark.createDataFrame([("",), ("A",), (None,)], "size string")
+    assert [round(row.distinct_estimate) for row in profiling.approx_distinct_profile(raw).collect()] == [2]
