@@ -20,6 +20,9 @@ STEP_CHARS = 4_000_000
 # piece there, so the parts between such spaces can be encoded one by one.
 PART_BORDER = re.compile(r" (?<!\s )")
 LETTERS_OR_NOT = re.compile(r"[^\W\d_]+|[\W\d_]+")
+# Of several white-space characters before a letter, the last is a piece of its own.
+# Splitting does not take U+001C to U+001F for white space.
+SPACE_BEFORE_LETTER = re.compile(r"(?<=[^\S\x1c-\x1f])[^\S\x1c-\x1f]\Z")
 
 # Byte-level models write each byte as a printable character: printable Latin-1
 # characters as themselves, the other bytes in order from U+0100.
@@ -76,6 +79,7 @@ class TextEncoder:
         self.by_part = (parts.get("normalizer") is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space"))
         self.between_words = Remembered(lambda signs: self._ids([signs])[0])
+        self.before_letters = Remembered(self._signs)
         # None marks a part after which a space is no border.
         self.after_space = Remembered(self._part)
 
@@ -90,6 +94,12 @@ class TextEncoder:
         tokens = self.tokenizer.model.tokenize(before + word)
         return struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
 
+    def _signs(self, signs: str) -> bytes:
+        """The ids of characters between words that a letter follows."""
+        last = SPACE_BEFORE_LETTER.search(signs)
+        border = last.start() if last else len(signs)
+        return b"".join(self.between_words[piece] for piece in (signs[:border], signs[border:]) if piece)
+
     def _part(self, part: str) -> bytes | None:
         """The ids of a part after a space.  Letters and other characters never
         share a piece, except after an apostrophe."""
@@ -100,17 +110,21 @@ class TextEncoder:
         runs = LETTERS_OR_NOT.findall(part)
         if "'" in part or not all(run.isalpha() for run in runs[not part[0].isalpha()::2]):
             return self._ids([" " + part])[0]
-        first = runs[0]
-        if first.isalpha():
-            ids = self.after_space.get(first) or self._word(first, SPACE)
+        ids = []
+        if runs[0].isalpha():
+            first = runs.pop(0)
+            ids.append(self.after_space.get(first) or self._word(first, SPACE))
         else:
-            ids = self.between_words[" " + first]
-        return ids + b"".join(self._word(run) if run.isalpha() else self.between_words[run] for run in runs[1:])
+            runs[0] = " " + runs[0]
+        for i, run in enumerate(runs, 1):
+            signs = self.before_letters if i < len(runs) else self.between_words
+            ids.append(self._word(run) if run.isalpha() else signs[run])
+        return b"".join(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_part:
             return self._ids(texts)
-        for known in (self.after_space, self.between_words):
+        for known in (self.after_space, self.between_words, self.before_letters):
             if len(known) > REMEMBERED_PARTS:
                 known.clear()
         split = [text.split(" ") for text in texts]

@@ -30,6 +30,21 @@ def test_encoding_by_parts_equals_whole_texts(plain_ids):
         assert list(encoder.encode_all(texts)) == [as_bytes(plain_ids(text)) for text in texts]
 
 
+def test_paragraphs_are_encoded_as_a_whole_text_is(plain_ids):
+    texts = ["First line.\n\nSecond line", "a \n\nb", "a\n\n\nb\n\n1", "x.\r\n\r\nY z", "a\t\tb \t c", "\n\na\n \nb",
+             "one\n\n'two'\n\n— three", "a.\u00a0\u00a0b", "a \x1c\nb", "end \n\n"]
+    assert list(TextEncoder(tokenizer_model()).encode_all(texts)) == [as_bytes(plain_ids(text)) for text in texts]
+
+
+def test_random_mixtures_of_words_and_white_space(plain_ids):
+    signs = [*"  \n\n\t\r.,;!?'-_\"(1aZé½²ß中я", "\u00a0", "\u3000", "\x1c", "\x85", "word", "The", "'s", "'ll", "12", "...", "  ",
+             "\n\n", "\r\n", "🙂", "e\u0301", "<|endoftext|>"]
+    random = np.random.default_rng(3)
+    texts = ["".join(signs[i] for i in random.integers(0, len(signs), random.integers(1, 14))) for _ in range(60_000)]
+    found = TextEncoder(tokenizer_model()).encode_all(texts)
+    assert [text for text, ids in zip(texts, found) if ids != as_bytes(plain_ids(text))] == []
+
+
 def test_every_id_is_packed_once(odd_documents, plain_ids):
     pieces = packing.pack_documents(odd_documents, window=64).collect()
     expected = sorted(as_bytes(plain_ids(row.text) + [1]) for row in odd_documents.collect())
