@@ -34,7 +34,9 @@ from starmart.llm.tables import read_table, texts
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Words, and pairs of tokens, remembered by one worker process; beyond that it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
+# Pieces that begin with the same bytes share what is known of these.
+STEM_BYTES = 5
 # Prefixes of a long piece are looked at in steps of this length, from the shortest on.
 STEP_BYTES = 100
 # Characters split at a time, which bounds the memory of a long text.
@@ -67,6 +69,7 @@ class Vocabulary:
         self.endings = {token[i:] for token in self.ranks for i in range(len(token))}
         # The first token of a text follows the empty string.
         self.neighbours = Remembered(lambda pair: self.joined(b"".join(pair)) == [*filter(None, pair)])
+        self.stems = Remembered(self._stem)
         self.pieces = Remembered(self._piece)
         self.words = Remembered(lambda word: b"".join([self.pieces[piece] for piece in PIECE.findall(word)]))
 
@@ -86,21 +89,29 @@ class Vocabulary:
     def last_token(self, data: bytes, end: int, known: dict[int, bytes]) -> bytes:
         """The token that the first ``end`` bytes of ``data`` end with.  ``known`` keeps
         those of all prefixes looked at, by length, and holds when ``data`` grows."""
-        if end not in known:
+        found = known.get(end)
+        if found is None:
             start = end - 1
             while start and data[start - 1:end] in self.endings:
                 start -= 1
-            while data[start:end] not in self.ranks or not self.neighbours[
-                    self.last_token(data, start, known), data[start:end]]:
+            while found is None:
+                token = data[start:end]
+                if token in self.ranks and self.neighbours[self.last_token(data, start, known), token]:
+                    found = known[end] = token
                 start += 1
-            known[end] = data[start:end]
-        return known[end]
+        return found
+
+    def _stem(self, stem: bytes) -> dict[int, bytes]:
+        known = {0: b""}
+        for end in range(1, len(stem) + 1):
+            self.last_token(stem, end, known)
+        return known
 
     def _piece(self, piece: str) -> bytes:
         data = piece.encode()
         if data in self.ranks:
             return self.ranks[data].to_bytes(4, "little")
-        known, end, ids = {0: b""}, len(data), []
+        known, end, ids = self.stems[data[:STEM_BYTES]].copy(), len(data), []
         for prefix in range(STEP_BYTES, end, STEP_BYTES):
             self.last_token(data, prefix, known)
         while end:
@@ -111,7 +122,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
-        for known in (self.neighbours, self.pieces, self.words):
+        for known in (self.neighbours, self.stems, self.pieces, self.words):
             if len(known) > REMEMBERED:
                 known.clear()
         encoded = EncodedText(self)

@@ -37,8 +37,8 @@ BLOCK_ENTRIES = 500_000
 # Terms that a merge holds of every run, and runs merged at a time.
 PART_TERMS = 500
 FAN_IN = 500
-# Occurring pairs of term and source compared by one task, and cells of its table at a time.
-SLICE_POSTINGS = 2_000_000
+# Occurring pairs of term and source compared together, and cells of their table at a time.
+SLICE_POSTINGS = 50_000
 CELLS = 2_000_000
 
 # Terms are runs of letters and non-ASCII characters; only A-Z become lower case.
@@ -244,7 +244,8 @@ def source_pairs(frequencies: DataFrame, groups: DataFrame) -> DataFrame:
     """Every source of a language (``source``) beside every other one (``item``), with the
     divergence of their terms.  A language without terms has 0 throughout."""
     n_postings = frequencies.agg(F.sum(F.size("sources"))).first()[0] or 0
-    slices = 1 + n_postings // SLICE_POSTINGS
+    # Every slice returns all pairs, so it should not hold less than that.
+    slices = 1 + n_postings // max(SLICE_POSTINGS, groups.count() ** 2)
     terms = frequencies.select("lang", F.pmod(F.xxhash64("term"), F.lit(slices)).alias("slice"), "sources", "counts")
     sides = groups.select("lang", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<long>")).alias("slice"),
                           "source", "size", "terms")
