@@ -22,7 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.encoding import Remembered
@@ -34,14 +34,17 @@ from starmart.llm.tables import read_table, texts
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Words, and pairs of tokens, remembered by one worker process; beyond that it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 # Pieces that begin with the same bytes share what is known of these.
 STEM_BYTES = 5
 # Prefixes of a long piece are looked at in steps of this length, from the shortest on.
 STEP_BYTES = 100
-# Characters split at a time, which bounds the memory of a long text.
+# Characters split at a time and returned together, which bounds the memory of a step.
 STEP_CHARS = 1_000_000
 
+ENCODED = pa.schema([("doc_id", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
+ENCODED_SQL = "doc_id long, token_ids array<int>, decoded binary"
+
 _vocabularies: dict[int, "Vocabulary"] = {}
 
 
@@ -165,45 +168,34 @@ class EncodedText:
         self.words[first:last] = WORD.findall(old[:start - begin] + text + old[stop - begin:])
 
 
-def token_ids(text: Column, ranks: str | None = None) -> Column:
-    """The ids of a text column as ``array<int>``; null stays null, and the empty
-    text has none.  ``ranks`` is the path of a file of ranks."""
-    content = vocabulary_ranks(ranks)
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = vocabulary(content)
-        for batch in batches:
-            found = [None if value is None else tokens.encode(value) for value in batch.to_pylist()]
-            ends = np.cumsum([0, *(len(ids or b"") // 4 for ids in found)], dtype="i4")
-            ids = pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), "<i4"))
-            yield pa.ListArray.from_arrays(pa.array(ends), ids, mask=pa.array([ids is None for ids in found]))
-
-    return encode(text)
-
-
-def token_bytes(ids: Column, ranks: str | None = None) -> Column:
-    """The bytes that a column of ids stands for; null stays null, and an id that is
-    not in the vocabulary is an error."""
-    content = vocabulary_ranks(ranks)
-
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = vocabulary(content)
+def _encode(ranks: bytes):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = vocabulary(ranks)
         for batch in batches:
-            yield pa.array([None if value is None else tokens.decode(value) for value in batch.to_pylist()], pa.binary())
-
-    return decode(ids)
+            at = 0
+            while at < batch.num_rows:
+                doc_ids, found, size = [], [], 0
+                while at < batch.num_rows and size < STEP_CHARS:
+                    text = batch["text"][at].as_py()
+                    doc_ids.append(batch["doc_id"][at])
+                    found.append(np.frombuffer(tokens.encode(text), "<i4"))
+                    size, at = size + len(text), at + 1
+                ends = np.cumsum([0, *map(len, found)], dtype="i4")
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                decoded = pa.array([tokens.decode(own.tolist()) for own in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), ids, decoded], schema=ENCODED)
+
+    return encode
 
 
 def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``decoded`` (the bytes the ids give back) of every document.
+    ``ranks`` is the path of a file of ranks.
 
     Null and empty texts have no ids; repeated rows and rows without an id are each
     encoded; further columns are ignored; no documents give no rows.
     """
-    encoded = texts(docs).select("doc_id", token_ids(F.col("text"), ranks).alias("token_ids"))
-    return encoded.withColumn("decoded", token_bytes(F.col("token_ids"), ranks))
+    return texts(docs).mapInArrow(_encode(vocabulary_ranks(ranks)), ENCODED_SQL)
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
