@@ -65,15 +65,15 @@ def assess_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", sales_rule_failure())
 
 
-def finish_clean(assessed: DataFrame) -> DataFrame:
-    """Steps 5-6 on the kept lines, in the clean-sales column layout."""
+def finish_clean(assessed: DataFrame, *more: str) -> DataFrame:
+    """Steps 5-6 on the kept lines, in the clean-sales column layout; ``more`` columns follow."""
     kept = assessed.filter(F.col("reason").isNull())
     out = kept.withColumns({
         **{c: F.coalesce(F.col(c), F.lit(UNKNOWN)) for c in DEMOGRAPHIC_COLUMNS},
         "order_date": F.col("_order_date"),
         "net_price": half_even("net_price", 4),
     })
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_CLEAN.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_CLEAN.fields], *more)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

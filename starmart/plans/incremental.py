@@ -20,25 +20,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.operators.dedup import mark_first_of_equal_rows, row_digest
 from starmart.plans import cleaning
 from starmart.plans.model import (
     Star, build_dim_customer, build_dim_product, build_fact_sales, calendar_from_bounds, conform,
 )
-from starmart.plans.pipeline import INGESTED, committed_segments, load_star, write_run
+from starmart.plans.pipeline import INGESTED, INGESTED_SCHEMA, committed_segments, load_star, write_run
 from starmart.plans.quality import validate
 from starmart.sources import commits
 from starmart.sources.raw import read_sales_export
-from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_EXPORT, STAR_TABLES
+from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
 from starmart.sources.star_files import read_csv_table, read_star_tables
 from starmart.sources.workspace import new_run_id
 from starmart.operators.joins import with_single_row
 
 STATUSES = ["loaded", "repeat", "rejected", "new"]
-# Columns of the ingested-lines memory kept with each run.
-INGESTED_SCHEMA = StructType([SALES_EXPORT["line_no"], *[SALES_EXPORT[c] for c in BUSINESS_COLUMNS]])
 
 
 def raw_business_columns():
@@ -196,13 +193,16 @@ FROM delta_ranked r LEFT JOIN delta_assessed a USING (line_no)"""
 DELTA_CLASSIFICATION_SQL = _delta_sql()
 
 
+def unseen_delta_sql() -> str:
+    """The delta rows that the export does not hold, as a relation."""
+    return (f"(SELECT * FROM sales_delta d WHERE NOT EXISTS (SELECT 1 FROM "
+            f"(SELECT DISTINCT {', '.join(BUSINESS_COLUMNS)} FROM sales_export) k WHERE {_loaded_join('d')}))")
+
+
 def _merged_fact_sql() -> str:
     from starmart.plans.cleaning import sales_clean_ctes
     from starmart.plans.model import star_ctes
-    biz = ", ".join(BUSINESS_COLUMNS)
-    unseen = (f"(SELECT * FROM sales_delta d WHERE NOT EXISTS (SELECT 1 FROM "
-              f"(SELECT DISTINCT {biz} FROM sales_export) k WHERE {_loaded_join('d')}))")
-    return f"""WITH {star_ctes()},{sales_clean_ctes(unseen, "delta")}
+    return f"""WITH {star_ctes()},{sales_clean_ctes(unseen_delta_sql(), "delta")}
 SELECT * FROM fact_sales
 UNION ALL
 SELECT CAST((SELECT count(*) FROM fact_sales) + row_number() OVER (ORDER BY line_no) AS BIGINT) AS SalesKey,

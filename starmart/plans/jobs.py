@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import cleaning, dashboard, incremental, measures, pricing, profiling, quality, reports
+from starmart.plans import cleaning, corrections, dashboard, incremental, measures, pricing, profiling, quality, reports
 from starmart.plans.measures import Slicers
 from starmart.plans.pipeline import BuiltStar, build_from_raw, load_star, reload_star
 from starmart.plans import projection
@@ -112,6 +112,12 @@ def delta_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.delta_classification(None, delta, built_star(spark, source_dir).deduped)
 
 
+def corrected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New lines of the delta export that differ from a loaded line in one column only."""
+    delta = read_sales_export(spark, table_path(source_dir, "sales_delta"))
+    return corrections.corrections_in_delta(built_star(spark, source_dir).deduped, delta)
+
+
 # -- cleaning ------------------------------------------------------------
 
 def sales_clean(spark, source_dir):

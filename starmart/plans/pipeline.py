@@ -25,19 +25,23 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.plans import cleaning
 from starmart.plans.model import Star, build_star, conform
 from starmart.plans.quality import control_totals, validate
 from starmart.sources import commits
+from starmart.sources.compaction import Storage, compact, parquet_storage
 from starmart.sources.raw import read_forecast_plan, read_sales_export
-from starmart.sources.schemas import BUSINESS_COLUMNS, STAR_TABLES
-from starmart.sources.star_files import read_star_tables, write_csv_table
+from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_EXPORT, STAR_TABLES
+from starmart.sources.star_files import read_csv_table, read_star_tables, write_csv_table
 from starmart.sources.workspace import ensure_checkpoint_dir, new_run_id
 
 log = logging.getLogger("starmart")
 
 INGESTED = "_ingested"
+# Columns of the ingested-lines memory kept with each run.
+INGESTED_SCHEMA = StructType([SALES_EXPORT["line_no"], *[SALES_EXPORT[c] for c in BUSINESS_COLUMNS]])
 # Table writes submitted at the same time (each is its own Spark job).
 PARALLEL_WRITES = 4
 LOAD_RESULT_SCHEMA = "table_name string, row_count bigint"
@@ -159,3 +163,11 @@ def reload_star(spark: SparkSession, base: str, register: bool = True) -> Star:
     if register:
         star.register()
     return star
+
+
+def compact_star(spark: SparkSession, base: str) -> bool:
+    """Merge the small segments that many loads have left in the star under ``base``;
+    returns False if there are none.  Readers keep the old ones until they read anew."""
+    csv = {name: Storage(lambda paths, schema=schema: read_csv_table(spark, paths, schema), write_csv_table)
+           for name, schema in STAR_TABLES.items()}
+    return bool(compact(spark, base, csv | {INGESTED: parquet_storage(spark, INGESTED_SCHEMA)}))

@@ -3,8 +3,7 @@
 A run writes each table into new folders (segments) of its own.  Only when
 every write has succeeded does it add one small Parquet file listing the
 segments of every table.  Readers take the newest committed run, so a run
-that fails half way is never seen, earlier output stays readable, and no
-folder is ever removed.  An append (an incremental load) commits a run whose
+that fails half way is never seen, and earlier output stays readable.  An append (an incremental load) commits a run whose
 list re-uses the earlier segments and adds new ones.
 """
 

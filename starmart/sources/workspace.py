@@ -3,7 +3,7 @@
 Jobs write below the shared folder the cluster names in
 ``spark.checkpoint.dir`` (every executor can reach it), falling back to the
 SQL warehouse folder when that setting is absent.  Each run writes into a
-new, uniquely named folder; nothing is ever deleted.
+new, uniquely named folder.  Only files that the same run wrote are ever removed.
 """
 
 import hashlib
@@ -103,3 +103,10 @@ def job_folder(spark: SparkSession, job: str, source: str, version: str = "") ->
 def new_run_id() -> str:
     """A sortable, unique run id: UTC time then random suffix."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has written itself."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)

@@ -33,7 +33,7 @@ from starmart.plans import cleaning
 from starmart.sources import commits
 from starmart.sources.raw import table_path
 from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_CLEAN, SALES_EXPORT
-from starmart.sources.workspace import job_folder
+from starmart.sources.workspace import input_version, job_folder
 
 LINES, QUARANTINE, DAILY = "lines", "quarantine", "daily"
 QUARANTINE_SCHEMA = "line_no bigint, reason string"
@@ -131,13 +131,11 @@ def daily_sales(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.sum("lines").cast("long").alias("lines"), F.sum("sales").cast(MONEY_SUM).alias("sales")))
 
 
-def _stream_base(spark: SparkSession, source_dir: str) -> str:
-    return job_folder(spark, "sales_stream", source_dir)
-
-
 def _run_for(spark: SparkSession, source_dir: str) -> str:
-    base = _stream_base(spark, source_dir)
-    run_sales_stream(spark, [table_path(source_dir, "sales_export"), table_path(source_dir, "sales_delta")], base)
+    """Stream both exports into a folder of their own: replaced files are another input."""
+    paths = [table_path(source_dir, "sales_export"), table_path(source_dir, "sales_delta")]
+    base = job_folder(spark, "sales_stream", source_dir, input_version(spark, *paths))
+    run_sales_stream(spark, paths, base)
     return base
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starmart.plans import cleaning, customer_history, incremental, jobs, measures, model, pricing, profiling, quality, reports
+from starmart.plans import (cleaning, corrections, customer_history, incremental, jobs, measures, model, pricing,
+                            profiling, quality, reports, sales_history)
 from starmart.plans.quality import StarValidationError
 from starmart.streaming import sales_stream
 from tests.oracle import compare
@@ -77,10 +78,12 @@ CASES = {
     "repeat_extraction_profile": (jobs.repeat_extraction_profile, profiling.REPEAT_EXTRACTION_PROFILE_SQL),
     "late_line_profile": (jobs.late_line_profile, profiling.LATE_LINE_PROFILE_SQL),
     "delta_classification": (jobs.delta_classification, incremental.DELTA_CLASSIFICATION_SQL),
+    "corrected_lines": (jobs.corrected_lines, corrections.CORRECTED_LINES_SQL),
     "star_build": (jobs.star_build, quality.STAR_TABLE_ROWS_SQL),
     "star_reload": (jobs.star_reload, model.FACT_SALES_SQL),
     "star_incremental_merge": (jobs.star_incremental_merge, incremental.MERGED_FACT_SALES_SQL),
     "customer_history": (customer_history.customer_history, customer_history.CUSTOMER_HISTORY_SQL),
+    "sales_history_compaction": (sales_history.sales_history_compaction, sales_stream.STREAM_CLEAN_LINES_SQL),
     "sales_stream_load": (sales_stream.sales_stream_load, sales_stream.STREAM_CLEAN_LINES_SQL),
     "stream_daily_sales": (sales_stream.stream_daily_sales, sales_stream.STREAM_DAILY_SALES_SQL),
 }

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from starmart.plans.cleaning import clean_sales
 from starmart.sources.schemas import SALES_EXPORT
-from starmart.streaming.sales_stream import daily_sales, run_sales_stream, stream_table
+from starmart.streaming.sales_stream import (
+    daily_sales, run_sales_stream, sales_stream_load, stream_daily_sales, stream_table,
+)
 from starmart.functions.money import to_money
 
 
@@ -55,3 +57,14 @@ def test_a_replayed_batch_writes_nothing_twice(spark, data_dir, scratch_dir):
     assert lines.count() == lines.select("line_no").distinct().count() == clean_sales(export).count()
     reasons = {r.reason for r in stream_table(spark, out, "quarantine").select("reason").distinct().collect()}
     assert reasons <= {"bad_date", "bad_quantity", "bad_price"} and reasons
+
+
+def test_a_replaced_export_gives_the_new_lines(spark, data_dir, scratch_dir):
+    export = spark.read.schema(SALES_EXPORT).parquet(f"{data_dir}/sf0.001/sales_export.parquet").persist()
+    export.limit(0).write.parquet(f"{scratch_dir}/sales_delta.parquet")
+    cut = export.agg(F.percentile_approx("line_no", 0.5)).first()[0]
+    for part in (export.where(F.col("line_no") <= cut), export.where(F.col("line_no") > cut)):
+        part.write.mode("overwrite").parquet(f"{scratch_dir}/sales_export.parquet")
+        expected = clean_sales(part)
+        assert _same(sales_stream_load(spark, scratch_dir), expected)
+        assert stream_daily_sales(spark, scratch_dir).agg(F.sum("lines")).first()[0] == expected.count()
