@@ -24,6 +24,11 @@ def date_key(col) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def utc_date(col) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / 86_400_000_000).cast("int"))
+
+
 def calendar_columns(col="Date") -> list:
     """The calendar attributes of a date column, in dimension order."""
     d = _c(col)

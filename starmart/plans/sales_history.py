@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import utc_date
 from starmart.plans import cleaning
 from starmart.sources.compaction import ROWS_PER_FILE, StoredTable
 from starmart.sources.raw import read_sales_export, table_path
@@ -26,9 +27,7 @@ def lines_with_extraction(exports: DataFrame) -> DataFrame:
 
 def load_by_month(table: StoredTable, lines: DataFrame) -> None:
     """Append ``lines`` in one load per calendar month (UTC) of ``extracted_at``, the earliest first."""
-    # Days since 1970 do not depend on the session's time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_micros("extracted_at") / 86_400_000_000).cast("int"))
-    dated = lines.withColumn("_month", F.date_format(day, "yyyy-MM")).persist(StorageLevel.MEMORY_AND_DISK)
+    dated = lines.withColumn("_month", F.date_format(utc_date("extracted_at"), "yyyy-MM")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for row in dated.select("_month").distinct().orderBy("_month").collect():
             table.append(dated.where(F.col("_month") == row["_month"]).select(*SALES_CLEAN.fieldNames()))

@@ -5,7 +5,7 @@ import pytest
 from starmart.plans import (cleaning, corrections, customer_history, incremental, jobs, measures, model, pricing,
                             profiling, quality, reports, sales_history)
 from starmart.plans.quality import StarValidationError
-from starmart.streaming import sales_stream
+from starmart.streaming import extraction_days, sales_stream
 from tests.oracle import compare
 
 CASES = {
@@ -85,6 +85,7 @@ CASES = {
     "customer_history": (customer_history.customer_history, customer_history.CUSTOMER_HISTORY_SQL),
     "sales_history_compaction": (sales_history.sales_history_compaction, sales_stream.STREAM_CLEAN_LINES_SQL),
     "sales_stream_load": (sales_stream.sales_stream_load, sales_stream.STREAM_CLEAN_LINES_SQL),
+    "stream_extraction_days": (extraction_days.stream_extraction_days, extraction_days.STREAM_EXTRACTION_DAYS_SQL),
     "stream_daily_sales": (sales_stream.stream_daily_sales, sales_stream.STREAM_DAILY_SALES_SQL),
 }
 
