@@ -24,6 +24,12 @@ def date_key(col) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def key_date(col) -> Column:
+    """The date of a yyyymmdd integer."""
+    key = _c(col)
+    return F.make_date(F.floor(key / 10_000).cast("int"), F.floor(key / 100).cast("int") % 100, key % 100)
+
+
 def utc_date(col) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / 86_400_000_000).cast("int"))

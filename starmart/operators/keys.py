@@ -1,57 +1,38 @@
 """Gap-free sequential keys and global dense ranks without a global window.
 
-A window with no PARTITION BY sends every row to one task.  Here the order
-column is cut into ordered buckets at approximate quantiles (a distributed
-sketch), each bucket is counted (a map-side partial aggregate yielding one row
-per bucket), a running sum over those few counts gives each bucket's offset,
-and rows are numbered inside their bucket by a window partitioned by bucket.
-Buckets follow the order, so offset + row number is the global position.
-
-The offsets table has at most ``max_buckets`` rows, a bound fixed here, so it
-is broadcast safely.  Ties in the bucketing column always fall in one bucket.
+A window with no PARTITION BY sends every row to one task.  Here a row's bucket is
+worked out from the value it is ordered by, each bucket is counted (a map-side partial
+aggregate yielding one row per bucket), a running sum over those few counts gives each
+bucket's offset, and rows are numbered inside their bucket by a window partitioned by
+bucket.  Buckets follow the order, so offset + row number is the global position.
+
+Nothing is counted or sampled while the plan is built.  Ties always fall in one bucket.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.operators.joins import null_safe_equal
-from starmart.sources.workspace import default_parallelism
 
-ROWS_PER_BUCKET = 1_000_000
-MIN_ROWS_PER_BUCKET = 10_000
-MAX_BUCKETS = 100_000
+# Whole numbers that share a bucket: as many line numbers are at most as many lines.
+ROWS_PER_BUCKET = 50_000
+# Amounts spread over orders of magnitude; those within 0.1% of each other share a bucket.
+BUCKETS_PER_E = 1000
 
 
-def _bucket_expr(col: Column, splits: list[float]) -> Column:
-    """Index of the quantile interval holding ``col`` (splits ascending).
-
-    Binary search written as nested CASE expressions, so it stays inside
-    whole-stage code generation and costs O(log n) comparisons per row.
-    """
-    def build(lo: int, hi: int) -> Column:
-        """CASE tree choosing among intervals lo..hi."""
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col < F.lit(splits[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(splits))
-
-
-def _with_bucket(df: DataFrame, value: Column, splits: list[float]) -> DataFrame:
-    """Add ``_bucket``: the quantile interval of ``value`` (nulls last)."""
-    filled = F.coalesce(value, F.lit(float("inf")))
-    if len(splits) <= 64:
-        return df.withColumn("_bucket", _bucket_expr(filled, splits).cast("int"))
-    from pyspark.ml.feature import Bucketizer
-    edges = [float("-inf")] + splits + [float("inf")]
-    staged = df.withColumn("_bucket_value", filled)
-    out = Bucketizer(splits=edges, inputCol="_bucket_value", outputCol="_bucket_d",
-                     handleInvalid="keep").transform(staged)
-    return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_value", "_bucket_d")
+def _with_bucket(df: DataFrame, column: str, descending: bool, rows_per_bucket: int) -> DataFrame:
+    """Add ``_bucket``, which grows with ``column`` (falls, if ``descending``); nulls come last."""
+    value = F.col(column)
+    if isinstance(df.schema[column].dataType, IntegralType):
+        bucket = F.floor(value / rows_per_bucket)
+    else:
+        value = value.cast("double")
+        bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_E)
+    bucket = bucket.cast("long")
+    return df.withColumn("_bucket", F.coalesce(-bucket if descending else bucket, F.lit(2**63 - 1)))
 
 
 def sequential_key(df: DataFrame, key: str, order: list[Column], bucket_col: str,
@@ -66,52 +47,22 @@ def sequential_key(df: DataFrame, key: str, order: list[Column], bucket_col: str
     each group (nulls form one group); buckets then split each group too, so
     a group holding a large share of the rows is still numbered by many tasks.
     """
-    tagged = _tag_buckets(df, bucket_col, descending, rows_per_bucket)
-    # Without groups the offsets table has at most MAX_BUCKETS rows.
-    return _number_tagged(tagged, key, order, start, broadcast_offsets=not groups, groups=tuple(groups))
-
-
-def _tag_buckets(df: DataFrame, bucket_col: str, descending: bool, rows_per_bucket: int) -> DataFrame:
-    """Add ``_bucket``: quantile intervals of ``bucket_col`` (reversed when
-    ``descending``), one count and at most one sketch pass over ``df``."""
-    stats = df.agg(F.count(F.lit(1)).alias("n")).first()
-    n = int(stats["n"])
-    # Enough buckets for the data, and at least one per core once each would
-    # still hold MIN_ROWS_PER_BUCKET rows, so the numbered table stays spread
-    # over the cluster instead of landing in one partition.
-    cores = default_parallelism(df.sparkSession)
-    wanted = max(math.ceil(n / rows_per_bucket), min(cores, n // MIN_ROWS_PER_BUCKET))
-    n_buckets = max(1, min(MAX_BUCKETS, wanted))
-    value = F.col(bucket_col).cast("double")
-    if descending:
-        value = -value
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        numeric = df.select(value.alias("_v")).filter(F.col("_v").isNotNull())
-        rel_err = max(0.25 / n_buckets, 1e-5)
-        splits = sorted(set(numeric.approxQuantile("_v", probs, rel_err)))
-        return _with_bucket(df, value, splits)
-    return df.withColumn("_bucket", F.lit(0))
+    return _number_tagged(_with_bucket(df, bucket_col, descending, rows_per_bucket), key, order, start, tuple(groups))
 
 
 def weight_before(df: DataFrame, out: str, order: list[Column], bucket_col: str, weight_col: str,
                   descending: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out``: the sum of ``weight_col`` over all rows before this one in
-    ``order`` (a running total, exclusive), computed per quantile bucket and
-    offset by the totals of earlier buckets, so no task holds every row.
-    ``order`` must be total and agree with ``bucket_col`` as in
-    ``sequential_key``."""
-    tagged = _tag_buckets(df, bucket_col, descending, rows_per_bucket)
+    ``order`` (a running total, exclusive), computed per bucket and offset by the
+    totals of earlier buckets, so no task holds every row.  ``order`` must be total
+    and agree with ``bucket_col`` as in ``sequential_key``."""
+    tagged = _with_bucket(df, bucket_col, descending, rows_per_bucket)
     totals = tagged.groupBy("_bucket").agg(F.sum(weight_col).alias("_w"))
     before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most MAX_BUCKETS rows.
-    offsets = F.broadcast(totals.select(
-        F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_w").over(before_bucket), F.lit(0)).alias("_offset")))
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_w").over(before_bucket), F.lit(0)).alias("_offset"))
     before_row = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = tagged.join(offsets, tagged["_bucket"] == offsets["_o_bucket"]).drop("_o_bucket")
-    return joined.withColumn(out, (F.col("_offset") + F.coalesce(F.sum(weight_col).over(before_row), F.lit(0)))
-                             .cast("long")).drop("_bucket", "_offset")
+    total = F.col("_offset") + F.coalesce(F.sum(weight_col).over(before_row), F.lit(0))
+    return tagged.join(offsets, "_bucket").withColumn(out, total.cast("long")).drop("_bucket", "_offset")
 
 
 def number_in_buckets(df: DataFrame, key: str, order: list[Column], bucket: Column,
@@ -119,16 +70,14 @@ def number_in_buckets(df: DataFrame, key: str, order: list[Column], bucket: Colu
     """Add ``key`` numbering rows gap-free in ``order``, given a bucket
     expression that is monotone in that order (e.g. a name's first code point).
 
-    Needs no action at planning time.  The offsets table has one row per
-    distinct bucket; its join is left to adaptive execution, which broadcasts
-    it once its real size is known to be small.
+    The offsets table has one row per distinct bucket; its join is left to
+    adaptive execution, which broadcasts it once its real size is known to be small.
     """
-    return _number_tagged(df.withColumn("_bucket", bucket), key, order, start,
-                          broadcast_offsets=False)
+    return _number_tagged(df.withColumn("_bucket", bucket), key, order, start)
 
 
 def _number_tagged(tagged: DataFrame, key: str, order: list[Column], start: int,
-                   broadcast_offsets: bool, groups: tuple = ()) -> DataFrame:
+                   groups: tuple = ()) -> DataFrame:
     part = [*groups, "_bucket"]
     counts = tagged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     # One row per (group, bucket): the running sum only sorts these counts.
@@ -136,8 +85,6 @@ def _number_tagged(tagged: DataFrame, key: str, order: list[Column], start: int,
     offsets = counts.select(
         *[F.col(c).alias(f"_o_{c}") for c in part],
         (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(start - 1)).alias("_offset"))
-    if broadcast_offsets:
-        offsets = F.broadcast(offsets)
     cond = null_safe_equal((tagged[c], offsets[f"_o_{c}"]) for c in part)
     joined = tagged.join(offsets, cond).drop(*[f"_o_{c}" for c in part])
     numbered = joined.withColumn(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import cleaning, corrections, dashboard, incremental, measures, pricing, profiling, quality, reports
+from starmart.plans import cleaning, corrections, dashboard, incremental, measures, pricing, profiling, quality, reach, reports
 from starmart.plans.measures import Slicers
 from starmart.plans.pipeline import BuiltStar, build_from_raw, load_star, reload_star
 from starmart.plans import projection
@@ -69,6 +69,12 @@ def _export(spark, source_dir):
     return read_sales_export(spark, table_path(source_dir, "sales_export"))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new folder and read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _plan(spark, source_dir):
     return read_forecast_plan(spark, table_path(source_dir, "forecast_plan"))
 
@@ -476,6 +482,31 @@ def discount_depth_by_brand(spark, source_dir):
     return pricing.discount_depth_by_brand(_star(spark, source_dir), prices)
 
 
+def price_change_effect(spark, source_dir):
+    """Each product's sales in the 28 days before and after a change of its list price."""
+    prices = read_parquet(spark, table_path(source_dir, "price_list"), schemas.PRICE_LIST)
+    return pricing.price_change_effect(_star(spark, source_dir), prices)
+
+
+def price_outliers_by_product(spark, source_dir):
+    """Each product's usual range of unit prices; the lines far outside it are written to a table."""
+    star = _star(spark, source_dir)
+    folder = f"{job_folder(spark, 'price_outliers', source_dir, _version(spark, source_dir))}/{new_run_id()}"
+    ranges = _written(pricing.price_ranges(star), f"{folder}/ranges")
+    return pricing.with_outliers(ranges, _written(pricing.outlying_lines(star, ranges), f"{folder}/outlying_lines"))
+
+
+def customer_reach(spark, source_dir):
+    """Estimated customers under every choice of slicers, from stored summaries."""
+    folder = f"{job_folder(spark, 'customer_reach', source_dir, _version(spark, source_dir))}/{new_run_id()}"
+    return reach.customer_reach(_written(reach.customer_summaries(_star(spark, source_dir)), folder))
+
+
+def trailing_product_sales(spark, source_dir):
+    """Each product's sales over the last 28 days against the 28 days before."""
+    return reports.trailing_product_sales(_star(spark, source_dir))
+
+
 def sales_change_bridge(spark, source_dir):
     """Each brand's change in sales by volume, price, new and dropped products."""
     return pricing.sales_change_bridge(_star(spark, source_dir))

@@ -173,6 +173,17 @@ def sliced_lines(star: Star, slicers: Slicers) -> DataFrame:
     return lines
 
 
+def sliced_sales(star: Star, slicers: Slicers) -> DataFrame:
+    """Sales passing the product and customer slicers, for measures that only add
+    amounts and look at years: lines are summed per customer, product and year before
+    they meet the slicers, so a reseller's many lines arrive as few rows."""
+    if slicers.products(star) is None and slicers.customers(star) is None:
+        return star.fact_sales
+    new_year = (line_year() * 10_000 + 101).cast("int").alias("DateKey")
+    summed = star.fact_sales.groupBy("ProductKey", "CustomerKey", new_year).agg(sales_sum().alias("SalesAmount"))
+    return sliced_lines(replace(star, fact_sales=summed), slicers)
+
+
 def slice_star(star: Star, slicers: Slicers) -> Star:
     """The star as a report under ``slicers`` sees it.  Shares keep referring to
     the sales of all brands and categories."""
@@ -193,7 +204,7 @@ def slicer_context_summary(star: Star, slicers: Slicers = Slicers(),
     The fixed-year measures ignore only the year slicer; the plan is filtered
     by the brands, countries and years visible through the slicers.
     """
-    lines = sliced_lines(star, slicers)
+    lines = sliced_sales(star, slicers)
     year = line_year()
     sales = lines.agg(
         sales_sum(when=slicers.year_condition()).alias("total_sales"),

@@ -1,16 +1,23 @@
-"""Price questions: how far sales stray from list prices, and how much of a
-brand's change in sales comes from price and how much from volume."""
+"""Price questions: how far sales stray from list prices and from a product's usual
+price, what a price change did to demand, and how much of a brand's change in sales
+comes from price and how much from volume."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import date_key
+from starmart.functions.calendar import date_key, key_date
 from starmart.functions.money import MONEY_SUM, money_sum, to_money
+from starmart.operators.joins import with_single_row
 from starmart.plans.measures import BASE_YEAR, CURRENT_YEAR, in_years, line_month_key, sales_sum, year_month_text
 from starmart.plans.model import Star, star_query
 
+# Days compared before and after a change of price.
+EFFECT_DAYS = 28
+# Quantiles are off by one part in so many lines at most.
+QUANTILE_ACCURACY = 1000
+
 
 def _volume_effect() -> Column:
     """(q1 - q0) * s0 / q0, rounded to cents, halves away from zero.  Worked out
@@ -44,16 +51,71 @@ def sales_change_bridge(star: Star, current: int = CURRENT_YEAR, base: int = BAS
         *[F.coalesce(money_sum(amount), F.lit(0)).cast(MONEY_SUM).alias(name) for name, amount in steps.items()])
 
 
-def price_periods(price_list: DataFrame) -> DataFrame:
-    """Each product's list prices with the days they hold, as yyyymmdd keys from
-    ``first_day`` to before ``end_day`` (null: still valid).  Of several entries
-    for a day the last one counts; entries without a day or a positive price don't."""
+def daily_prices(price_list: DataFrame) -> DataFrame:
+    """The list price that each product got on a day.  Of several entries for a day the
+    last one counts; entries without a day or a positive price don't."""
     usable = price_list.filter(F.col("valid_from").isNotNull() & (F.col("list_price") > 0)
                                & ~F.isnan("list_price"))
-    per_day = usable.groupBy("product_key", "valid_from").agg(F.max_by("list_price", "price_no").alias("list_price"))
+    return usable.groupBy("product_key", "valid_from").agg(F.max_by("list_price", "price_no").alias("list_price"))
+
+
+def price_periods(price_list: DataFrame) -> DataFrame:
+    """Each product's list prices with the days they hold, as yyyymmdd keys from
+    ``first_day`` to before ``end_day`` (null: still valid)."""
     following = F.lead(date_key("valid_from")).over(Window.partitionBy("product_key").orderBy("valid_from"))
-    return per_day.select(F.col("product_key").alias("ProductKey"), "list_price",
-                          date_key("valid_from").alias("first_day"), following.alias("end_day"))
+    return daily_prices(price_list).select(F.col("product_key").alias("ProductKey"), "list_price",
+                                           date_key("valid_from").alias("first_day"), following.alias("end_day"))
+
+
+def price_change_effect(star: Star, price_list: DataFrame, days: int = EFFECT_DAYS) -> DataFrame:
+    """Units and sales of a product in the ``days`` before and from each change of its list price.
+
+    Sales are summed per product and day first, so a change meets at most twice
+    ``days`` rows, however many lines the product has.  ``complete`` tells whether all
+    these days lie within the sales.
+    """
+    old = F.lag("list_price").over(Window.partitionBy("product_key").orderBy("valid_from"))
+    changes = daily_prices(price_list).withColumn("old_price", old).where("old_price <> list_price")
+    daily = star.fact_sales.groupBy("ProductKey", "DateKey").agg(F.sum("Quantity").alias("units"), sales_sum().alias("sales"))
+    offset = F.date_diff(key_date("DateKey"), "valid_from")
+    near = (F.col("product_key") == F.col("ProductKey")) & offset.between(-days, days - 1)
+    before, after = offset < 0, offset >= 0
+    effects = changes.join(daily, near, "left").groupBy(
+        "product_key", "valid_from", "old_price", F.col("list_price").alias("new_price")).agg(
+        *(F.coalesce(F.sum(F.when(when, F.col("units"))), F.lit(0)).cast("long").alias(f"units_{name}")
+          for name, when in (("before", before), ("after", after))),
+        *(F.coalesce(money_sum(F.when(when, F.col("sales"))), F.lit(0)).cast(MONEY_SUM).alias(f"sales_{name}")
+          for name, when in (("before", before), ("after", after))))
+    bounds = star.fact_sales.agg(key_date(F.min("DateKey")).alias("first"), key_date(F.max("DateKey")).alias("last"))
+    complete = (F.date_sub("valid_from", days) >= F.col("first")) & (F.date_add("valid_from", days - 1) <= F.col("last"))
+    return with_single_row(effects, bounds).select(
+        F.col("product_key").alias("ProductKey"), "valid_from", "old_price", "new_price", "units_before", "units_after",
+        "sales_before", "sales_after", F.coalesce(complete, F.lit(False)).alias("complete"))
+
+
+def price_ranges(star: Star) -> DataFrame:
+    """The usual unit prices of every product: extremes, and quantiles whose rank is off by
+    0.1% of the lines at most.  Tasks summarise their own lines, so a bestseller's
+    lines never gather."""
+    price = F.col("NetPrice")
+    quantiles = F.percentile_approx(price, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("q")
+    return star.fact_sales.groupBy("ProductKey").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(price).alias("lowest"), quantiles, F.max(price).alias("highest")).select(
+        "ProductKey", "lines", "lowest", F.col("q")[0].alias("p05"), F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("p95"), "highest")
+
+
+def outlying_lines(star: Star, ranges: DataFrame) -> DataFrame:
+    """Sales lines priced below half or above twice their product's median.  Products
+    whose extremes are within that are left out before their lines are joined."""
+    medians = ranges.where("lowest < median / 2 OR highest > median * 2").select("ProductKey", "median")
+    return star.fact_sales.join(medians, "ProductKey").where("NetPrice < median / 2 OR NetPrice > median * 2")
+
+
+def with_outliers(ranges: DataFrame, outlying: DataFrame) -> DataFrame:
+    """``ranges`` with the number of each product's outlying lines."""
+    counts = outlying.groupBy("ProductKey").agg(F.count(F.lit(1)).alias("outliers"))
+    return ranges.join(counts, "ProductKey", "left").na.fill(0, ["outliers"])
 
 
 def discount_depth_by_brand(star: Star, price_list: DataFrame) -> DataFrame:
@@ -117,3 +179,22 @@ sums AS (
   FROM lines GROUP BY ALL)
 SELECT Brand, YearMonth, sales, list_sales,
        1 - CAST(sales AS DOUBLE) / nullif(CAST(list_sales AS DOUBLE), 0) AS discount, unpriced_lines FROM sums""")
+
+
+PRICE_CHANGE_EFFECT_SQL = star_query(f""",
+entries AS (
+  SELECT product_key, valid_from, arg_max(list_price, price_no) AS new_price FROM price_list
+  WHERE valid_from IS NOT NULL AND list_price > 0 AND NOT isnan(list_price) GROUP BY ALL),
+changes AS (
+  SELECT *, lag(new_price) OVER (PARTITION BY product_key ORDER BY valid_from) AS old_price FROM entries),
+lines AS (SELECT *, strptime(CAST(DateKey AS VARCHAR), '%Y%m%d')::DATE AS day FROM fact_sales)
+SELECT c.product_key AS ProductKey, valid_from, old_price, new_price,
+       CAST(coalesce(sum(Quantity) FILTER (WHERE day < valid_from), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(Quantity) FILTER (WHERE day >= valid_from), 0) AS BIGINT) AS units_after,
+       CAST(coalesce(sum(SalesAmount) FILTER (WHERE day < valid_from), 0) AS DECIMAL(28,2)) AS sales_before,
+       CAST(coalesce(sum(SalesAmount) FILTER (WHERE day >= valid_from), 0) AS DECIMAL(28,2)) AS sales_after,
+       coalesce(valid_from - {EFFECT_DAYS} >= (SELECT min(day) FROM lines)
+                AND valid_from + {EFFECT_DAYS - 1} <= (SELECT max(day) FROM lines), false) AS complete
+FROM changes c LEFT JOIN lines l ON l.ProductKey = c.product_key
+     AND day >= valid_from - {EFFECT_DAYS} AND day < valid_from + {EFFECT_DAYS}
+WHERE old_price <> new_price GROUP BY ALL""")

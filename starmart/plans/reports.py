@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import key_date
 from starmart.functions.money import MONEY_SUM, safe_ratio
 from starmart.operators.keys import dense_rank_desc, sequential_key, weight_before
 from starmart.plans.cleaning import sql_whitespace
@@ -97,11 +98,6 @@ def top_products_by_category(star: Star, n: int = 10) -> DataFrame:
     return _with_share(ranked, star).select("Category", "ProductName", "sales", "rank", "share")
 
 
-def _key_to_date(col: str) -> F.Column:
-    """The date of a yyyymmdd key."""
-    return F.to_date(F.col(col).cast("string"), "yyyyMMdd")
-
-
 def customer_totals(star: Star) -> DataFrame:
     """Per customer with lines: spend, quantity, lines, first and last dates."""
     per_customer = fact_rollup(star.fact_sales, ["CustomerKey"],
@@ -109,8 +105,8 @@ def customer_totals(star: Star) -> DataFrame:
                                lines=F.count(F.lit(1)), first_key=F.min("DateKey"),
                                last_key=F.max("DateKey"))
     return per_customer.select("CustomerKey", "spend", "quantity", "lines",
-                               _key_to_date("first_key").alias("first_date"),
-                               _key_to_date("last_key").alias("last_date"))
+                               key_date("first_key").alias("first_date"),
+                               key_date("last_key").alias("last_date"))
 
 
 def top_customer_keys(star: Star, n: int = 10) -> DataFrame:
@@ -196,7 +192,7 @@ def customer_value_scores(star: Star) -> DataFrame:
         F.sum("spend").cast(MONEY_SUM).alias("spend"))
     overall = star.fact_sales.agg(F.max("DateKey").alias("_end"))
     scored = with_single_row(totals, overall).select(
-        "CustomerKey", F.date_diff(_key_to_date("_end"), _key_to_date("_last")).alias("recency_days"), "order_days", "spend").checkpoint()
+        "CustomerKey", F.date_diff(key_date("_end"), key_date("_last")).alias("recency_days"), "order_days", "spend").checkpoint()
     customers = scored.agg(F.count(F.lit(1)).alias("_customers"))
     result = scored
     for measure, score, most_is_worst in (("recency_days", "recency_score", True),
@@ -325,6 +321,24 @@ def product_monthly_sales(star: Star) -> DataFrame:
         "ProductName", year_month_text(F.col("ym")).alias("YearMonth"), "sales", "quantity", "lines")
 
 
+def trailing_product_sales(star: Star, days: int = 28) -> DataFrame:
+    """Per product and day with sales: sales of the last ``days`` calendar days, of as many
+    before those, and the change.
+
+    Lines are summed per day first.  A window then holds one product's days, so the
+    calendar bounds it however many lines the product has.
+    """
+    daily = star.fact_sales.groupBy("ProductKey", "DateKey").agg(sales_sum().alias("sales")).select(
+        "ProductKey", key_date("DateKey").alias("Date"), "sales")
+    by_day = Window.partitionBy("ProductKey").orderBy(F.unix_date("Date"))
+    trailing = daily.withColumns({
+        f"sales_{days}d": F.sum("sales").over(by_day.rangeBetween(1 - days, 0)).cast(MONEY_SUM),
+        f"sales_prior_{days}d": F.sum("sales").over(by_day.rangeBetween(1 - 2 * days, -days))})
+    now, prior = F.col(f"sales_{days}d"), F.coalesce(f"sales_prior_{days}d", F.lit(0)).cast(MONEY_SUM)
+    return trailing.select("ProductKey", "Date", now, prior.alias(f"sales_prior_{days}d"),
+                           safe_ratio(now - prior, prior).alias("change"))
+
+
 def country_monthly_sales(star: Star) -> DataFrame:
     """Monthly sales, quantity and lines per customer country."""
     per = fact_rollup(star.fact_sales, ["CustomerKey", line_month_key().alias("ym")])
@@ -721,3 +735,13 @@ running AS (
   SELECT *, {sql_money("sum(forecast) OVER w")} AS forecast_to_date, {sql_money("sum(actual) OVER w")} AS actual_to_date
   FROM months WINDOW w AS (PARTITION BY CountryRegion, Brand ORDER BY Month))
 SELECT *, {sql_ratio("(actual_to_date - forecast_to_date)", "forecast_to_date")} AS variance_to_date FROM running""")
+
+TRAILING_PRODUCT_SALES_SQL = _sql("""days AS (
+  SELECT ProductKey, strptime(CAST(DateKey AS VARCHAR), '%Y%m%d')::DATE AS Date, sum(SalesAmount) AS sales
+  FROM fact_sales GROUP BY ALL),
+sums AS (
+  SELECT a.ProductKey, a.Date, sum(b.sales) FILTER (WHERE b.Date > a.Date - 28) AS s,
+         coalesce(sum(b.sales) FILTER (WHERE b.Date <= a.Date - 28), 0) AS p
+  FROM days a JOIN days b ON a.ProductKey = b.ProductKey AND b.Date <= a.Date AND b.Date > a.Date - 56 GROUP BY ALL)
+SELECT ProductKey, Date, CAST(s AS DECIMAL(28,2)) AS sales_28d, CAST(p AS DECIMAL(28,2)) AS sales_prior_28d,
+       CASE WHEN p = 0 THEN 0 ELSE CAST(s - p AS DOUBLE) / CAST(p AS DOUBLE) END AS change FROM sums""")

@@ -4,7 +4,8 @@ CSV cannot tell an empty string from a null on its own.  Spark writes null as
 an empty field and the empty string as a quoted ``""``; on reading, quoted
 empty fields are mapped to a marker first and then back to ``""``, so both
 survive.  Values with commas, quotes, line breaks or outer white space are
-quoted and escaped by doubling quotes; reading uses multi-line parsing.
+quoted and escaped by doubling quotes.  Text may hold line breaks, so a file with text
+columns is read by one task; facts have none, and several tasks share a file.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ def read_csv_table(spark: SparkSession, paths: list[str] | str, schema) -> DataF
     """
     if isinstance(paths, str):
         paths = [paths]
+    has_text = any(isinstance(f.dataType, StringType) for f in schema.fields)
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
-          .option("multiLine", True).option("enforceSchema", False)
+          .option("multiLine", has_text).option("enforceSchema", False)
           .option("mode", "FAILFAST").option("emptyValue", _EMPTY_MARKER)
           .csv(paths))
     fixes = {f.name: F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators import keys
 from starmart.operators.keys import dense_rank_desc, number_in_buckets, sequential_key
 
 
@@ -25,8 +24,7 @@ def test_sequential_key_matches_global_numbering(spark, rows_per_bucket):
     assert got == _global(df, [F.col("line_no")])
 
 
-def test_sequential_key_with_many_quantile_splits(spark, monkeypatch):
-    monkeypatch.setattr(keys, "MAX_BUCKETS", 500)
+def test_sequential_key_over_many_buckets(spark):
     df = spark.range(0, 20_000).select((F.col("id") * 3 + 1).alias("v")).repartition(7)
     out = sequential_key(df, "k", [F.col("v")], "v", rows_per_bucket=100, start=11)
     got = out.select(F.min("k"), F.max("k"), F.count_distinct("k"),
@@ -87,3 +85,24 @@ def test_weight_before_is_an_exclusive_running_total(spark):
         want[v] = running
         running += w
     assert got == want
+
+
+def test_amounts_of_every_size_keep_their_order(spark):
+    rng = random.Random(12)
+    amounts = [rng.choice((-1, 1)) * rng.random() * 10 ** rng.randint(-3, 12) for _ in range(800)] + [0.0, 1e-9, None]
+    df = spark.createDataFrame(list(enumerate(amounts)), "id long, v double").repartition(5)
+    for descending, order in ((False, F.col("v").asc_nulls_last()), (True, F.col("v").desc_nulls_last())):
+        out = sequential_key(df, "k", [order, F.col("id")], "v", descending=descending)
+        assert {r.id: r.k for r in out.collect()} == _global(df, [order, F.col("id")])
+
+
+def test_no_job_runs_while_a_fact_is_planned(spark, data_dir):
+    from starmart.plans.model import build_fact_sales
+    from starmart.sources.schemas import SALES_CLEAN
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "planning")
+    try:
+        build_fact_sales(spark.range(10).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SALES_CLEAN)))
+        assert not jobs.getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -86,3 +86,18 @@ def test_damaged_or_missing_json_fails(spark, scratch_dir):
         raw.load_plan_json(spark, scratch_dir).collect()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         raw.load_plan_json(spark, f"{scratch_dir}/absent")
+
+
+def test_a_large_fact_file_is_read_by_several_tasks(spark, scratch_dir):
+    from starmart.sources.schemas import FACT_SALES
+    from starmart.sources.star_files import read_csv_table, write_csv_table
+    lines = spark.range(20_000).selectExpr(*(f"CAST(id AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_SALES))
+    write_csv_table(lines.coalesce(1), f"{scratch_dir}/fact_sales")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        read = read_csv_table(spark, f"{scratch_dir}/fact_sales", FACT_SALES)
+        assert len(read.inputFiles()) == 1 and read.rdd.getNumPartitions() > 4
+        assert read.exceptAll(lines).isEmpty() and read.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
