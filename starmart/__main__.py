@@ -3,7 +3,7 @@
     python -m starmart JOB SOURCE_DIR [--out PATH] [--rows N]
     spark-submit --py-files starmart.zip starmart/__main__.py JOB SOURCE_DIR --out PATH
 
-SOURCE_DIR holds sales_export, sales_delta and forecast_plan as Parquet.
+SOURCE_DIR holds the input tables as Parquet.
 Without --out the first rows of the result are shown; with --out the result
 is written as Parquet to a new folder (an existing folder is an error).
 """
@@ -14,11 +14,14 @@ import argparse
 import inspect
 import sys
 
-from starmart.plans import jobs
-from starmart.streaming import sales_stream
+from starmart.plans import closing, customer_history, jobs, sales_history
+from starmart.streaming import alerts, extraction_days, sales_stream
 
-STREAM_JOBS = {"sales_stream_load": sales_stream.sales_stream_load,
-               "stream_daily_sales": sales_stream.stream_daily_sales}
+# Jobs that keep tables of their own from export to export.
+LASTING_JOBS = {job.__name__: job for job in (
+    sales_stream.sales_stream_load, sales_stream.stream_daily_sales, extraction_days.stream_extraction_days,
+    alerts.stream_price_alerts, alerts.stream_quiet_customers, customer_history.customer_history,
+    sales_history.sales_history_compaction, closing.month_end_close)}
 
 
 def available_jobs() -> dict:
@@ -27,7 +30,7 @@ def available_jobs() -> dict:
              if fn.__module__ == jobs.__name__ and not name.startswith("_")
              and name not in ("built_star", "forget_star")
              and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]}
-    found.update(STREAM_JOBS)
+    found.update(LASTING_JOBS)
     return found
 
 

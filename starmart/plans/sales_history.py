@@ -18,11 +18,15 @@ from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_CLEAN
 from starmart.sources.workspace import input_version, job_folder, new_run_id
 
 
+def first_extractions(exports: DataFrame) -> DataFrame:
+    """One row per distinct business line, with ``line_no`` and ``extracted_at`` of its first row."""
+    return exports.groupBy(*BUSINESS_COLUMNS).agg(F.min("line_no").alias("line_no"),
+                                                  F.min_by("extracted_at", "line_no").alias("extracted_at"))
+
+
 def lines_with_extraction(exports: DataFrame) -> DataFrame:
     """The clean lines of all exports together, with ``extracted_at`` of the row that was kept."""
-    first = exports.groupBy(*BUSINESS_COLUMNS).agg(F.min("line_no").alias("line_no"),
-                                                   F.min_by("extracted_at", "line_no").alias("extracted_at"))
-    return cleaning.finish_clean(cleaning.assess_lines(first), "extracted_at")
+    return cleaning.finish_clean(cleaning.assess_lines(first_extractions(exports)), "extracted_at")
 
 
 def load_by_month(table: StoredTable, lines: DataFrame) -> None:

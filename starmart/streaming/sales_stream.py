@@ -35,12 +35,13 @@ from starmart.sources.raw import table_path
 from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_CLEAN, SALES_EXPORT
 from starmart.sources.workspace import input_version, job_folder
 
-LINES, QUARANTINE, DAILY = "lines", "quarantine", "daily"
+LINES, QUARANTINE, DAILY, CUSTOMER_DAYS = "lines", "quarantine", "daily", "customer_days"
 QUARANTINE_SCHEMA = "line_no bigint, reason string"
 DAILY_SCHEMA = "order_date date, lines bigint, sales decimal(28,2)"
+CUSTOMER_DAYS_SCHEMA = "customer_key bigint, order_date date, sales decimal(28,2)"
 
 
-def _file_pattern(path: str) -> str:
+def file_pattern(path: str) -> str:
     """A glob for a location: patterns stay as given; a plain path becomes a
     glob matching exactly it (file streams take a glob or a folder, not a
     single file path)."""
@@ -58,7 +59,7 @@ def line_stream(spark: SparkSession, paths: list[str], max_files_per_trigger: in
     reader = spark.readStream.schema(SALES_EXPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    streams = [reader.parquet(_file_pattern(p)) for p in paths]
+    streams = [reader.parquet(file_pattern(p)) for p in paths]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -89,8 +90,11 @@ def _process_batch(spark: SparkSession, base: str, updates: DataFrame, batch_id:
         (clean.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"),
                                          F.sum(to_money("quantity", "net_price")).cast(MONEY_SUM).alias("sales"))
          .write.mode("errorifexists").parquet(f"{folder}/{DAILY}"))
+        (clean.groupBy("customer_key", "order_date")
+         .agg(F.sum(to_money("quantity", "net_price")).cast(MONEY_SUM).alias("sales"))
+         .write.mode("errorifexists").parquet(f"{folder}/{CUSTOMER_DAYS}"))
         commits.commit(spark, base, run_id,
-                       [commits.Segment(t, f"{folder}/{t}", None) for t in (LINES, QUARANTINE, DAILY)])
+                       [commits.Segment(t, f"{folder}/{t}", None) for t in (LINES, QUARANTINE, DAILY, CUSTOMER_DAYS)])
     finally:
         assessed.unpersist()
 
@@ -118,7 +122,8 @@ def run_sales_stream(spark: SparkSession, paths: list[str], base: str,
 
 def stream_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """A committed output table of the stream (union of committed batches)."""
-    schema = {LINES: SALES_CLEAN, QUARANTINE: QUARANTINE_SCHEMA, DAILY: DAILY_SCHEMA}[table]
+    schema = {LINES: SALES_CLEAN, QUARANTINE: QUARANTINE_SCHEMA, DAILY: DAILY_SCHEMA,
+              CUSTOMER_DAYS: CUSTOMER_DAYS_SCHEMA}[table]
     paths = commits.segments_of(spark, base, table)
     if not paths:
         return spark.createDataFrame([], schema)
@@ -131,7 +136,7 @@ def daily_sales(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.sum("lines").cast("long").alias("lines"), F.sum("sales").cast(MONEY_SUM).alias("sales")))
 
 
-def _run_for(spark: SparkSession, source_dir: str) -> str:
+def stream_exports(spark: SparkSession, source_dir: str) -> str:
     """Stream both exports into a folder of their own: replaced files are another input."""
     paths = [table_path(source_dir, "sales_export"), table_path(source_dir, "sales_delta")]
     base = job_folder(spark, "sales_stream", source_dir, input_version(spark, *paths))
@@ -141,26 +146,27 @@ def _run_for(spark: SparkSession, source_dir: str) -> str:
 
 def sales_stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the export then the delta export; the clean lines written."""
-    return stream_table(spark, _run_for(spark, source_dir), LINES)
+    return stream_table(spark, stream_exports(spark, source_dir), LINES)
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the export then the delta export; daily totals of clean lines."""
-    return daily_sales(spark, _run_for(spark, source_dir))
+    return daily_sales(spark, stream_exports(spark, source_dir))
 
 
 # ---------------------------------------------------------------------------
 # The stream's final result stated in SQL (DuckDB dialect): it equals batch
 # cleaning of the two exports taken together in line order.
 
-def _stream_sql(select: str) -> str:
+def stream_sql(select: str) -> str:
+    """A query over ``sales_clean``: the clean lines of both exports."""
     from starmart.plans.cleaning import sales_clean_ctes
     both = "(SELECT * FROM sales_export UNION ALL SELECT * FROM sales_delta)"
     return f"WITH {sales_clean_ctes(both)}\n{select}"
 
 
-STREAM_CLEAN_LINES_SQL = _stream_sql("SELECT * FROM sales_clean")
+STREAM_CLEAN_LINES_SQL = stream_sql("SELECT * FROM sales_clean")
 
-STREAM_DAILY_SALES_SQL = _stream_sql("""SELECT order_date, CAST(count(*) AS BIGINT) AS lines,
+STREAM_DAILY_SALES_SQL = stream_sql("""SELECT order_date, CAST(count(*) AS BIGINT) AS lines,
        CAST(sum(CAST(round_even(quantity * net_price * 100, 0) / 100 AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS sales
 FROM sales_clean GROUP BY 1""")

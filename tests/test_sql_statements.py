@@ -2,10 +2,10 @@
 
 import pytest
 
-from starmart.plans import (cleaning, corrections, customer_history, incremental, jobs, measures, model, pricing,
+from starmart.plans import (cleaning, closing, corrections, customer_history, incremental, jobs, measures, model, pricing,
                             profiling, quality, reports, sales_history)
 from starmart.plans.quality import StarValidationError
-from starmart.streaming import extraction_days, sales_stream
+from starmart.streaming import alerts, extraction_days, sales_stream
 from tests.oracle import compare
 
 CASES = {
@@ -87,6 +87,9 @@ CASES = {
     "customer_history": (customer_history.customer_history, customer_history.CUSTOMER_HISTORY_SQL),
     "sales_history_compaction": (sales_history.sales_history_compaction, sales_stream.STREAM_CLEAN_LINES_SQL),
     "sales_stream_load": (sales_stream.sales_stream_load, sales_stream.STREAM_CLEAN_LINES_SQL),
+    "month_end_close": (closing.month_end_close, closing.MONTH_END_CLOSE_SQL),
+    "stream_price_alerts": (alerts.stream_price_alerts, alerts.STREAM_PRICE_ALERTS_SQL),
+    "stream_quiet_customers": (alerts.stream_quiet_customers, alerts.STREAM_QUIET_CUSTOMERS_SQL),
     "stream_extraction_days": (extraction_days.stream_extraction_days, extraction_days.STREAM_EXTRACTION_DAYS_SQL),
     "stream_daily_sales": (sales_stream.stream_daily_sales, sales_stream.STREAM_DAILY_SALES_SQL),
 }
