@@ -107,13 +107,14 @@ class TextEncoder:
             return self._word(part, SPACE)
         if not part or part[-1].isspace():
             return None
+        if part[:-1].isalpha():
+            return self.after_space[part[:-1]] + self.between_words[part[-1]]
         runs = LETTERS_OR_NOT.findall(part)
         if "'" in part or not all(run.isalpha() for run in runs[not part[0].isalpha()::2]):
             return self._ids([" " + part])[0]
         ids = []
         if runs[0].isalpha():
-            first = runs.pop(0)
-            ids.append(self.after_space.get(first) or self._word(first, SPACE))
+            ids.append(self.after_space[runs.pop(0)])
         else:
             runs[0] = " " + runs[0]
         for i, run in enumerate(runs, 1):
