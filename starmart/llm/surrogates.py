@@ -1,9 +1,11 @@
 """Replacing personal data by surrogates of the same kind and format.
 
-Surrogates are derived from a keyed digest of the original, so a person or number
-is replaced alike in every document.  A check over the whole corpus finds
-surrogates that two originals would share, or that are originals themselves, and
-derives others for them.
+Surrogates are derived from a keyed digest of the original's normal form: digits
+without their spacing, addresses in lower case, names with one title per gender.  So a
+person or number is replaced alike in every document and spelling, and the surrogate
+takes on the format of each mention.  A check over the whole corpus finds surrogates
+that two originals would share, or that are originals themselves, and derives others
+for them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ PHONE = (r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{
          r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)")
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 WOMEN, MEN = "Mrs|Ms|Miss|Madam|Frau|г-жа|госпожа", "Mr|Mister|Sir|Herr|г-н|господин"
-NAME = rf"(?<!\w)(?:{WOMEN}|{MEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\w)"
+# Also O'Neil, McDonald and Smith-Jones.
+NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)*"
+NAME = rf"(?<!\w)(?:{WOMEN}|{MEN})\.? {NAME_WORD}(?: {NAME_WORD})?(?!\w)"
 ENTITY = "|".join((EMAIL, ADDRESS, CARD, PHONE, SOCIAL, NAME))
 
 # Given names by script and gender, and the sounds that surnames consist of.
@@ -55,10 +59,32 @@ def _sounds(number: Column, script: str, count: int) -> Column:
     return F.concat(*(sounds[F.pmod(F.shiftright(number, 12 * i), F.lit(size)).cast("int")] for i in range(count)))
 
 
+def _country_code(entity: Column) -> Column:
+    return F.regexp_extract(entity, r"^\+\d{1,3}", 0)
+
+
+def normal_form(entity: Column, kind: Column) -> Column:
+    """What all spellings of one person, number or address have in common."""
+    rest = F.regexp_replace(F.substring(entity, F.length(_country_code(entity)) + 1, F.length(entity)), "[^0-9]", "")
+    name = F.regexp_replace(F.regexp_replace(entity, rf"^(?:{MEN})\.? ", "Mr "), rf"^(?:{WOMEN})\.? ", "Mrs ")
+    return (F.when(kind == "email", F.lower(entity)).when(kind == "address", entity).when(kind == "name", name)
+            .otherwise(F.concat_ws(" ", F.nullif(_country_code(entity), F.lit("")), rest)))
+
+
+def in_format(surrogate: Column, entity: Column, kind: Column) -> Column:
+    """A surrogate with the title, or the spacing of digits, of the mention it replaces."""
+    code = F.length(_country_code(entity))
+    digits = F.regexp_replace(F.substring(surrogate, code + 1, F.length(surrogate)), "[^0-9]", "")
+    spaced = F.concat_ws("", F.transform(F.split(entity, ""), lambda c, i: F.when(c.rlike("[0-9]") & (i >= code), F.substring(
+        digits, F.length(F.regexp_replace(F.substring(entity, code + 1, i - code + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)))
+    titled = F.concat(F.regexp_extract(entity, "^[^ ]+", 0), F.regexp_extract(surrogate, " .*$", 0))
+    return F.when(kind.isin("email", "address"), surrogate).when(kind == "name", titled).otherwise(spaced)
+
+
 def _digits_replaced(entity: Column, digest: Column) -> Column:
     """Other digits in the same format; a country code stays."""
     stream = F.translate(digest, "abcdef", "072549")
-    code = F.length(F.regexp_extract(entity, r"^\+\d{1,3}", 0))
+    code = F.length(_country_code(entity))
     return F.concat_ws("", F.transform(F.split(entity, ""), lambda c, i: F.when(
         c.rlike("[0-9]") & (i >= code), F.substring(stream, i + 1, F.lit(1))).otherwise(c)))
 
@@ -103,16 +129,19 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
         "entity", "kind", "attempt", "surrogate")
 
 
-def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """A different surrogate for every ``entity``, none of them an entity itself.
+def choose_surrogates(mentions: DataFrame, key: str) -> DataFrame:
+    """A ``surrogate`` for every ``mention``: different ones for different entities, and none
+    that is an entity itself.
 
     Where several claim one surrogate, it goes to the earliest attempt, then to
     the lowest entity; the others try again.
     """
-    kind = F.coalesce(*(F.when(F.col("entity").rlike(f"^(?:{pattern})$"), name) for name, pattern in KINDS.items()),
+    kind = F.coalesce(*(F.when(F.col("mention").rlike(f"^(?:{pattern})$"), name) for name, pattern in KINDS.items()),
                       F.lit("phone"))
-    chosen = stored(with_surrogates(entities.select("entity", kind.alias("kind"), F.lit(0).alias("attempt")), key),
-                    "surrogates")
+    mentions = stored(mentions.withColumn("kind", kind).withColumn("entity", normal_form(F.col("mention"), F.col("kind"))),
+                      "mentions")
+    entities = mentions.groupBy("entity").agg(F.min("kind").alias("kind"), F.lit(0).alias("attempt"))
+    chosen = stored(with_surrogates(entities, key), "surrogates")
     while True:
         claim = F.struct("attempt", "entity")
         originals = chosen.select(F.col("entity").alias("surrogate"), F.struct(F.lit(-1).alias("attempt"), "entity").alias("claim"))
@@ -121,7 +150,8 @@ def choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
         losing = stored(chosen.join(owners, "surrogate").where(F.col("owner") != claim).select(
             "entity", "kind", (F.col("attempt") + 1).alias("attempt")), "surrogate-clashes")
         if losing.isEmpty():
-            return chosen.select("entity", "surrogate")
+            return mentions.join(chosen.select("entity", "surrogate"), "entity").select(
+                "mention", in_format(F.col("surrogate"), F.col("mention"), F.col("kind")).alias("surrogate"))
         chosen = stored(chosen.join(losing, "entity", "left_anti").select("entity", "kind", "attempt", "surrogate").union(
             with_surrogates(losing, key)), "surrogates")
 
@@ -145,17 +175,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     private = _may_hold_data(text) & text.rlike(ENTITY)
-    row = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), text)
-    found = stored(docs.where(private).select(row.alias("_row"), F.explode(F.regexp_extract_all(
-        text, F.lit(ENTITY), F.lit(0))).alias("entity")).distinct(), "personal-data")
-    chosen = choose_surrogates(found.select("entity").distinct(), key)
-    by_row = found.join(chosen, "entity").groupBy("_row").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates"))
-    between = F.split("text", ENTITY, -1)
-    replaced = F.transform(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), lambda x: F.col("_surrogates")[x])
-    rebuilt = F.concat_ws("", F.flatten(F.zip_with(between, replaced, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
-    changed = docs.where(private).withColumn("_row", row).join(by_row, "_row").withColumn("text", rebuilt)
-    return docs.where(~private).unionByName(changed.select(docs.columns))
+    row = F.struct(F.coalesce("doc_id", F.lit(-1)), F.xxhash64(text), F.xxhash64(F.lit(1), text)).alias("row")
+    found = stored(docs.where(private).select(row, F.explode(F.regexp_extract_all(
+        text, F.lit(ENTITY), F.lit(0))).alias("mention")).distinct(), "personal-data")
+    chosen = choose_surrogates(found.select("mention").distinct(), key)
+    by_row = found.join(chosen, "mention").groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("surrogates"))
+    # The document is one column here, so its columns may have any names.
+    text = F.col("document.text")
+    replaced = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), lambda x: F.col("surrogates")[x])
+    rebuilt = F.concat_ws("", F.flatten(F.zip_with(F.split(text, ENTITY, -1), replaced,
+                                                   lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))))
+    changed = docs.where(private).select(row, F.struct(*docs.columns).alias("document")).join(by_row, "row")
+    return docs.where(~private).unionByName(changed.select(F.col("document").withField("text", rebuilt).alias("document")).select("document.*"))
 
 
 def documents_without_personal_data(spark: SparkSession, source_dir: str, key: str = "corpus") -> DataFrame:

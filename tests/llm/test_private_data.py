@@ -36,6 +36,32 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert check_sum(third[-19:]) == 1
 
 
+def test_one_person_or_number_has_one_surrogate_in_every_spelling(spark):
+    first, second, third = replaced(
+        spark, "Call 212-555-0187 or +44 20 7946 0958, Anna@Firm.org, Mr John Smith", "(212) 555-0187, anna@firm.ORG, Mr. John Smith",
+        "Mr O'Neil, Ms McDonald and Mrs Smith-Jones.")
+    numbers = [re.search(r"\(?\d{3}\)?[ -]\d{3}-\d{4}", text)[0] for text in (first, second)]
+    assert re.sub(r"\D", "", numbers[0]) == re.sub(r"\D", "", numbers[1]) != "2125550187"
+    assert numbers[0][3] == "-" and numbers[1][0] == "(" and re.search(r"\+44 \d\d \d{4} \d{4}, ", first)
+    assert first.split("Mr ")[1] == second.split("Mr. ")[1] != "John Smith"
+    assert first.split(", ")[1] == second.split(", ")[1] != "anna@firm.org"
+    assert not re.search("Neil|Donald|Smith|Jones", third) and re.fullmatch(r"Mr \w+, Ms \w+ and Mrs \w+\.", third)
+
+
+def test_many_entities_stay_distinct_and_the_same(spark):
+    # Every number in two formats, each in its own document.
+    numbers = [f"{200 + i % 700}{100 + i * 7 % 900}{i:04d}" for i in range(2000)]
+    texts = [f"{n[:3]}-{n[3:6]}-{n[6:]}" for n in numbers] + [f"({n[:3]}) {n[3:6]} {n[6:]}" for n in numbers]
+    found = [re.sub(r"\D", "", text) for text in replaced(spark, *texts)]
+    assert found[:2000] == found[2000:] and len(set(found)) == 2000 and not set(found) & set(numbers)
+
+
+def test_columns_may_have_any_names(spark):
+    docs = spark.createDataFrame([(1, "SSN 123-45-6789", "a", 5, "b")], "doc_id long, text string, row string, surrogates int, document string")
+    found = surrogates.replace_personal_data(docs, "a key").first()
+    assert found.text != "SSN 123-45-6789" and (found.row, found.surrogates, found.document) == ("a", 5, "b")
+
+
 def test_clashing_surrogates_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "GIVEN", {k: v[:1] for k, v in surrogates.GIVEN.items()})
     names = [f"Mrs {a}a Smith" for a in ("Ann", "Bell", "Car", "Dor", "Ell")]
