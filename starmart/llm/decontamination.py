@@ -20,6 +20,9 @@ GRAM = 5
 # Benchmark windows compared in one pass over the documents; they are sent to
 # every executor. A larger benchmark takes several passes.
 WINDOWS_PER_PASS = 500_000
+# Window starts in one stretch of a text; stretches are searched one by one, so
+# that the work grows with a text's length and not with its square.
+STRETCH = 250
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -61,30 +64,45 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
                              F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
+def stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The words of texts in stretches of at most ``STRETCH`` windows: ``key``, ``words``
+    and ``before``, the words of the text that precede them.
+
+    Neighbours overlap by one word less than a window, so every window lies whole
+    in a stretch.
+    """
+    begins = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)), F.lit(STRETCH))
+    cut = F.transform(begins, lambda i: F.struct(
+        i.alias("before"), F.slice("words", i + 1, STRETCH + window - 1).alias("words")))
+    return texts.select("key", F.inline(cut)).select("key", "before", "words")
+
+
 def _hits(split: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     """Windows of documents that items contain: ``key``, ``start``, ``size``, ``items``."""
     reach = window - GRAM
     prints = F.broadcast(windows.where("print IS NOT NULL").select("print").distinct())
     met = (split.withColumn("grams", _grams(GRAM)).select(
-        "key", "words", "grams", F.explode(F.array_distinct(_lowest("grams", reach + 1))).alias("print"))
+        "key", "before", "words", "grams", F.explode(F.array_distinct(_lowest("grams", reach + 1))).alias("print"))
         .join(prints, "print"))
     # The windows whose hashes include the fingerprint, wherever it occurs.
     places = F.filter(F.transform("grams", lambda gram, i: F.when(gram == F.col("print"), i + 1)),
                       lambda i: i.isNotNull())
     around = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
         F.greatest(i - reach, F.lit(1)), F.least(i, F.size("words") - (window - 1))))))
-    starts = met.select("key", "words", F.explode(around).alias("start"), F.lit(window).alias("size"))
+    starts = met.select("key", "before", "words", F.explode(around).alias("start"), F.lit(window).alias("size"))
     known = F.broadcast(windows.select("size", "digest", "items"))
-    return starts.select("key", "start", "size", _digest(F.col("start"), window).alias("digest")).join(
+    place = (F.col("before") + F.col("start")).alias("start")
+    return starts.select("key", place, "size", _digest(F.col("start"), window).alias("digest")).join(
         known, ["size", "digest"])
 
 
 def _short_hits(split: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     """The same for items of only ``size`` words."""
     starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - (size - 1)))
-    placed = split.select("key", "words", F.explode(starts).alias("start"))
+    placed = split.select("key", "before", "words", F.explode(starts).alias("start"))
     known = F.broadcast(windows.where(F.col("size") == size).select("size", "digest", "items"))
-    return placed.select("key", "start", F.lit(size).alias("size"), _digest(F.col("start"), size).alias("digest")).join(
+    place = (F.col("before") + F.col("start")).alias("start")
+    return placed.select("key", place, F.lit(size).alias("size"), _digest(F.col("start"), size).alias("digest")).join(
         known, ["size", "digest"])
 
 
@@ -102,7 +120,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     windows = stored(item_windows(benchmark, window), "benchmark-windows")
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("doc_id", F.lit(-1)), text).alias("key"))
-    split = keyed.select("key", words().alias("words"))
+    split = stretches(keyed.select("key", words().alias("words")), window)
     passes = -(-windows.count() // WINDOWS_PER_PASS) or 1
     hits = []
     for n in range(passes):

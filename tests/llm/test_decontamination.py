@@ -34,8 +34,9 @@ def test_hits_equal_comparing_all_windows(spark, odd_documents, monkeypatch):
                     found |= windows[tuple(own[i:i + size])]
         expected.append((row.doc_id, len(own), len(hit), sorted(found), bool(hit)))
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    for per_pass in (500_000, 7):
+    for per_pass, stretch in ((500_000, decontamination.STRETCH), (7, 3)):
         monkeypatch.setattr(decontamination, "WINDOWS_PER_PASS", per_pass)
+        monkeypatch.setattr(decontamination, "STRETCH", stretch)
         found = decontamination.find_benchmark_words(docs, benchmark).collect()
         assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in found), key=str) == sorted(
             expected, key=str)
