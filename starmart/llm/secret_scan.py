@@ -40,6 +40,9 @@ SERVICE_RULES = (
     Rule("privatekey", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
 )
 GAP = "\0"
+# Matches whose places are added up together. Adding to a list copies it, so one
+# list for all matches would cost the square of their number.
+BLOCK = 256
 
 
 def _literals(parsed) -> list[str]:
@@ -107,6 +110,9 @@ def _spans(rule: Rule, order: int) -> Column:
     parts = F.arrays_zip(lengths.alias("gap"), F.transform(matches, lambda x: F.length(x)).alias("match"),
                          checked.alias("checked"))
     empty = F.array().cast("array<struct<start:int,rule:int,stop:int,kind:string>>")
+    # The array around the parts makes Spark find them once, not once per block.
+    blocks = F.transform(F.array(parts), lambda all_parts: F.transform(
+        F.sequence(F.lit(1), F.size(all_parts), F.lit(BLOCK)), lambda i: F.slice(all_parts, i, BLOCK)))[0]
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + part["gap"]
@@ -115,7 +121,10 @@ def _spans(rule: Rule, order: int) -> Column:
         spans = F.when(part["checked"] >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(stop.alias("at"), spans.alias("spans"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
+    begin = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    found = F.aggregate(blocks, F.array(begin), lambda done, block: F.concat(done, F.array(F.aggregate(
+        block, F.struct(F.element_at(done, -1)["at"].alias("at"), empty.alias("spans")), step))),
+        lambda done: F.flatten(done["spans"]))
     return F.when(F.col("text").rlike(rule.pattern), found).otherwise(empty)
 
 

@@ -80,7 +80,8 @@ def test_secrets_equal_plain_search(spark, odd_documents):
     key = "0123456789abcdef" * 3
     texts = [f'é token = "{key}" and password:short', "PASSWD='longenough1' api-key=abc apikey : Abcdefgh9", f"AKIA{'B7' * 8} AKIAX",
              f"x{key}y{key}", "secretsecret=12345678=", f"ghp_{'a1B2' * 10} xoxb-1234567890-ab", "token=" * 40 + "abcdefgh",
-             "-----BEGIN RSA PRIVATE KEY-----", "𝒳𝒴 secret: 𝒳 secret: abcdefghi"]
+             "-----BEGIN RSA PRIVATE KEY-----", "𝒳𝒴 secret: 𝒳 secret: abcdefghi",
+             "".join(f"é token={'a' * (i % 12)}; " for i in range(1500))]
     docs = odd_documents.select("doc_id", "text").union(
         spark.createDataFrame([(50 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
     found = secret_scan.find_secrets(docs).collect()
