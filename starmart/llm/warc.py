@@ -1,15 +1,17 @@
 """Web archives: writing pages as WARC files, reading them back, and merging
 their indexes into one capture history ordered by URL.
 
-Spark writes the files, so any store it reaches will do.  The two line ends that
-close a WARC record are given to its text writer as the line separator.
+Every record is a gzip member of its own, so a reader that knows a record's place
+fetches and unpacks only that record.  Spark writes the files, so any store it
+reaches will do.  Its text writer puts a separator after each value; a gzip member
+ends with its size, whose last byte is zero below 16 MiB, and that zero is the separator.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
-import io
+import zlib
 from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 from urllib.parse import urlsplit
@@ -22,16 +24,22 @@ from starmart.llm.tables import new_folder, read_table, stored
 
 # Smaller payloads are always stored; a reference would save little.
 SMALLEST_SHARED = 1000
+# An archive is read by one task, so both its packed size and its records are bounded.
+FILE_BYTES = 64 << 20
 RECORDS_PER_FILE = 20_000
+# Longer records take several gzip members, which unpack to one record.
+MEMBER_BYTES = 8 << 20
+READ_BYTES = 64 << 10
 # Captures that one task merges.
 ROWS_PER_RANGE = 200_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURES = pa.schema([("url_key", pa.string()), ("captured_at", pa.string()), ("page_id", pa.int64()),
                       ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()),
-                      ("payload_digest", pa.string()), ("run", pa.string()), ("offset", pa.int64())])
+                      ("payload_digest", pa.string()), ("run", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 CAPTURES_SQL = ("url_key string, captured_at string, page_id long, record_type string, refers_to long, "
-                "payload_bytes long, payload_digest string, run string, offset long")
+                "payload_bytes long, payload_digest string, run string, offset long, length long")
+PACKED = pa.schema([("file", pa.int32()), ("url", pa.string()), ("page_id", pa.int64()), ("packed", pa.binary())])
 
 
 def url_key(url: str | None) -> str:
@@ -70,8 +78,31 @@ def with_roles(pages: DataFrame, smallest: int = SMALLEST_SHARED) -> DataFrame:
     return sized.join(repeated, "payload_digest", "left").withColumn("refers_to", other).drop("kept")
 
 
+def pack_record(record: bytes) -> bytes:
+    """A record as gzip members of at most ``MEMBER_BYTES`` each."""
+    return b"".join(gzip.compress(record[at:at + MEMBER_BYTES], 6, mtime=0) for at in range(0, len(record), MEMBER_BYTES))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed records with the number of their file within the task."""
+    file = size = count = 0
+    for batch in batches:
+        rows, held = [], 0
+        for url, page_id, record in zip(batch["url"].to_pylist(), batch["page_id"].to_pylist(), batch["record"]):
+            packed = pack_record(record.as_py().encode())
+            if count and (size + len(packed) > FILE_BYTES or count == RECORDS_PER_FILE):
+                file, size, count = file + 1, 0, 0
+            size, count, held = size + len(packed), count + 1, held + len(packed)
+            rows.append((file, url, page_id, packed))
+            if held > FILE_BYTES:
+                yield _batch(rows, PACKED)
+                rows, held = [], 0
+        if rows:
+            yield _batch(rows, PACKED)
+
+
 def write_archives(pages: DataFrame, path: str, captured_at: str, smallest: int = SMALLEST_SHARED) -> None:
-    """Write one record per page to gzipped WARC files in the new folder ``path``.
+    """Write one record per page to gzipped WARC files below the new folder ``path``.
 
     Of pages with equal payloads of at least ``smallest`` bytes, the one with the
     largest ``page_id`` stores it; the others become revisit records.  Each file
@@ -91,30 +122,47 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, smallest: int
         _field("WARC-Refers-To", F.when(revisit, _page_uri(F.col("refers_to")))),
         _field("WARC-Profile", F.when(revisit, REVISIT)),
         F.lit("Content-Type: application/http; msgtype=response\r\n"), _field("Content-Length", block_bytes),
-        F.lit("\r\n"), http, F.when(revisit, "").otherwise(F.col("payload")))
-    (with_roles(pages, smallest).sortWithinPartitions("url", "page_id").select(record.alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
-
-
-def records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, headers and block of each record of a gzipped archive."""
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as archive:
-        while True:
-            offset = archive.tell()
-            version = archive.readline()
-            if not version:
-                return
-            if not version.startswith(b"WARC/"):
-                raise ValueError(f"no WARC record at offset {offset}")
-            headers = {}
-            while (line := archive.readline().rstrip(b"\r\n")):
-                name, _, value = line.decode().partition(": ")
-                headers[name] = value
-            block = archive.read(int(headers["Content-Length"]))
-            if archive.read(4) != b"\r\n\r\n":
-                raise ValueError(f"the record at offset {offset} has another length than it states")
-            yield offset, headers, block
+        F.lit("\r\n"), http, F.when(revisit, "").otherwise(F.col("payload")), F.lit("\r\n\r\n"))
+    packed = with_roles(pages, smallest).select("url", F.col("page_id").cast("long"), record.alias("record")).mapInArrow(
+        _pack, "file int, url string, page_id long, packed binary")
+    but_last = F.substring("packed", F.lit(1), F.length("packed") - 1).cast("string")
+    (packed.sortWithinPartitions("file", "url", "page_id").select("file", but_last.alias("value"))
+     .write.partitionBy("file").option("lineSep", "\0").option("compression", "none").text(path))
+
+
+def _unpack(content: memoryview, at: int) -> tuple[bytes, int]:
+    """The gzip member that begins at ``at``, unpacked, and where the next begins."""
+    member, parts = zlib.decompressobj(31), []
+    while not member.eof:
+        chunk = content[at:at + READ_BYTES]
+        if not chunk:
+            raise ValueError("the archive ends within a record")
+        parts.append(member.decompress(chunk))
+        at += len(chunk) - len(member.unused_data)
+    return b"".join(parts), at
+
+
+def records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """Place and packed length, headers and block of each record of an archive."""
+    at, view = 0, memoryview(content)
+    while at < len(view):
+        offset = at
+        record, at = _unpack(view, at)
+        head, _, rest = record.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        if not version.startswith("WARC/"):
+            raise ValueError(f"no WARC record at offset {offset}")
+        headers = dict(line.split(": ", 1) for line in lines)
+        size, parts = int(headers["Content-Length"]), [rest]
+        missing = size + 4 - len(rest)
+        while missing > 0:
+            more, at = _unpack(view, at)
+            parts.append(more)
+            missing -= len(more)
+        block = b"".join(parts)
+        if missing or not block.endswith(b"\r\n\r\n"):
+            raise ValueError(f"the record at offset {offset} has another length than it states")
+        yield offset, at - offset, headers, block[:size]
 
 
 def _page_id(uri: str | None) -> int | None:
@@ -122,7 +170,7 @@ def _page_id(uri: str | None) -> int | None:
     return int(found) if found else None
 
 
-def _capture(run: str, offset: int, headers: dict[str, str], block: bytes) -> tuple:
+def _capture(run: str, offset: int, length: int, headers: dict[str, str], block: bytes) -> tuple:
     """An index entry; a stored payload must have the digest that its header states."""
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(http.rpartition(b"Content-Length: ")[2])
@@ -130,7 +178,7 @@ def _capture(run: str, offset: int, headers: dict[str, str], block: bytes) -> tu
     if headers["WARC-Type"] == "response" and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
         raise ValueError(f"damaged payload in {run} at offset {offset}")
     return (url_key(headers.get("WARC-Target-URI")), headers["WARC-Date"], _page_id(headers["WARC-Record-ID"]),
-            headers["WARC-Type"], _page_id(headers.get("WARC-Refers-To")), size, digest, run, offset)
+            headers["WARC-Type"], _page_id(headers.get("WARC-Refers-To")), size, digest, run, offset, length)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -151,7 +199,10 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The index of every archive in a folder, each sorted: a capture run."""
+    """The index of every archive in a folder, each sorted: a capture run.
+
+    ``run``, ``offset`` and ``length`` tell which bytes of which file hold the record.
+    """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_index, CAPTURES_SQL)
 
@@ -213,4 +264,4 @@ def archived_pages(spark: SparkSession, source_dir: str, captured_at: str = "202
     write_archives(read_table(spark, source_dir, "pages"), path, captured_at)
     history = capture_history(stored(read_archives(spark, path), "capture-runs"))
     return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
-                          "url_key", "captured_at", "run", "offset")
+                          "url_key", "captured_at", "run", "offset", "length")

@@ -1,5 +1,6 @@
 """Web archives: round trip, references between equal pages, merged order."""
 
+import gzip
 import hashlib
 import random
 
@@ -25,6 +26,31 @@ def test_archives_round_trip(spark, scratch_dir):
     assert found == expected
 
 
+def test_single_records_are_fetched_by_place(spark, scratch_dir, monkeypatch):
+    draw = random.Random(5)
+    # The second page is longer than a gzip member.
+    pages = [(1, "http://a.org", "<p>é</p>", ""), (2, "http://b.org", draw.randbytes(9 << 20).hex(), ""), (3, None, None, "")]
+    warc.write_archives(spark.createDataFrame(pages, PAGES), f"{scratch_dir}/c", "2024-05-06T07:08:09Z")
+    found = warc.read_archives(spark, f"{scratch_dir}/c").collect()
+    assert sorted(x.page_id for x in found) == [1, 2, 3]
+    for x in found:
+        with open(x.run.removeprefix("file:"), "rb") as archive:
+            archive.seek(x.offset)
+            record = gzip.decompress(archive.read(x.length))
+        head, http, payload = record.removesuffix(b"\r\n\r\n").split(b"\r\n\r\n", 2)
+        assert f"WARC-Record-ID: <urn:page:{x.page_id}>".encode() in head
+        assert payload == (pages[x.page_id - 1][2] or "").encode()
+
+
+def test_archives_are_cut_by_bytes_and_records(monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1000)
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 4)
+    long = random.Random(6).randbytes(400).hex()
+    batch = warc.pa.RecordBatch.from_pydict({"url": ["u"] * 9, "page_id": list(range(9)), "record": ["short"] * 6 + [long] * 3})
+    files = [file for part in warc._pack(iter([batch])) for file in part["file"].to_pylist()]
+    assert files == [0, 0, 0, 0, 1, 1, 1, 1, 2]
+
+
 def test_no_pages(spark, scratch_dir):
     warc.write_archives(spark.createDataFrame([], PAGES), f"{scratch_dir}/b", "2024-05-06T07:08:09Z")
     assert warc.capture_history(warc.read_archives(spark, f"{scratch_dir}/b")).count() == 0
@@ -43,7 +69,7 @@ def test_url_keys():
 
 
 def test_long_ranges_are_merged_whole():
-    rows = [(f"k{i % 5000:05}", "t", i, "response", None, 1, "d", f"run{i // 5000}", i) for i in range(25_000)]
+    rows = [(f"k{i % 5000:05}", "t", i, "response", None, 1, "d", f"run{i // 5000}", i, 1) for i in range(25_000)]
     batches = [warc._batch(rows[at:at + 5000], warc.CAPTURES) for at in range(0, 25_000, 5000)]
     found = [page_id for batch in warc._merge_range(iter(batches)) for page_id in batch["page_id"].to_pylist()]
     assert found == [row[2] for row in sorted(rows, key=lambda row: (row[0], row[2]))]
