@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import cleaning, corrections, dashboard, incremental, measures, pricing, profiling, quality, reach, reports
+from starmart.plans import (cleaning, corrections, customer_history, dashboard, incremental, measures, pricing, profiling,
+                            quality, reach, reports)
 from starmart.plans.measures import Slicers
 from starmart.plans.pipeline import BuiltStar, build_from_raw, load_star, reload_star
 from starmart.plans import projection
@@ -488,6 +489,12 @@ def price_change_effect(spark, source_dir):
     return pricing.price_change_effect(_star(spark, source_dir), prices)
 
 
+def profiles_during_prices(spark, source_dir):
+    """Customer profiles valid during each list price of a product, by country."""
+    prices = read_parquet(spark, table_path(source_dir, "price_list"), schemas.PRICE_LIST)
+    return pricing.profiles_during_prices(customer_history.customer_history(spark, source_dir), prices)
+
+
 def price_outliers_by_product(spark, source_dir):
     """Each product's usual range of unit prices; the lines far outside it are written to a table."""
     star = _star(spark, source_dir)

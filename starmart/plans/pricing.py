@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key, key_date
 from starmart.functions.money import MONEY_SUM, money_sum, to_money
-from starmart.operators.joins import with_single_row
+from starmart.operators.joins import join_overlapping, with_single_row
+from starmart.plans.customer_history import CUSTOMER_HISTORY_SQL
 from starmart.plans.measures import BASE_YEAR, CURRENT_YEAR, in_years, line_month_key, sales_sum, year_month_text
 from starmart.plans.model import Star, star_query
 
@@ -93,6 +94,33 @@ def price_change_effect(star: Star, price_list: DataFrame, days: int = EFFECT_DA
         "sales_before", "sales_after", F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
+def profiles_during_prices(history: DataFrame, price_list: DataFrame) -> DataFrame:
+    """How much of the customer base stayed the same while a list price held.
+
+    Per price period of a product and country: the customer profiles (versions of
+    ``history``) valid on any of its days, and those valid on all of them.  Where few
+    last, a change in sales may come from the customers and not from the price.
+
+    Periods are counted before they are joined, so the join grows with the
+    calendar and not with customers or products.
+    """
+    profiles = history.groupBy("CountryRegion", F.col("valid_from").alias("since"), F.col("valid_to").alias("until")).agg(
+        F.count(F.lit(1)).alias("profiles"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_key").orderBy("valid_from"))
+    prices = daily_prices(price_list).withColumn("valid_to", F.date_sub(following, 1))
+    periods = prices.select("valid_from", "valid_to").distinct()
+    lasting = (F.col("since") <= F.col("valid_from")) & (
+        F.col("until").isNull() | F.coalesce(F.col("until") >= F.col("valid_to"), F.lit(False)))
+    counted = join_overlapping(profiles, periods, ("since", "until"), ("valid_from", "valid_to")).groupBy(
+        F.col("valid_from").alias("from"), F.col("valid_to").alias("to"), "CountryRegion").agg(
+        F.sum("profiles").alias("profiles"),
+        F.sum(F.when(lasting, F.col("profiles")).otherwise(0)).alias("profiles_throughout"))
+    same = (F.col("valid_from") == F.col("from")) & F.col("valid_to").eqNullSafe(F.col("to"))
+    return prices.join(counted, same).select(
+        F.col("product_key").alias("ProductKey"), "valid_from", "valid_to", "list_price", "CountryRegion",
+        "profiles", "profiles_throughout")
+
+
 def price_ranges(star: Star) -> DataFrame:
     """The usual unit prices of every product: extremes, and quantiles whose rank is off by
     0.1% of the lines at most.  Tasks summarise their own lines, so a bestseller's
@@ -198,3 +226,18 @@ SELECT c.product_key AS ProductKey, valid_from, old_price, new_price,
 FROM changes c LEFT JOIN lines l ON l.ProductKey = c.product_key
      AND day >= valid_from - {EFFECT_DAYS} AND day < valid_from + {EFFECT_DAYS}
 WHERE old_price <> new_price GROUP BY ALL""")
+
+PROFILES_DURING_PRICES_SQL = f"""WITH history AS ({CUSTOMER_HISTORY_SQL}),
+entries AS (
+  SELECT product_key, valid_from, arg_max(list_price, price_no) AS list_price FROM price_list
+  WHERE valid_from IS NOT NULL AND list_price > 0 AND NOT isnan(list_price) GROUP BY ALL),
+prices AS (
+  SELECT *, CAST(lead(valid_from) OVER (PARTITION BY product_key ORDER BY valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to
+  FROM entries)
+SELECT product_key AS ProductKey, p.valid_from, p.valid_to, list_price, CountryRegion, count(*) AS profiles,
+       count(*) FILTER (WHERE h.valid_from <= p.valid_from
+                        AND coalesce(h.valid_to, DATE '9999-12-31') >= coalesce(p.valid_to, DATE '9999-12-31'))
+         AS profiles_throughout
+FROM prices p JOIN history h ON h.valid_from <= coalesce(p.valid_to, DATE '9999-12-31')
+     AND p.valid_from <= coalesce(h.valid_to, DATE '9999-12-31')
+GROUP BY ALL"""

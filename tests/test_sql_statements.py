@@ -69,6 +69,7 @@ CASES = {
     "monthly_plan_tracking": (jobs.monthly_plan_tracking, reports.MONTHLY_PLAN_TRACKING_SQL),
     "discount_depth_by_brand": (jobs.discount_depth_by_brand, pricing.DISCOUNT_DEPTH_BY_BRAND_SQL),
     "sales_change_bridge": (jobs.sales_change_bridge, pricing.SALES_CHANGE_BRIDGE_SQL),
+    "profiles_during_prices": (jobs.profiles_during_prices, pricing.PROFILES_DURING_PRICES_SQL),
     "price_change_effect": (jobs.price_change_effect, pricing.PRICE_CHANGE_EFFECT_SQL),
     "trailing_product_sales": (jobs.trailing_product_sales, reports.TRAILING_PRODUCT_SALES_SQL),
     "column_profile": (jobs.column_profile, profiling.COLUMN_PROFILE_SQL),
