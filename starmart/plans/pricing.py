@@ -4,6 +4,8 @@ comes from price and how much from volume."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ from starmart.plans.model import Star, star_query
 EFFECT_DAYS = 28
 # Quantiles are off by one part in so many lines at most.
 QUANTILE_ACCURACY = 1000
+# Days of the calendar in which price periods begin that are looked up together.
+SPAN_DAYS = 64
+# The last day of what has no end yet.
+STILL_VALID = 2**31 - 1
+PERIOD_COUNTS = pa.schema([("CountryRegion", pa.string()), ("first", pa.int32()), ("last", pa.int32()),
+                           ("profiles", pa.int64()), ("profiles_throughout", pa.int64())])
+PERIOD_COUNTS_SQL = "CountryRegion string, first int, last int, profiles long, profiles_throughout long"
 
 
 def _volume_effect() -> Column:
@@ -94,6 +103,28 @@ def price_change_effect(star: Star, price_list: DataFrame, days: int = EFFECT_DA
         "sales_before", "sales_after", F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
+def _profiles_per_period(profiles: pa.Table, periods: pa.Table) -> pa.Table:
+    """Count one country's profiles in price periods that begin within ``SPAN_DAYS`` from ``opening``."""
+    if not profiles.num_rows or not periods.num_rows:
+        return PERIOD_COUNTS.empty_table()
+    opening = periods["opening"][0].as_py()
+    since, until, count = (profiles[c].to_numpy() for c in ("since", "until", "profiles"))
+    first, last = (periods[c].to_numpy() for c in ("first", "last"))
+    # Profiles by their first day and their last; summed up, those begun by a day and not ended before another.
+    ends, begun = np.unique(until), since < opening + SPAN_DAYS
+    table = np.zeros((SPAN_DAYS, len(ends) + 1), np.int64)
+    np.add.at(table, (since[begun] - opening, np.searchsorted(ends, until[begun])), count[begun])
+    table = table.cumsum(axis=0)[:, ::-1].cumsum(axis=1)[:, ::-1]
+    order = np.argsort(since)
+    started = np.concatenate([[0], count[order].cumsum()])
+    by_last, by_first = (started[np.searchsorted(since[order], day, "right")] for day in (last, first))
+    found = table[first - opening, np.searchsorted(ends, first)] + by_last - by_first
+    throughout = table[first - opening, np.searchsorted(ends, last)]
+    country = pa.chunked_array([pa.repeat(periods["country"][0], len(first))])
+    counted = pa.table([country, periods["first"], periods["last"], pa.array(found), pa.array(throughout)], schema=PERIOD_COUNTS)
+    return counted.filter(pa.array(found > 0))
+
+
 def profiles_during_prices(history: DataFrame, price_list: DataFrame) -> DataFrame:
     """How much of the customer base stayed the same while a list price held.
 
@@ -101,24 +132,32 @@ def profiles_during_prices(history: DataFrame, price_list: DataFrame) -> DataFra
     ``history``) valid on any of its days, and those valid on all of them.  Where few
     last, a change in sales may come from the customers and not from the price.
 
-    Periods are counted before they are joined, so the join grows with the
-    calendar and not with customers or products.
+    Profiles meet spans of the calendar and not single periods.  Within a span they are
+    counted by first and last day, and every period that begins there reads its
+    numbers off these counts, so no pair of a profile and a period is ever made.
     """
+    def day(column: str) -> Column:
+        return F.coalesce(F.unix_date(column), F.lit(STILL_VALID))
+
     profiles = history.groupBy("CountryRegion", F.col("valid_from").alias("since"), F.col("valid_to").alias("until")).agg(
         F.count(F.lit(1)).alias("profiles"))
     following = F.lead("valid_from").over(Window.partitionBy("product_key").orderBy("valid_from"))
-    prices = daily_prices(price_list).withColumn("valid_to", F.date_sub(following, 1))
-    periods = prices.select("valid_from", "valid_to").distinct()
-    lasting = (F.col("since") <= F.col("valid_from")) & (
-        F.col("until").isNull() | F.coalesce(F.col("until") >= F.col("valid_to"), F.lit(False)))
-    counted = join_overlapping(profiles, periods, ("since", "until"), ("valid_from", "valid_to")).groupBy(
-        F.col("valid_from").alias("from"), F.col("valid_to").alias("to"), "CountryRegion").agg(
-        F.sum("profiles").alias("profiles"),
-        F.sum(F.when(lasting, F.col("profiles")).otherwise(0)).alias("profiles_throughout"))
-    same = (F.col("valid_from") == F.col("from")) & F.col("valid_to").eqNullSafe(F.col("to"))
-    return prices.join(counted, same).select(
-        F.col("product_key").alias("ProductKey"), "valid_from", "valid_to", "list_price", "CountryRegion",
-        "profiles", "profiles_throughout")
+    prices = daily_prices(price_list).select(
+        F.col("product_key").alias("ProductKey"), "valid_from", F.date_sub(following, 1).alias("valid_to"), "list_price",
+        F.unix_date("valid_from").alias("first")).withColumn("last", day("valid_to"))
+    opening = (F.floor(F.col("first") / SPAN_DAYS) * SPAN_DAYS).cast("int").alias("opening")
+    periods = prices.select(opening, "first", "last").distinct()
+    spans = periods.select(F.date_from_unix_date("opening").alias("from"), F.lit(None).cast("date").alias("to")).distinct()
+    # A profile that begins after the span counts from its first day on, wherever it ends.
+    ends = F.when(F.date_diff("since", "from") < SPAN_DAYS, day("until")).otherwise(STILL_VALID)
+    met = join_overlapping(profiles, spans, ("since", "until"), ("from", "to")).groupBy(
+        "CountryRegion", F.unix_date("from").alias("opening"), F.unix_date(F.greatest("since", "from")).alias("since"),
+        ends.alias("until")).agg(F.sum("profiles").alias("profiles"))
+    asked = periods.join(F.broadcast(profiles.select(F.col("CountryRegion").alias("country")).distinct()), how="cross")
+    counted = met.groupBy("CountryRegion", "opening").cogroup(asked.groupBy("country", "opening")).applyInArrow(
+        _profiles_per_period, PERIOD_COUNTS_SQL)
+    return prices.join(counted, ["first", "last"]).select(
+        "ProductKey", "valid_from", "valid_to", "list_price", "CountryRegion", "profiles", "profiles_throughout")
 
 
 def price_ranges(star: Star) -> DataFrame:
