@@ -24,7 +24,10 @@ WINDOWS_PER_PASS = 500_000
 # that the work grows with a text's length and not with its square.
 STRETCH = 250
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters.  Listed one by one, they are looked up at once; as
+# ranges, each range would be tried for every character of a text.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+BETWEEN_WORDS, WORD = f"[{SEPARATORS}]+", f"[^{SEPARATORS}]+"
 
 
 def words(text: str = "text") -> Column:
@@ -33,6 +36,11 @@ def words(text: str = "text") -> Column:
     return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
+def word_count(text: str = "text") -> Column:
+    """How many words there are, without cutting the text; null if it is."""
+    return F.regexp_count(text, F.lit(WORD)).cast("long")
+
+
 def _grams(size: int) -> Column:
     """The hash of every ``size`` words in a row."""
     starts = F.sequence(F.lit(1), F.size("words") - (size - 1))
@@ -133,8 +141,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     found = reduce(DataFrame.union, [x.select("key", "start", "size", "items") for x in hits]).groupBy("key").agg(
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-    n_words = F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
-    return keyed.select("doc_id", "key", n_words.alias("n_words")).join(found, "key", "left").select(
+    return keyed.select("doc_id", "key", F.coalesce(word_count(), F.lit(0)).alias("n_words")).join(found, "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

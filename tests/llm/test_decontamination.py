@@ -1,6 +1,9 @@
 """Benchmark words in documents, against comparing all windows."""
 
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from starmart.llm import decontamination
 from tests.llm.conftest import prose
@@ -47,3 +50,17 @@ def test_empty_tables(spark, odd_documents, no_documents):
     assert decontamination.find_benchmark_words(no_documents, benchmark).count() == 0
     found = decontamination.find_benchmark_words(odd_documents, benchmark.where("false"))
     assert found.where("contaminated").count() == 0 and found.count() == odd_documents.count()
+
+
+def test_counting_words_takes_no_longer_than_cutting_the_text(spark):
+    texts = spark.range(400).select(F.repeat(F.concat(F.lit(prose(4, 500)), F.col("id")), 10).alias("text")).persist()
+    texts.count()
+
+    def seconds(number):
+        times = []
+        for _ in range(4):
+            begin = time.perf_counter()
+            texts.agg(F.sum(number)).collect()
+            times.append(time.perf_counter() - begin)
+        return min(times)
+    assert seconds(decontamination.word_count()) < 2.5 * seconds(F.size(decontamination.words()))
