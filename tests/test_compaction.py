@@ -1,6 +1,8 @@
 """Compaction: same rows, fewer files, and neither readers nor stops can tell."""
 
 import os
+import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starmart.plans import incremental
 from starmart.plans.pipeline import compact_star, load_star, reload_star
-from starmart.sources import commits, compaction
+from starmart.sources import commits, compaction, workspace
 from starmart.sources.compaction import StoredTable
 
 SCHEMA = StructType([StructField("n", LongType()), StructField("s", StringType())])
@@ -84,3 +86,13 @@ def test_a_star_is_compacted_after_merges(spark, data_dir, scratch_dir):
     assert len(per_table) == len(set(per_table))
     assert not compact_star(spark, base)
     assert not incremental.merge_delta(spark, base, f"{source}/sales_delta.parquet")
+
+
+def test_run_ids_sort_by_time_when_a_second_ends(monkeypatch):
+    # A made-up clock that goes on by 0.3 seconds whenever it is read.
+    readings = iter(range(10**18, 10**18 + 10**11, 3 * 10**8))
+    monkeypatch.setattr(workspace, "time", SimpleNamespace(
+        time_ns=lambda: next(readings), strftime=time.strftime,
+        gmtime=lambda seconds=None: time.gmtime(next(readings) // 10**9 if seconds is None else seconds)))
+    ids = [workspace.new_run_id() for _ in range(50)]
+    assert ids == sorted(ids)
