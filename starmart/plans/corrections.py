@@ -7,11 +7,16 @@ that differs in a single column is listed.
 A line has one digest per column, made of all its other columns.  Lines that differ
 in one column only share the digest without it, so an equi-join finds them, and the
 work grows with the lines, never with the pairs of lines of a busy customer.
+
+Unless product or customer is what changed, both lines have the same product and
+customer.  So a loaded line gives all its digests only if a new line shares these two,
+and otherwise just the digests without the product and without the customer.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +27,7 @@ from starmart.plans.incremental import classify_delta, unseen_delta_sql
 from starmart.sources.schemas import BUSINESS_COLUMNS
 
 HALVES = ("a", "b")
+KEYS = ["product_key", "customer_key"]
 
 
 def _with_digests(lines: DataFrame) -> DataFrame:
@@ -34,13 +40,21 @@ def _with_digests(lines: DataFrame) -> DataFrame:
         {half: reduce(lambda x, y: x.bitwiseXOR(y), (F.col(f"{half}{i}") for i in every)) for half in HALVES})
 
 
-def _without_each_column(lines: DataFrame) -> DataFrame:
-    """One row per line and column, with the digest of the line's other columns."""
+def _without_each(columns: list[str], lines: DataFrame) -> DataFrame:
+    """One row per line and each of ``columns``, with the digest of the line's other columns."""
     rest = [F.struct(F.lit(i).alias("column"), *(F.col(half).bitwiseXOR(F.col(f"{half}{i}")).alias(half) for half in HALVES))
-            for i in range(len(BUSINESS_COLUMNS))]
+            for i, c in enumerate(BUSINESS_COLUMNS) if c in columns]
     return lines.select("line_no", "amount", F.inline(F.array(*rest)))
 
 
+def _comparable(loaded: DataFrame, new: DataFrame) -> DataFrame:
+    """The digests of the loaded lines that a new line could share."""
+    pairs = new.select(*[F.col(c).alias(f"_{c}") for c in KEYS]).distinct()
+    shared = loaded.join(pairs, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEYS)), "left_semi")
+    others = [c for c in BUSINESS_COLUMNS if c not in KEYS]
+    return _without_each(KEYS, _with_digests(loaded)).unionByName(_without_each(others, _with_digests(shared)))
+
+
 def corrected_lines(loaded: DataFrame, new: DataFrame) -> DataFrame:
     """Every pair of a new and a loaded line that differ in exactly one business column.
 
@@ -50,9 +64,9 @@ def corrected_lines(loaded: DataFrame, new: DataFrame) -> DataFrame:
     """
     known = _with_digests(loaded)
     fresh = _with_digests(new).join(known.select(*HALVES), [*HALVES], "left_anti")
-    earlier = _without_each_column(known).withColumnsRenamed({"line_no": "loaded_line_no", "amount": "loaded_amount"})
+    earlier = _comparable(loaded, new).withColumnsRenamed({"line_no": "loaded_line_no", "amount": "loaded_amount"})
     names = F.array(*map(F.lit, BUSINESS_COLUMNS))
-    return _without_each_column(fresh).join(earlier, ["column", *HALVES]).select(
+    return _without_each(BUSINESS_COLUMNS, fresh).join(earlier, ["column", *HALVES]).select(
         "line_no", "loaded_line_no", names[F.col("column")].alias("changed_column"), "loaded_amount",
         F.col("amount").alias("new_amount"))
 

@@ -1,7 +1,7 @@
 """Corrected lines on made-up exports where single columns change."""
 
 from starmart.plans.cleaning import dedup_sales
-from starmart.plans.corrections import corrections_in_delta
+from starmart.plans.corrections import _comparable, corrections_in_delta
 from starmart.sources.schemas import SALES_EXPORT
 
 LINE = {"product_key": 1, "product_name": "Lamp", "brand": "B", "color": "Lights", "subcategory": "Lights", "category": "Home",
@@ -38,3 +38,9 @@ def test_cleaned_values_decide(spark):
 def test_equal_values_in_two_columns_do_not_cancel_out(spark):
     loaded = [(1, {"color": "x", "subcategory": "x"})]
     assert found(spark, loaded, [(11, {"color": "y", "subcategory": "y"})]) == []
+
+
+def test_only_lines_that_share_product_and_customer_give_every_digest(spark):
+    loaded = export(spark, (1, {}), (2, {"customer_key": 8}), (3, {"product_key": 2}))
+    rows = _comparable(loaded, export(spark, (11, {"net_price": 9.5}))).groupBy("line_no").count().collect()
+    assert {r["line_no"]: r["count"] for r in rows} == {1: 18, 2: 2, 3: 2}
