@@ -1,15 +1,11 @@
 """The sales-line stream: exact-repeat removal across the whole stream,
 cleaning, an append-only table of clean lines, a quarantine, and daily totals.
 
-How repeats are found.  The stream is grouped by the 18 business columns in
-a stateful aggregation (update mode).  The state keeps, per distinct business
-line, its smallest line number and the first and last micro-batch timestamps
-in which it was seen.  A group whose first and last timestamps are equal was
-first seen in the current micro-batch: it is a new line, and its smallest
-line number is the first occurrence even when repeats arrive in the same
-batch.  Groups seen earlier are repeats and produce nothing.  The state is
-never expired, because a repeat may arrive at any time; for very large
-streams configure the RocksDB state store provider.
+How repeats are found.  Within a micro-batch, rows equal in the 18 business columns
+keep the smallest line number.  Beside the lines, every batch commits the digests of
+the rows it saw first, and later batches leave out rows whose digest is known.  A repeat
+may come at any time, so digests are kept forever: 16 bytes per distinct business
+line in files, and nothing in the memory of the executors between batches.
 
 Exactly-once output.  Each micro-batch writes its clean lines, quarantined
 lines and per-day partial totals into folders of its own, then records the
@@ -29,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_SUM, to_money
+from starmart.operators.dedup import first_of_equal_rows, gather_equal_rows, row_digest
 from starmart.plans import cleaning
 from starmart.sources import commits
 from starmart.sources.raw import table_path
 from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_CLEAN, SALES_EXPORT
 from starmart.sources.workspace import input_version, job_folder
 
-LINES, QUARANTINE, DAILY, CUSTOMER_DAYS = "lines", "quarantine", "daily", "customer_days"
+LINES, SEEN, QUARANTINE, DAILY, CUSTOMER_DAYS = "lines", "seen_rows", "quarantine", "daily", "customer_days"
+SEEN_SCHEMA = "digest struct<a: bigint, b: bigint>"
 QUARANTINE_SCHEMA = "line_no bigint, reason string"
 DAILY_SCHEMA = "order_date date, lines bigint, sales decimal(28,2)"
 CUSTOMER_DAYS_SCHEMA = "customer_key bigint, order_date date, sales decimal(28,2)"
@@ -66,25 +64,25 @@ def line_stream(spark: SparkSession, paths: list[str], max_files_per_trigger: in
     return out
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Per distinct business line: first line number and first/last batch seen."""
-    seen = stream.withColumn("_seen", F.current_timestamp())
-    return seen.groupBy(*BUSINESS_COLUMNS).agg(
-        F.min("line_no").alias("line_no"),
-        F.min("_seen").alias("_first_seen"),
-        F.max("_seen").alias("_last_seen"))
+def first_sightings(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """The first of each distinct business line in ``rows`` that no committed batch has
+    seen, with its ``digest``."""
+    gathered = gather_equal_rows(rows.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS)
+    firsts = first_of_equal_rows(gathered, BUSINESS_COLUMNS, "line_no").withColumn("digest", row_digest(BUSINESS_COLUMNS))
+    seen = commits.segments_of(spark, base, SEEN)
+    return firsts.join(spark.read.schema(SEEN_SCHEMA).parquet(*seen), "digest", "left_anti") if seen else firsts
 
 
-def _process_batch(spark: SparkSession, base: str, updates: DataFrame, batch_id: int) -> None:
+def _process_batch(spark: SparkSession, base: str, rows: DataFrame, batch_id: int) -> None:
     run_id = f"batch-{batch_id:012d}"
     if commits.is_committed(spark, base, run_id):
         return
-    new = updates.filter(F.col("_first_seen") == F.col("_last_seen")).select("line_no", *BUSINESS_COLUMNS)
-    assessed = cleaning.assess_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
+    assessed = cleaning.assess_lines(first_sightings(spark, base, rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folder = f"{base}/batches/{run_id}-{uuid.uuid4().hex[:8]}"
         clean = cleaning.finish_clean(assessed)
         clean.write.mode("errorifexists").parquet(f"{folder}/{LINES}")
+        assessed.select("digest").write.mode("errorifexists").parquet(f"{folder}/{SEEN}")
         (assessed.filter(F.col("reason").isNotNull()).select("line_no", "reason")
          .write.mode("errorifexists").parquet(f"{folder}/{QUARANTINE}"))
         (clean.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"),
@@ -94,7 +92,7 @@ def _process_batch(spark: SparkSession, base: str, updates: DataFrame, batch_id:
          .agg(F.sum(to_money("quantity", "net_price")).cast(MONEY_SUM).alias("sales"))
          .write.mode("errorifexists").parquet(f"{folder}/{CUSTOMER_DAYS}"))
         commits.commit(spark, base, run_id,
-                       [commits.Segment(t, f"{folder}/{t}", None) for t in (LINES, QUARANTINE, DAILY, CUSTOMER_DAYS)])
+                       [commits.Segment(t, f"{folder}/{t}", None) for t in (LINES, SEEN, QUARANTINE, DAILY, CUSTOMER_DAYS)])
     finally:
         assessed.unpersist()
 
@@ -108,8 +106,7 @@ def run_sales_stream(spark: SparkSession, paths: list[str], base: str,
     otherwise the running query is returned.  ``max_files_per_trigger``
     bounds each micro-batch when a landing folder holds many files.
     """
-    query = (first_sightings(line_stream(spark, paths, max_files_per_trigger)).writeStream
-             .outputMode("update")
+    query = (line_stream(spark, paths, max_files_per_trigger).writeStream
              .foreachBatch(lambda df, batch_id: _process_batch(spark, base, df, batch_id))
              .option("checkpointLocation", checkpoint or f"{base}/_checkpoint"))
     if available_now:

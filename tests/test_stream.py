@@ -1,5 +1,7 @@
 """The sales-line stream: repeats across batches, restarts, exactly-once output."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from starmart.plans.cleaning import clean_sales
@@ -68,3 +70,13 @@ def test_a_replaced_export_gives_the_new_lines(spark, data_dir, scratch_dir):
         expected = clean_sales(part)
         assert _same(sales_stream_load(spark, scratch_dir), expected)
         assert stream_daily_sales(spark, scratch_dir).agg(F.sum("lines")).first()[0] == expected.count()
+
+
+def test_repeats_are_known_without_state_in_memory(spark, scratch_dir):
+    # Made-up lines; the second file repeats one line of the first.
+    line = (None, 1, "Lamp", "B", "L", "L", "H", 7, "C7", "N", "E", "O", "Europe", "Lyon", "R", "France", "3/7/2023")
+    for part, rows in enumerate([[(1, *line, 2, 10.0), (2, *line, 2, 10.0)], [(3, *line, 2, 10.0), (4, *line, 3, 10.0)]]):
+        spark.createDataFrame(rows, SALES_EXPORT).write.parquet(f"{scratch_dir}/landing/part{part}")
+        run_sales_stream(spark, [f"{scratch_dir}/landing/*"], f"{scratch_dir}/out")
+    assert sorted(r.line_no for r in stream_table(spark, f"{scratch_dir}/out", "lines").collect()) == [1, 4]
+    assert os.path.isdir(f"{scratch_dir}/out/_checkpoint") and not os.path.exists(f"{scratch_dir}/out/_checkpoint/state")
