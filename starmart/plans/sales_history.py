@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import utc_date
+from starmart.operators.dedup import gather_equal_rows
 from starmart.plans import cleaning
 from starmart.sources.compaction import ROWS_PER_FILE, StoredTable
 from starmart.sources.raw import read_sales_export, table_path
@@ -20,8 +21,8 @@ from starmart.sources.workspace import input_version, job_folder, new_run_id
 
 def first_extractions(exports: DataFrame) -> DataFrame:
     """One row per distinct business line, with ``line_no`` and ``extracted_at`` of its first row."""
-    return exports.groupBy(*BUSINESS_COLUMNS).agg(F.min("line_no").alias("line_no"),
-                                                  F.min_by("extracted_at", "line_no").alias("extracted_at"))
+    return gather_equal_rows(exports, BUSINESS_COLUMNS).groupBy(*BUSINESS_COLUMNS).agg(
+        F.min("line_no").alias("line_no"), F.min_by("extracted_at", "line_no").alias("extracted_at"))
 
 
 def lines_with_extraction(exports: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starmart.plans.closing import book_export, read_books
+from starmart.plans.sales_history import first_extractions
 from starmart.sources.raw import read_sales_export
 from starmart.sources.schemas import SALES_EXPORT
 
@@ -36,3 +37,10 @@ def test_the_next_export_changes_no_closed_month(spark, data_dir, scratch_dir):
     assert {k: v for k, v in before.items() if k[0] < closed} == {k: v for k, v in after.items() if k[0] < closed}
     assert before != after and all(booked >= ordered for booked, ordered in after)
     assert not book_export(spark, scratch_dir, delta) and books(spark, scratch_dir) == after
+
+
+def test_rows_are_grouped_only_after_equal_ones_are_gathered(spark, data_dir):
+    """Grouping wide rows before the shuffle would keep nearly every row of a split in memory."""
+    export = read_sales_export(spark, f"{data_dir}/sf0.001/sales_export.parquet")
+    plan = first_extractions(export)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
