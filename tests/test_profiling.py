@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from starmart.plans.profiling import repeat_extraction_profile
+from starmart.plans.profiling import late_line_profile, repeat_extraction_profile
+from starmart.sources.raw import read_sales_export
 from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_EXPORT
 
 
@@ -18,3 +19,10 @@ def test_spans_add_up_beyond_64_bits(spark):
                if f.name in BUSINESS_COLUMNS and f.name != "product_key"]
     assert [tuple(row) for row in repeat_extraction_profile(lines.select("*", *missing)).collect()] == [
         (2, 40, 80, float(days), float(days))]
+
+
+def test_lines_are_grouped_only_after_equal_ones_are_gathered(spark, data_dir):
+    export = read_sales_export(spark, f"{data_dir}/sf0.001/sales_export.parquet")
+    for profile in late_line_profile, repeat_extraction_profile:
+        plan = profile(export)._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Exchange") > plan.rindex("Aggregate")
