@@ -6,9 +6,9 @@ them (see ``starmart.sources.compaction``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.functions.calendar import utc_date
 from starmart.operators.dedup import gather_equal_rows
@@ -16,7 +16,7 @@ from starmart.plans import cleaning
 from starmart.sources.compaction import ROWS_PER_FILE, StoredTable
 from starmart.sources.raw import read_sales_export, table_path
 from starmart.sources.schemas import BUSINESS_COLUMNS, SALES_CLEAN
-from starmart.sources.workspace import input_version, job_folder, new_run_id
+from starmart.sources.workspace import input_version, job_folder, new_run_id, remove_folder
 
 
 def first_extractions(exports: DataFrame) -> DataFrame:
@@ -31,13 +31,19 @@ def lines_with_extraction(exports: DataFrame) -> DataFrame:
 
 
 def load_by_month(table: StoredTable, lines: DataFrame) -> None:
-    """Append ``lines`` in one load per calendar month (UTC) of ``extracted_at``, the earliest first."""
-    dated = lines.withColumn("_month", F.date_format(utc_date("extracted_at"), "yyyy-MM")).persist(StorageLevel.MEMORY_AND_DISK)
+    """Append ``lines`` in one load per calendar month (UTC) of ``extracted_at``, the earliest first.
+
+    The lines are first written to a folder per month, so each load reads its own month only.
+    """
+    staged = f"{table.base}/staged/{new_run_id()}"
+    month = F.date_format(utc_date("extracted_at"), "yyyy-MM").alias("month")
     try:
-        for row in dated.select("_month").distinct().orderBy("_month").collect():
-            table.append(dated.where(F.col("_month") == row["_month"]).select(*SALES_CLEAN.fieldNames()))
+        lines.select(*SALES_CLEAN.fieldNames(), month).write.partitionBy("month").parquet(staged)
+        dated = table.spark.read.schema(StructType([*SALES_CLEAN.fields, StructField("month", StringType())])).parquet(staged)
+        for row in dated.select("month").distinct().orderBy("month").collect():
+            table.append(dated.where(F.col("month").eqNullSafe(row["month"])).drop("month"))
     finally:
-        dated.unpersist()
+        remove_folder(table.spark, staged)
 
 
 def sales_history_compaction(spark: SparkSession, source_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
