@@ -101,3 +101,13 @@ def test_a_large_fact_file_is_read_by_several_tasks(spark, scratch_dir):
         assert read.exceptAll(lines).isEmpty() and read.count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_json_arrays_are_numbered_without_a_shuffle_of_their_rows(spark, scratch_dir):
+    for name in "ab":
+        Path(scratch_dir, f"{name}.json").write_text(json.dumps([{"Brand": f"{name}{i}"} for i in range(3)]))
+    plan = raw.load_plan_json(spark, scratch_dir)
+    assert [(r.line_no, r.brand) for r in plan.orderBy("line_no").collect()] == [
+        (1, "a0"), (2, "a1"), (3, "a2"), (4, "b0"), (5, "b1"), (6, "b2")]
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in steps and "SortMergeJoin" not in steps
