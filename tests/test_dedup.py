@@ -10,3 +10,10 @@ def test_partitions_follow_the_rows_and_hold_equal_rows_together(spark, monkeypa
     rows = dedup.gather_equal_rows(spark.range(100).select((F.col("id") % 50).alias("value")), ["value"])
     assert rows.rdd.getNumPartitions() == 10
     assert rows.select("value", F.spark_partition_id()).distinct().count() == 50
+
+
+def test_partitions_hold_more_rows_where_that_spares_a_spill(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_PARTITION", 1)
+    monkeypatch.setattr(dedup, "UNSORTED_PARTITIONS", 20)
+    for rows, partitions in (15, 15), (30, 20), (60, 30):
+        assert dedup.gather_equal_rows(spark.range(rows), ["id"]).rdd.getNumPartitions() == partitions
