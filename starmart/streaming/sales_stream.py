@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_SUM, to_money
-from starmart.operators.dedup import first_of_equal_rows, gather_equal_rows, row_digest
+from starmart.operators.dedup import gather_first_of_equal_rows, row_digest
 from starmart.plans import cleaning
 from starmart.sources import commits
 from starmart.sources.raw import table_path
@@ -67,8 +67,7 @@ def line_stream(spark: SparkSession, paths: list[str], max_files_per_trigger: in
 def first_sightings(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
     """The first of each distinct business line in ``rows`` that no committed batch has
     seen, with its ``digest``."""
-    gathered = gather_equal_rows(rows.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS)
-    firsts = first_of_equal_rows(gathered, BUSINESS_COLUMNS, "line_no").withColumn("digest", row_digest(BUSINESS_COLUMNS))
+    firsts = gather_first_of_equal_rows(rows, BUSINESS_COLUMNS, "line_no").withColumn("digest", row_digest(BUSINESS_COLUMNS))
     seen = commits.segments_of(spark, base, SEEN)
     return firsts.join(spark.read.schema(SEEN_SCHEMA).parquet(*seen), "digest", "left_anti") if seen else firsts
 
