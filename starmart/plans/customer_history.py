@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_SUM, to_money
-from starmart.operators.dedup import gather_equal_rows, row_digest
+from starmart.operators.dedup import gather_first_of_equal_rows, row_digest
 from starmart.plans import cleaning
 from starmart.sources import commits
 from starmart.sources.raw import read_sales_export, table_path
@@ -64,8 +64,7 @@ def merge_export(spark: SparkSession, base: str, export: DataFrame) -> bool:
     except FileNotFoundError:
         segments = []
     written = {table: [s.path for s in segments if s.table_name == table] for table in (SEEN, DAYS, HISTORY)}
-    gathered = gather_equal_rows(export.select("line_no", *BUSINESS_COLUMNS), BUSINESS_COLUMNS)
-    rows = cleaning.dedup_sales(gathered).withColumn("digest", row_digest(BUSINESS_COLUMNS))
+    rows = gather_first_of_equal_rows(export, BUSINESS_COLUMNS, "line_no").withColumn("digest", row_digest(BUSINESS_COLUMNS))
     if segments:
         rows = rows.join(spark.read.parquet(*written[SEEN]), "digest", "left_anti")
     rows = rows.persist()
