@@ -106,3 +106,15 @@ def test_no_job_runs_while_a_fact_is_planned(spark, data_dir):
         assert not jobs.getJobIdsForGroup("planning")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_numbering_lines_shuffles_them_once(spark):
+    df = spark.range(1000).select((F.col("id") + 1).alias("line_no"), F.lit("x").alias("payload"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sequential_key(df, "k", [F.col("line_no")], "line_no")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # One shuffle each for the lines, their counts per bucket and the offsets.
+    assert plan.count("Exchange hashpartitioning") == 3
