@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from starmart.plans import jobs
 from starmart.plans.measures import accuracy_columns
 from starmart.plans.model import Star
 from starmart.plans.reports import top_products
@@ -55,3 +56,9 @@ def test_country_under_two_continents_keeps_the_first(spark):
     plan = spark.createDataFrame([(1, "Atlantis"), (2, "Chile")], "line_no long, country_region string")
     rows = [tuple(r) for r in build_dim_geography(sales, plan).orderBy("GeographyKey").collect()]
     assert rows == [(1, "Unknown", "Atlantis"), (2, "South America", "Chile"), (3, "Europe", "Turkey")]
+
+
+def test_shares_of_a_country_sum_the_sales_lines_once(spark, data_dir):
+    shares = jobs.brand_country_share(spark, f"{data_dir}/sf0.001")
+    plan = shares._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Join FullOuter" in line and "Brand#" in line for line in plan) == 1
